@@ -6,3 +6,11 @@ recovery, and analyse the landed events, all as Spark DataFrame and Structured S
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run inside Spark tasks (the Avro codec, small per-row helpers) are
+# shipped by value with each job, so executors do not need the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -21,8 +21,6 @@ import struct
 from eventflow.functions.avro_schema import Node, union_plan
 
 _MASK64 = (1 << 64) - 1
-_F32 = struct.Struct("<f")
-_F64 = struct.Struct("<d")
 
 
 class AvroDecodeError(ValueError):
@@ -80,13 +78,13 @@ def _read_bytes(buf: bytes, pos: int):
 def _read_float(buf: bytes, pos: int):
     if pos + 4 > len(buf):
         raise AvroDecodeError("payload ends inside a float")
-    return _F32.unpack_from(buf, pos)[0], pos + 4
+    return struct.unpack_from("<f", buf, pos)[0], pos + 4
 
 
 def _read_double(buf: bytes, pos: int):
     if pos + 8 > len(buf):
         raise AvroDecodeError("payload ends inside a double")
-    return _F64.unpack_from(buf, pos)[0], pos + 8
+    return struct.unpack_from("<d", buf, pos)[0], pos + 8
 
 
 def _read_boolean(buf: bytes, pos: int):
@@ -255,8 +253,8 @@ _PRIMITIVE_WRITERS = {
     "boolean": lambda v: b"\x01" if v else b"\x00",
     "int": lambda v: _zigzag(int(v)),
     "long": lambda v: _zigzag(int(v)),
-    "float": lambda v: _F32.pack(v),
-    "double": lambda v: _F64.pack(v),
+    "float": lambda v: struct.pack("<f", v),
+    "double": lambda v: struct.pack("<d", v),
     "bytes": _write_bytes,
     "string": _write_string,
 }

@@ -9,10 +9,7 @@ pushdown on the message columns keep working because the UDF is a scalar express
 
 from __future__ import annotations
 
-import sys
-
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,9 +24,6 @@ from eventflow.functions.avro_codec import (
 )
 from eventflow.functions.avro_schema import parse_schema, spark_type
 
-# Ship the package's code inside the UDF closures so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules["eventflow"])
-
 FAILFAST = "FAILFAST"
 PERMISSIVE = "PERMISSIVE"
 
