@@ -68,3 +68,40 @@ def upsert_by_id(landed: DataFrame, updates: DataFrame) -> DataFrame:
     newest = latest_by_id(updates).select(*EVENT_COLUMNS)
     kept = preferred_landed(landed).join(newest.select("id"), "id", "left_anti")
     return newest.unionByName(kept.select(*EVENT_COLUMNS))
+
+
+VERSION_COLUMNS = ["_msg_ts", "_partition", "_offset"]
+
+
+def merge_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge decoded updates into a table that remembers which message version each row came from.
+
+    ``current`` has the event columns and, when earlier merges ran, ``_msg_ts``, ``_partition``
+    and ``_offset`` (null for rows that came from the landed table). Per id the row kept is the
+    newest message version (greatest msg_ts, partition, offset); an id no message touched keeps
+    its preferred landed row (greatest ts, then user_id, url, type). Merging the same updates
+    twice gives the same table, and the result does not depend on how updates are batched.
+    """
+    if "_msg_ts" not in current.columns:
+        current = current.select(
+            *EVENT_COLUMNS,
+            F.lit(None).cast("timestamp").alias("_msg_ts"),
+            F.lit(None).cast("int").alias("_partition"),
+            F.lit(None).cast("long").alias("_offset"),
+        )
+    incoming = updates.select(
+        *EVENT_COLUMNS,
+        F.col("msg_ts").alias("_msg_ts"),
+        F.col("partition").alias("_partition"),
+        F.col("offset").alias("_offset"),
+    )
+    rank = F.struct(
+        F.col("_msg_ts").isNotNull(), "_msg_ts", "_partition", "_offset", "ts", "user_id", "url", "type"
+    )
+    return (
+        current.select(*EVENT_COLUMNS, *VERSION_COLUMNS)
+        .unionByName(incoming)
+        .groupBy("id")
+        .agg(F.max_by(F.struct(*EVENT_COLUMNS[1:], *VERSION_COLUMNS), rank).alias("_r"))
+        .select("id", *[F.col(f"_r.{c}").alias(c) for c in EVENT_COLUMNS[1:] + VERSION_COLUMNS])
+    )

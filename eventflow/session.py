@@ -70,6 +70,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename ``src`` to ``dst`` in one step; false if it could not be done."""
     fs, jsrc = _fs_and_path(spark, src)

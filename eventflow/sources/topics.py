@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.session import path_exists
+from eventflow.session import is_file, path_exists
 from eventflow.sources.tables import MESSAGE_COLUMNS, MESSAGE_KEY, MESSAGE_SCHEMA
 
 
@@ -58,12 +58,20 @@ def read_topics(
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         for k, v in options.items():
             reader = reader.option(k, v)
-        df = reader.parquet(transport)
+        df = reader.parquet(_stream_path(spark, transport))
     else:
         df = spark.read.schema(MESSAGE_SCHEMA).parquet(transport)
     return df.where(F.col("topic").isin(names)).select(*MESSAGE_COLUMNS)
 
 
+def _stream_path(spark: SparkSession, transport: str) -> str:
+    """The file stream source needs a folder; a single-file table is named by a glob matching only it."""
+    path = transport.rstrip("/")
+    if not is_file(spark, path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): stored copies of a message collapse to one."""
     return messages.dropDuplicates(MESSAGE_KEY)
