@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from eventflow.operators import offsets as ops
 from eventflow.operators.payloads import DROP, decode_messages
 from eventflow.session import work_path
-from eventflow.sources.tables import messages, offset_log
+from eventflow.operators.rewrite import range_filter, range_folder, replace_folder
 from eventflow.plans.messages import CLICK_TOPIC, topic_messages, topic_schema
+from eventflow.sources.tables import messages, offset_log, table_path
+from eventflow.sources.topics import distinct_messages, read_topics
 
 
 def offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,3 +101,41 @@ def checkpoint_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))
     )
     return appended.select("checkpoint", "partition", "offset", "id", "ts", "user_id", "url", "type")
+
+
+def backfill(
+    spark: SparkSession,
+    transport: str,
+    topic: str,
+    ranges: dict[int, tuple[int, int]],
+    schema_json: str,
+    target: str,
+) -> str:
+    """Re-ingest offsets ``[lo, hi)`` of each partition of ``topic`` into ``target``.
+
+    Only the given ranges are read (the range predicate reaches the Parquet scan). Each range
+    lands in its own folder, which replaces any earlier output of the same range, so running a
+    backfill twice leaves every row once. Null or undecodable payloads are left out.
+    """
+    msgs = distinct_messages(read_topics(spark, transport, [topic]).where(range_filter(ranges)))
+    rows = decode_messages(msgs, schema_json, on_error=DROP, keep=("partition", "offset")).persist()
+    try:
+        for partition, (lo, hi) in sorted(ranges.items()):
+            part = rows.where((F.col("partition") == partition) & (F.col("offset") >= lo) & (F.col("offset") < hi))
+            replace_folder(part, f"{target}/{range_folder(partition, lo, hi)}")
+    finally:
+        rows.unpersist()
+    return target
+
+
+def backfill_offset_range(spark: SparkSession, tables_dir: str, skip: int = 100, length: int = 200) -> DataFrame:
+    """Click events re-ingested from offsets [first + 100, first + 300) of every partition.
+
+    The ranges are derived from each partition's first stored offset (one small row per
+    partition reaches the driver to build the range predicate).
+    """
+    transport = table_path(tables_dir, "messages")
+    firsts = read_topics(spark, transport, [CLICK_TOPIC]).groupBy("partition").agg(F.min("offset").alias("first"))
+    ranges = {r["partition"]: (r["first"] + skip, r["first"] + skip + length) for r in firsts.collect()}
+    target = backfill(spark, transport, CLICK_TOPIC, ranges, topic_schema(spark, tables_dir, CLICK_TOPIC), work_path(spark, "backfill"))
+    return spark.read.parquet(target).select("partition", "offset", "id", "ts", "user_id", "url", "type")

@@ -16,11 +16,14 @@ def _quote(name: str) -> str:
 
 
 def table_location(spark: SparkSession, table: str) -> str | None:
-    """Current location of ``table``, or None when the table does not exist."""
+    """Current location of ``table`` (as the catalog stores it), or None when it does not exist."""
     if not spark.catalog.tableExists(table):
         return None
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"].replace("file:", "", 1) if rows and rows[0]["data_type"].startswith("file:") else (rows[0]["data_type"] if rows else None)
+    if not rows:
+        return None
+    location = rows[0]["data_type"]
+    return location[len("file:") :] if location.startswith("file:") else location
 
 
 def point_table_at(spark: SparkSession, table: str, location: str) -> None:
