@@ -12,6 +12,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from eventflow.sources.generator import EVENT_TYPES, URLS, USERS
@@ -79,7 +80,7 @@ def chi_square_sf(x: float, dof: int) -> float:
     return min(1.0, total)
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _chi_square_sf(x: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series([None if pd.isna(a) else chi_square_sf(float(a), int(b)) for a, b in zip(x, dof)], dtype="float64")
 

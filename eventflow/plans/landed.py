@@ -149,8 +149,13 @@ def landed_time_slice(
 
 
 def write_by_day(events: DataFrame, target: str) -> None:
-    """Write events into one folder per UTC event day (``dt=YYYY-MM-DD``)."""
-    events.withColumn("dt", utc_day("ts")).repartition("dt").write.partitionBy("dt").parquet(target)
+    """Write events into one folder per UTC event day (``dt=YYYY-MM-DD``).
+
+    Rows are range-partitioned on (dt, id) before the write: each task holds a contiguous run
+    of days, so it writes few files, and a day holding a large share of the rows is split
+    across several tasks instead of landing in one.
+    """
+    events.withColumn("dt", utc_day("ts")).repartitionByRange("dt", "id").write.partitionBy("dt").parquet(target)
 
 
 def partitioned_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,3 +163,153 @@ def partitioned_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = work_path(spark, "landed-by-day")
     write_by_day(landed_events(spark, tables_dir).select(*EVENT_COLUMNS), target)
     return spark.read.parquet(target).select(*EVENT_COLUMNS, F.col("dt").cast("date"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL for DuckDB over the same tables (registered as views under their names); the
+# tests compare each job above with its statement.
+
+DISTINCT_EVENTS_SQL = "SELECT DISTINCT id, ts, user_id, url, type FROM landed_events"
+
+URL_TYPE_COUNTS_SQL = f"""
+SELECT url, type, count(*) AS events, count(DISTINCT user_id) AS users
+FROM ({DISTINCT_EVENTS_SQL}) e
+GROUP BY url, type
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS day,
+       count(DISTINCT user_id) AS users,
+       count(*) AS events
+FROM ({DISTINCT_EVENTS_SQL}) e
+GROUP BY 1
+"""
+
+USER_EVENT_COUNTS_SQL = f"""
+SELECT user_id,
+       count(*) AS events,
+       count(*) FILTER (WHERE type = 'visit') AS visits,
+       count(*) FILTER (WHERE type = 'click') AS clicks,
+       count(*) FILTER (WHERE type = 'purchase') AS purchases,
+       count(*) FILTER (WHERE type NOT IN ('visit', 'click', 'purchase')) AS others,
+       min(ts) AS first_ts,
+       max(ts) AS last_ts
+FROM ({DISTINCT_EVENTS_SQL}) e
+GROUP BY user_id
+"""
+
+TOP_USERS_SQL = f"""
+SELECT rank, user_id, events FROM (
+  SELECT CAST(row_number() OVER (ORDER BY events DESC, user_id) AS INTEGER) AS rank, user_id, events
+  FROM (SELECT user_id, count(*) AS events FROM ({DISTINCT_EVENTS_SQL}) e GROUP BY user_id) u
+) r
+WHERE rank <= 10
+"""
+
+HOURLY_ROLLUP_CUBE_SQL = f"""
+SELECT hour, url, type, CAST(GROUPING(hour, url, type) AS INTEGER) AS gid, count(*) AS events
+FROM (
+  SELECT make_timestamp((ts - ((ts % 3600000) + 3600000) % 3600000) * 1000) AS hour, url, type
+  FROM ({DISTINCT_EVENTS_SQL}) e
+) h
+GROUP BY CUBE (hour, url, type)
+"""
+
+TUMBLING_WINDOW_COUNTS_SQL = f"""
+SELECT make_timestamp((ts - ((ts % 60000) + 60000) % 60000) * 1000) AS window_start, url, type, count(*) AS events
+FROM ({DISTINCT_EVENTS_SQL}) e
+GROUP BY ALL
+"""
+
+SLIDING_WINDOW_COUNTS_SQL = f"""
+WITH steps AS (
+  SELECT ts - ((ts % 60000) + 60000) % 60000 AS step, type FROM ({DISTINCT_EVENTS_SQL}) e
+)
+SELECT make_timestamp((step - k * 60000) * 1000) AS window_start,
+       make_timestamp((step - k * 60000 + 600000) * 1000) AS window_end,
+       type,
+       count(*) AS events
+FROM steps, range(10) r(k)
+GROUP BY ALL
+"""
+
+USER_SESSIONS_SQL = f"""
+WITH e AS ({DISTINCT_EVENTS_SQL}),
+flagged AS (
+  SELECT user_id, ts, type,
+         CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800000 THEN 1 ELSE 0 END AS starts
+  FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM flagged
+)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE type = 'purchase') AS purchases
+FROM numbered
+GROUP BY user_id, sid
+"""
+
+URL_TRANSITION_COUNTS_SQL = f"""
+WITH moves AS (
+  SELECT lag(url) OVER (PARTITION BY user_id ORDER BY ts, id, url, type) AS from_url, url AS to_url
+  FROM ({DISTINCT_EVENTS_SQL}) e
+)
+SELECT from_url, to_url, count(*) AS transitions FROM moves WHERE from_url IS NOT NULL GROUP BY ALL
+"""
+
+FUNNEL_CONVERSION_SQL = f"""
+WITH e AS ({DISTINCT_EVENTS_SQL}),
+v AS (SELECT user_id, url, min(ts) AS vt FROM e WHERE type = 'visit' GROUP BY ALL),
+c AS (
+  SELECT e.user_id, e.url, min(e.ts) AS ct FROM e JOIN v USING (user_id, url)
+  WHERE e.type = 'click' AND e.ts >= v.vt GROUP BY ALL
+),
+b AS (
+  SELECT DISTINCT e.user_id, e.url FROM e JOIN c USING (user_id, url)
+  WHERE e.type = 'purchase' AND e.ts >= c.ct
+)
+SELECT v.url, count(*) AS visitors, count(c.ct) AS clickers, count(b.user_id) AS buyers,
+       count(c.ct) / count(*) AS click_rate, count(b.user_id) / count(*) AS buy_rate
+FROM v LEFT JOIN c USING (user_id, url) LEFT JOIN b USING (user_id, url)
+GROUP BY v.url
+"""
+
+_GENERATOR_URLS_SQL = ", ".join(f"'{u}'" for u in URLS)
+
+EVENT_VALIDATION_SQL = f"""
+SELECT id, ts, user_id, url, type, bad_user, bad_url, bad_type FROM (
+  SELECT id, ts, user_id, url, type,
+         NOT coalesce(regexp_full_match(user_id, '0|[1-9a-f][0-9a-f]{{0,4}}')
+                      AND TRY_CAST('0x' || user_id AS BIGINT) < 1000000, false) AS bad_user,
+         url NOT IN ({_GENERATOR_URLS_SQL}) AS bad_url,
+         type NOT IN ('visit', 'click', 'purchase') AS bad_type
+  FROM landed_events
+) f
+WHERE bad_user OR bad_url OR bad_type
+"""
+
+USER_ID_NORMALIZE_SQL = """
+WITH spellings AS (SELECT user_id AS raw, count(*) AS rows FROM landed_events GROUP BY 1),
+cleaned AS (
+  SELECT raw, rows, ltrim(lower(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')), '0') AS s FROM spellings
+),
+valued AS (SELECT raw, rows, CASE WHEN s = '' THEN '0' ELSE s END AS v FROM cleaned)
+SELECT raw,
+       CASE WHEN regexp_full_match(v, '[0-9a-f]{1,5}') AND TRY_CAST('0x' || v AS BIGINT) < 1000000 THEN v END AS canonical,
+       rows
+FROM valued
+"""
+
+LANDED_TIME_SLICE_SQL = """
+SELECT id, ts, user_id, url, type FROM landed_events WHERE ts >= 1741564800000 AND ts < 1741651200000
+"""
+
+PARTITIONED_LANDING_SQL = """
+SELECT id, ts, user_id, url, type, DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS dt
+FROM landed_events
+"""
+
+LANDED_DEDUP_SQL = DISTINCT_EVENTS_SQL
+
+LANDED_ROWS_SQL = "SELECT id, ts, user_id, url, type FROM landed_events"

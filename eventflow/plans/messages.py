@@ -257,3 +257,23 @@ def generate_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     transport = work_path(spark, "generated")
     publish(messages, transport)
     return read_published(spark, transport, CLICK_TOPIC).select("topic", "partition", "offset", "key", "value")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL for DuckDB over the same tables (registered as views under their names); the
+# tests compare each job above with its statement.
+
+TOPIC_READ_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", key, value, msg_ts
+FROM messages
+WHERE topic IN ('test', 'orders', 'archive')
+"""
+
+COMPACT_TOPIC_BY_KEY_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages WHERE key IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY msg_ts DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM m
+)
+SELECT topic, key, "partition", "offset", value, msg_ts FROM ranked WHERE rn = 1 AND value IS NOT NULL
+"""

@@ -139,3 +139,102 @@ def backfill_offset_range(spark: SparkSession, tables_dir: str, skip: int = 100,
     ranges = {r["partition"]: (r["first"] + skip, r["first"] + skip + length) for r in firsts.collect()}
     target = backfill(spark, transport, CLICK_TOPIC, ranges, topic_schema(spark, tables_dir, CLICK_TOPIC), work_path(spark, "backfill"))
     return spark.read.parquet(target).select("partition", "offset", "id", "ts", "user_id", "url", "type")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL for DuckDB over the same tables (registered as views under their names); the
+# tests compare each job above with its statement.
+
+OFFSET_RANGES_SQL = """
+SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+       count(DISTINCT "offset") AS messages
+FROM messages
+GROUP BY ALL
+"""
+
+TOPIC_PARTITION_STATS_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages)
+SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset, max("offset") + 1 AS end_offset,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes,
+       min(msg_ts) AS first_msg_ts, max(msg_ts) AS last_msg_ts
+FROM m
+GROUP BY ALL
+"""
+
+TOPIC_THROUGHPUT_PER_MINUTE_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages)
+SELECT topic, date_trunc('minute', msg_ts) AS minute, count(*) AS messages,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes,
+       count(*) / 60.0 AS per_second
+FROM m
+GROUP BY ALL
+"""
+
+OFFSET_FOR_TIME_SQL = """
+SELECT topic, "partition",
+       min("offset") FILTER (WHERE msg_ts >= TIMESTAMPTZ '2025-03-30 00:00:00+00') AS "offset",
+       arg_min(msg_ts, "offset") FILTER (WHERE msg_ts >= TIMESTAMPTZ '2025-03-30 00:00:00+00') AS msg_ts
+FROM messages
+GROUP BY ALL
+"""
+
+OFFSET_LOG_AUDIT_SQL = """
+WITH b AS (
+  SELECT checkpoint, batch_id, topic, "partition",
+         arg_max(from_offset, logged_at) AS from_offset, arg_max(until_offset, logged_at) AS until_offset,
+         count(*) AS logged
+  FROM batch_offsets GROUP BY ALL
+),
+s AS (
+  SELECT *, lag(until_offset) OVER (PARTITION BY checkpoint, topic, "partition" ORDER BY batch_id) AS prev_until FROM b
+)
+SELECT checkpoint, topic, "partition", count(*) AS batches,
+       count(*) FILTER (WHERE logged > 1) AS replayed,
+       count(*) FILTER (WHERE from_offset > prev_until) AS gaps,
+       count(*) FILTER (WHERE from_offset < prev_until) AS overlaps,
+       count(*) FILTER (WHERE from_offset = until_offset) AS empty,
+       arg_min(from_offset, batch_id) AS first_from,
+       arg_max(until_offset, batch_id) AS last_until
+FROM s
+GROUP BY ALL
+"""
+
+CONSUMER_LAG_SQL = """
+WITH ends AS (
+  SELECT topic, "partition", min("offset") AS earliest, max("offset") + 1 AS end_offset FROM messages GROUP BY ALL
+),
+pos AS (SELECT checkpoint, topic, "partition", max(until_offset) AS resume FROM batch_offsets GROUP BY ALL),
+reads AS (SELECT DISTINCT checkpoint, topic FROM batch_offsets)
+SELECT r.checkpoint, e.topic, e."partition",
+       coalesce(p.resume, e.earliest) AS resume_offset, e.end_offset,
+       e.end_offset - coalesce(p.resume, e.earliest) AS lag
+FROM reads r JOIN ends e ON e.topic = r.topic
+LEFT JOIN pos p ON p.checkpoint = r.checkpoint AND p.topic = e.topic AND p."partition" = e."partition"
+"""
+
+DOUBLE_CONSUMED_MESSAGES_SQL = """
+WITH covered AS (
+  SELECT topic, "partition", unnest(range(from_offset, until_offset)) AS o FROM batch_offsets
+),
+coverage AS (SELECT topic, "partition", o, count(*) AS c FROM covered GROUP BY ALL)
+SELECT topic, "partition",
+       count(*) FILTER (WHERE c >= 2) AS repeated_offsets,
+       max(c) AS max_coverage,
+       CAST(sum(c - 1) AS BIGINT) AS extra_rows
+FROM coverage
+GROUP BY ALL
+HAVING count(*) FILTER (WHERE c >= 2) > 0
+"""
+
+SKIP_EMPTY_BATCHES_SQL = """
+WITH r AS (SELECT DISTINCT checkpoint, batch_id, topic, "partition", from_offset, until_offset FROM batch_offsets),
+m AS (SELECT DISTINCT topic, "partition", "offset" FROM messages),
+hits AS (
+  SELECT DISTINCT r.checkpoint, r.batch_id, m.topic, m."partition", m."offset"
+  FROM r JOIN m ON r.topic = m.topic AND r."partition" = m."partition"
+               AND m."offset" >= r.from_offset AND m."offset" < r.until_offset
+)
+SELECT checkpoint, batch_id, count(*) AS rows FROM hits GROUP BY ALL
+"""
