@@ -77,7 +77,9 @@ def _make_decoder(schema_json: str, mode: str, with_status: bool):
             append({"record": value, "status": OK, "trailing": trailing, "error": None} if with_status else value)
         return pa.array(out, type=arrow_type)
 
-    return arrow_udf(decode, out_type)
+    # Declared non-deterministic so the optimizer neither duplicates the call nor pushes a
+    # filter on its result below a repartition, either of which would decode twice.
+    return arrow_udf(decode, out_type).asNondeterministic()
 
 
 def from_avro_payload(value: Column | str, schema_json: str, mode: str = FAILFAST) -> Column:

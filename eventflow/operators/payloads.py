@@ -30,6 +30,20 @@ FAIL = "fail"
 DROP = "drop"
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the cluster's cores before per-row Python work.
+
+    Payload coding runs in Python workers, so its parallelism is the number of input tasks.
+    A large table already scans as many splits; a table stored as one or a few Parquet row
+    groups scans as that many tasks, so it is repartitioned (round robin, balanced) to the
+    default parallelism. Streaming inputs and inputs with enough tasks are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def decode_messages(
     messages: DataFrame,
     schema_json: str,
@@ -56,6 +70,26 @@ def decode_messages(
     return out.select(*keep, "_record.*")
 
 
+def decode_distinct(
+    messages: DataFrame,
+    schema_json: str,
+    *,
+    keep: tuple[str, ...] = (),
+    on_error: str = DROP,
+) -> DataFrame:
+    """Decode a batch of stored messages, counting copies of a (topic, partition, offset) once.
+
+    Payloads are decoded in the scan stage, where the work is spread over the input splits,
+    and copies are dropped afterwards with one shuffle keyed by (topic, partition, offset).
+    Stored copies are identical, so which copy survives does not matter.
+    """
+    key = ["topic", "partition", "offset"]
+    carried = tuple(dict.fromkeys([*keep, *key]))
+    decoded = decode_messages(spread_for_python(messages), schema_json, on_error=on_error, keep=carried)
+    fields = [c for c in decoded.columns if c not in carried]
+    return decoded.dropDuplicates(key).select(*keep, *fields)
+
+
 def decode_report(messages: DataFrame, schema_json: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode without failing: ``keep`` columns, ``record``, ``status``, ``trailing``, ``error``.
 

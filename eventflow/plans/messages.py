@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.avro_columns import DECODE_ERROR, NULL_VALUE, OK
-from eventflow.operators.dedup import compact_by_key, first_copies
+from eventflow.operators.dedup import compact_by_key
 from eventflow.operators.payloads import (
     DROP,
+    decode_distinct,
     decode_messages,
+    spread_for_python,
     decode_report,
     encode_rows,
     export_table,
@@ -45,11 +47,11 @@ def topic_schema(spark: SparkSession, tables_dir: str, subject: str, version: in
 def decoded_topic(
     spark: SparkSession, tables_dir: str, topic: str, keep: tuple[str, ...] = ("partition", "offset")
 ) -> DataFrame:
-    """Decodable messages of ``topic``: ``keep`` columns, then the record's fields in order."""
-    msgs = topic_messages(spark, tables_dir, [topic])
+    """Decodable messages of ``topic``, copies counted once: ``keep`` columns, then the record's fields."""
+    msgs = read_topics(spark, table_path(tables_dir, "messages"), [topic])
     if "key_text" in keep:
         msgs = msgs.withColumn("key_text", key_text("key"))
-    return decode_messages(msgs, topic_schema(spark, tables_dir, topic), on_error=DROP, keep=keep)
+    return decode_distinct(msgs, topic_schema(spark, tables_dir, topic), keep=keep)
 
 
 def lateness_ms() -> F.Column:
@@ -117,18 +119,23 @@ def approx_lateness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Click-event topic without producer retries: the first copy of each byte-equal message."""
-    msgs = topic_messages(spark, tables_dir, [CLICK_TOPIC]).where(F.col("value").isNotNull())
-    kept = first_copies(msgs)
-    return decode_messages(kept, topic_schema(spark, tables_dir, CLICK_TOPIC), on_error=DROP, keep=("partition", "offset"))
+    """Click-event topic without producer retries: the first copy of each byte-equal message.
+
+    Copies are messages with byte-equal key and value; the one with the smallest (partition,
+    offset) is kept. The choice is a ``min`` per (key, value), combined map-side, so a message
+    retried many times still sends one partial row per task.
+    """
+    msgs = read_topics(spark, table_path(tables_dir, "messages"), [CLICK_TOPIC])
+    decoded = decode_distinct(msgs, topic_schema(spark, tables_dir, CLICK_TOPIC), keep=("partition", "offset", "key", "value"))
+    first = decoded.groupBy("key", "value").agg(F.min(F.struct("partition", "offset", *EVENT_COLUMNS)).alias("_m"))
+    return first.select("_m.partition", "_m.offset", *[F.col(f"_m.{c}") for c in EVENT_COLUMNS])
 
 
 def payload_roundtrip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click-event payloads that do not re-encode to the same bytes after decoding."""
     schema = topic_schema(spark, tables_dir, CLICK_TOPIC)
-    decoded = decode_messages(
-        topic_messages(spark, tables_dir, [CLICK_TOPIC]), schema, on_error=DROP, keep=("partition", "offset", "value")
-    )
+    msgs = read_topics(spark, table_path(tables_dir, "messages"), [CLICK_TOPIC])
+    decoded = decode_distinct(msgs, schema, keep=("partition", "offset", "value"))
     again = decoded.select("partition", "offset", "value", encode_rows(decoded.select(*EVENT_COLUMNS), schema).alias("_again"))
     return again.where(F.col("value") != F.col("_again")).select(
         "partition", "offset", F.length("value").alias("value_len"), F.length("_again").alias("reencoded_len")
@@ -142,8 +149,9 @@ def payload_roundtrip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _reports(spark: SparkSession, tables_dir: str, keep) -> DataFrame:
     parts = []
     for topic in TOPICS:
-        msgs = topic_messages(spark, tables_dir, [topic])
-        parts.append(decode_report(msgs, topic_schema(spark, tables_dir, topic), keep=keep).drop("record"))
+        msgs = spread_for_python(read_topics(spark, table_path(tables_dir, "messages"), [topic]))
+        report = decode_report(msgs, topic_schema(spark, tables_dir, topic), keep=("topic", "partition", "offset"))
+        parts.append(report.drop("record", "error").dropDuplicates(["topic", "partition", "offset"]).select(*keep, "status", "trailing"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -173,9 +181,9 @@ def land_with_quarantine(
     """
     quarantine = f"{target}/quarantine"
     for topic in topics:
-        msgs = topic_messages(spark, tables_dir, [topic])
+        msgs = spread_for_python(read_topics(spark, table_path(tables_dir, "messages"), [topic]))
         report = decode_report(msgs, topic_schema(spark, tables_dir, topic), keep=("topic", "partition", "offset", "key", "value"))
-        report = report.persist(StorageLevel.MEMORY_AND_DISK)
+        report = report.dropDuplicates(["topic", "partition", "offset"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             report.where(F.col("status") == OK).select("record.*").write.mode("append").parquet(f"{target}/{topic}")
             report.where(F.col("status") != OK).select(
@@ -231,20 +239,20 @@ def compact_topic_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def avro_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed event encoded under the click-event schema, columns bound by position."""
-    events = landed_events(spark, tables_dir)
-    payload = encode_rows(events.select(*EVENT_COLUMNS), topic_schema(spark, tables_dir, CLICK_TOPIC))
+    events = spread_for_python(landed_events(spark, tables_dir).select(*EVENT_COLUMNS))
+    payload = encode_rows(events, topic_schema(spark, tables_dir, CLICK_TOPIC))
     return events.select("id", payload.alias("payload"))
 
 
 def key_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed events shaped into keyed click-event messages (topic, key, value)."""
-    events = landed_events(spark, tables_dir).select(*EVENT_COLUMNS)
+    events = spread_for_python(landed_events(spark, tables_dir).select(*EVENT_COLUMNS))
     return shape_messages(events, topic_schema(spark, tables_dir, CLICK_TOPIC), topic=CLICK_TOPIC)
 
 
 def avro_export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders table encoded under a schema derived from its own columns."""
-    orders = read_table(spark, tables_dir, "orders")
+    orders = spread_for_python(read_table(spark, tables_dir, "orders"))
     _, payload = export_table(orders, "orders")
     return orders.select("o_orderkey", payload.alias("payload"))
 
@@ -252,7 +260,7 @@ def avro_export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def generate_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load generator: as many seeded click events as the landed table holds, published to ``test``."""
     n = landed_events(spark, tables_dir).count()
-    events = generate_events(spark, n)
+    events = generate_events(spark, n, partitions=spark.sparkContext.defaultParallelism)
     messages = shape_messages(events, topic_schema(spark, tables_dir, CLICK_TOPIC), topic=CLICK_TOPIC)
     transport = work_path(spark, "generated")
     publish(messages, transport)

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators import offsets as ops
-from eventflow.operators.payloads import DROP, decode_messages
+from eventflow.operators.payloads import decode_distinct
 from eventflow.session import work_path
 from eventflow.operators.rewrite import range_filter, range_folder, replace_folder
 from eventflow.plans.messages import CLICK_TOPIC, topic_messages, topic_schema
 from eventflow.sources.tables import messages, offset_log, table_path
-from eventflow.sources.topics import distinct_messages, read_topics
+from eventflow.sources.topics import read_topics
 
 
 def offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,10 +90,9 @@ def checkpoint_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     click_log = log.join(only_clicks.where("_only").select("checkpoint"), "checkpoint", "left_semi")
     positions = ops.resume_positions(click_log).drop("topic")
     names = click_log.agg(F.collect_set("checkpoint")).scalar()
-    decoded = decode_messages(
-        topic_messages(spark, tables_dir, [CLICK_TOPIC]),
+    decoded = decode_distinct(
+        read_topics(spark, table_path(tables_dir, "messages"), [CLICK_TOPIC]),
         topic_schema(spark, tables_dir, CLICK_TOPIC),
-        on_error=DROP,
         keep=("partition", "offset"),
     )
     offered = decoded.withColumn("checkpoint", F.explode(names))
@@ -117,8 +116,8 @@ def backfill(
     lands in its own folder, which replaces any earlier output of the same range, so running a
     backfill twice leaves every row once. Null or undecodable payloads are left out.
     """
-    msgs = distinct_messages(read_topics(spark, transport, [topic]).where(range_filter(ranges)))
-    rows = decode_messages(msgs, schema_json, on_error=DROP, keep=("partition", "offset")).persist()
+    msgs = read_topics(spark, transport, [topic]).where(range_filter(ranges))
+    rows = decode_distinct(msgs, schema_json, keep=("partition", "offset")).persist()
     try:
         for partition, (lo, hi) in sorted(ranges.items()):
             part = rows.where((F.col("partition") == partition) & (F.col("offset") >= lo) & (F.col("offset") < hi))

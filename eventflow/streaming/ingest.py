@@ -31,9 +31,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.offsets import offset_ranges
-from eventflow.operators.payloads import FAIL, decode_messages
+from eventflow.operators.payloads import FAIL, decode_distinct
 from eventflow.session import path_exists, write_once
-from eventflow.sources.topics import distinct_messages
 
 log = logging.getLogger(__name__)
 
@@ -74,10 +73,9 @@ def ingest_batch_function(
     """The per-batch step of the ingest, usable with ``foreachBatch``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        msgs = distinct_messages(batch)
         if offsets_log:
-            record_offsets(msgs, batch_id, offsets_log)
-        rows = decode_messages(msgs, schema_json, on_error=on_error)
+            record_offsets(batch, batch_id, offsets_log)
+        rows = decode_distinct(batch, schema_json, on_error=on_error)
         if transform is not None:
             rows = transform(rows)
         land_rows(rows, batch_id, target, exactly_once)

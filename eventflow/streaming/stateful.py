@@ -25,11 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventflow.operators.dedup import merge_versions
-from eventflow.operators.payloads import FAIL, decode_messages
+from eventflow.operators.payloads import FAIL, decode_distinct, decode_messages
 from eventflow.session import path_exists, write_once
 from eventflow.sources.catalog import point_table_at, table_location
 from eventflow.sources.tables import EVENT_COLUMNS, MESSAGE_KEY
-from eventflow.sources.topics import distinct_messages
 from eventflow.streaming.ingest import DEFAULT_TRIGGER, land_rows
 
 SESSION_GAP_MS = 1_800_000
@@ -123,7 +122,7 @@ def ingest_with_late_side_output(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = decode_messages(distinct_messages(batch), schema_json, on_error=on_error, keep=("partition", "offset", "msg_ts"))
+        rows = decode_distinct(batch, schema_json, on_error=on_error, keep=("partition", "offset", "msg_ts"))
         lateness = F.floor(F.unix_micros("msg_ts") / F.lit(1000)).cast("long") - F.col("ts")
         rows = rows.withColumn("lateness_ms", lateness).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -300,7 +299,7 @@ def upsert_stream(
         spark = batch.sparkSession
         version = f"{versions}/v={batch_id}"
         if table_location(spark, table) != version:
-            updates = decode_messages(distinct_messages(batch), schema_json, on_error=on_error, keep=("msg_ts", "partition", "offset"))
+            updates = decode_distinct(batch, schema_json, on_error=on_error, keep=("msg_ts", "partition", "offset"))
             merged = merge_versions(spark.table(table), updates)
             write_once(merged, version)
             point_table_at(spark, table, version)
