@@ -2,9 +2,9 @@
 
 A window partitioned by user alone would put every event of a hot user (a bot, a load test)
 into one task. These operators partition by (key, time bucket) instead: each bucket is ordered
-locally, and a small summary per (key, bucket) - one row per bucket, not per event - carries
-the last value of the previous non-empty bucket across the bucket boundary. The result is the
-same as a window over the whole key.
+locally, and a small summary per (key, bucket) - a few rows per bucket, not one per event -
+carries what crosses the bucket boundary. The results are the same as a window over the whole
+key.
 """
 
 from __future__ import annotations
@@ -50,49 +50,64 @@ def with_previous(
     )
 
 
-def with_session_start(
-    df: DataFrame,
-    key: Sequence[str],
-    time_col: str,
+def sessions(
+    events: DataFrame,
+    key: str = "user_id",
+    time_col: str = "ts",
     gap_ms: int = SESSION_GAP_MS,
     bucket_ms: int = HOUR_MS,
+    purchase_type: str | None = "purchase",
 ) -> DataFrame:
-    """Add ``session_start``: the time of the first event of the row's session.
+    """One row per session: key, session_start, session_end, events (and purchases).
 
     A session of a key ends where the next event's time exceeds the previous one by more than
     ``gap_ms``; events with equal times share a session.
+
+    Sessions are first built per (key, time bucket) with Spark's session windows, so the
+    shuffle is keyed by time as well as by key. With buckets at least ``gap_ms`` wide, a
+    session can only continue into the next bucket from the last session of a bucket that
+    ends within ``gap_ms`` of its end, into the first session of the next bucket that starts
+    within ``gap_ms`` of its start. Only those boundary pieces - at most two per key and
+    bucket, however many events the key has - are ordered per key and merged.
     """
-    key = list(key)
-    d = with_previous(df, key, [time_col], [time_col], time_col, bucket_ms)
+    if bucket_ms < gap_ms:
+        raise ValueError("time buckets must be at least as wide as the session gap")
     t = F.col(time_col)
-    starts = F.when(F.col("_prev").isNull() | (t - F.col(f"_prev.{time_col}") > gap_ms), t)
-    d = d.withColumn("_start", starts)
-    upto = Window.partitionBy(*key, "_b").orderBy(time_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_open", F.max("_start").over(upto))
-    per_bucket = d.groupBy(*key, "_b").agg(F.max("_start").alias("_bucket_start"))
-    earlier = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*key, "_b", F.max("_bucket_start").over(earlier).alias("_carried"))
-    return (
-        d.join(carried, [*key, "_b"], "left")
-        .withColumn("session_start", F.coalesce("_open", "_carried"))
-        .drop("_b", "_prev", "_start", "_open", "_carried")
+    bucketed = events.select(
+        key,
+        t.alias("_t"),
+        _bucket(time_col, bucket_ms).alias("_b"),
+        (F.col("type") == purchase_type).alias("_buy") if purchase_type is not None else F.lit(False).alias("_buy"),
     )
-
-
-def sessions(
-    events: DataFrame,
-    key: str = "user_id",
-    time_col: str = "ts",
-    gap_ms: int = SESSION_GAP_MS,
-    bucket_ms: int = HOUR_MS,
-    purchase_type: str | None = "purchase",
-) -> DataFrame:
-    """One row per session: key, session_start, session_end, events (and purchases)."""
-    tagged = with_session_start(events, [key], time_col, gap_ms, bucket_ms)
-    aggs = [F.max(time_col).alias("session_end"), F.count(F.lit(1)).alias("events")]
+    window = F.session_window(F.timestamp_millis("_t"), f"{gap_ms + 1} milliseconds")
+    pieces = bucketed.groupBy(key, "_b", window).agg(
+        F.min("_t").alias("_s"),
+        F.max("_t").alias("_e"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(F.col("_buy"), 1)).alias("_p"),
+    ).drop("session_window")
+    bucket_start = F.col("_b") * F.lit(bucket_ms)
+    at_boundary = (F.col("_s") - bucket_start <= gap_ms) | (bucket_start + F.lit(bucket_ms) - F.col("_e") <= gap_ms)
+    pieces = pieces.withColumn("_edge", at_boundary)
+    inner = pieces.where(~F.col("_edge"))
+    edge = pieces.where(F.col("_edge"))
+    order = Window.partitionBy(key).orderBy("_s", "_e")
+    reach = F.max("_e").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    edge = edge.withColumn("_new", F.when(reach.isNull() | (F.col("_s") - reach > gap_ms), 1).otherwise(0))
+    edge = edge.withColumn("_sid", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    merged = edge.groupBy(key, "_sid").agg(
+        F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_n").alias("_n"), F.sum("_p").alias("_p")
+    )
+    both = inner.select(key, "_s", "_e", "_n", "_p").unionByName(merged.select(key, "_s", "_e", "_n", "_p"))
+    cols = [
+        key,
+        F.col("_s").alias("session_start"),
+        F.col("_e").alias("session_end"),
+        F.col("_n").cast("long").alias("events"),
+    ]
     if purchase_type is not None:
-        aggs.append(F.count(F.when(F.col("type") == purchase_type, 1)).alias("purchases"))
-    return tagged.groupBy(key, "session_start").agg(*aggs)
+        cols.append(F.col("_p").cast("long").alias("purchases"))
+    return both.select(*cols)
 
 
 def transitions(
