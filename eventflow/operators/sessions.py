@@ -79,7 +79,9 @@ def sessions(
         _bucket(time_col, bucket_ms).alias("_b"),
         (F.col("type") == purchase_type).alias("_buy") if purchase_type is not None else F.lit(False).alias("_buy"),
     )
-    window = F.session_window(F.timestamp_millis("_t"), f"{gap_ms + 1} milliseconds")
+    # session windows merge when one starts at or before the previous one's end, so a window of
+    # exactly gap_ms joins events up to gap_ms apart
+    window = F.session_window(F.timestamp_millis("_t"), f"{gap_ms} milliseconds")
     pieces = bucketed.groupBy(key, "_b", window).agg(
         F.min("_t").alias("_s"),
         F.max("_t").alias("_e"),
