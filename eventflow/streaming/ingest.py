@@ -24,10 +24,10 @@ import logging
 import time
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.offsets import offset_ranges
@@ -47,18 +47,16 @@ def record_offsets(batch: DataFrame, batch_id: int, offsets_log: str) -> None:
 def land_rows(rows: DataFrame, batch_id: int, target: str, exactly_once: bool) -> bool:
     """Append a batch's rows to ``target``; nothing is written for an empty batch.
 
-    Returns whether rows were written.
+    The emptiness check stops at the first row it finds. The rows are not cached between the
+    check and the write, so adaptive execution can still size the written files to the batch
+    (a small batch lands as one file). Returns whether rows were written.
     """
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if rows.isEmpty():
-            return False
-        if exactly_once:
-            return write_once(rows, f"{target}/batch_id={batch_id}")
-        rows.write.mode("append").parquet(target)
-        return True
-    finally:
-        rows.unpersist()
+    if rows.isEmpty():
+        return False
+    if exactly_once:
+        return write_once(rows, f"{target}/batch_id={batch_id}")
+    rows.write.mode("append").parquet(target)
+    return True
 
 
 def ingest_batch_function(
@@ -107,8 +105,11 @@ def ingest_stream(
 def await_completion(query: StreamingQuery, timeout_s: float = 1800) -> None:
     """Wait for a bounded (``availableNow``) query to finish; re-raise its failure."""
     deadline = time.monotonic() + timeout_s
-    while query.isActive and time.monotonic() < deadline:
-        query.awaitTermination(5)
+    try:
+        while query.isActive and time.monotonic() < deadline:
+            query.awaitTermination(5)
+    except StreamingQueryException as exc:
+        raise RuntimeError(f"streaming query failed: {exc}") from exc
     if query.isActive:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
