@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.avro_columns import DECODE_ERROR, NULL_VALUE, OK
 from eventflow.operators.dedup import compact_by_key
 from eventflow.operators.payloads import (
-    DROP,
     decode_distinct,
-    decode_messages,
     spread_for_python,
     decode_report,
     encode_rows,
