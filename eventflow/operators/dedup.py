@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.operators.windows import utc_day
 from eventflow.sources.tables import EVENT_COLUMNS
 
 
@@ -105,3 +106,22 @@ def merge_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*EVENT_COLUMNS[1:], *VERSION_COLUMNS), rank).alias("_r"))
         .select("id", *[F.col(f"_r.{c}").alias(c) for c in EVENT_COLUMNS[1:] + VERSION_COLUMNS])
     )
+
+
+def reconcile_ids(topic_events: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per UTC day: ids seen on the topic, ids landed, and ids found on only one side.
+
+    Each id is dated by its earliest event time on its side (an id seen on both sides is dated
+    by the earlier of the two). Both sides are first reduced to one row per id, then joined on
+    the id; ids are random 63-bit numbers, so the join is balanced.
+    """
+    topic_ids = topic_events.groupBy("id").agg(F.min("ts").alias("_t_ts"))
+    landed_ids = landed.groupBy("id").agg(F.min("ts").alias("_l_ts"))
+    both = topic_ids.join(landed_ids, "id", "full_outer")
+    day = utc_day(F.least("_t_ts", "_l_ts"))
+    return both.groupBy(day.alias("day")).agg(
+        F.count("_t_ts").alias("topic_ids"),
+        F.count("_l_ts").alias("landed_ids"),
+        F.count(F.when(F.col("_l_ts").isNull(), 1)).alias("not_landed"),
+        F.count(F.when(F.col("_t_ts").isNull(), 1)).alias("not_on_topic"),
+    )

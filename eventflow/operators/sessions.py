@@ -23,33 +23,6 @@ def _bucket(time_col: str, bucket_ms: int) -> Column:
     return ((t - F.pmod(t, F.lit(bucket_ms))) / F.lit(bucket_ms)).cast("long")
 
 
-def with_previous(
-    df: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    carry: Sequence[str],
-    time_col: str,
-    bucket_ms: int = HOUR_MS,
-) -> DataFrame:
-    """Add ``_prev``: a struct of ``carry`` columns of the previous row of the same key.
-
-    Rows of a key are ordered by ``order``, whose first column must be ``time_col`` (epoch ms);
-    the first row of a key has a null ``_prev``.
-    """
-    key = list(key)
-    d = df.withColumn("_b", _bucket(time_col, bucket_ms))
-    within = Window.partitionBy(*key, "_b").orderBy(*order)
-    d = d.withColumn("_prev", F.lag(F.struct(*carry)).over(within))
-    last = d.groupBy(*key, "_b").agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
-    across = Window.partitionBy(*key).orderBy("_b")
-    boundary = last.select(*key, "_b", F.lag("_last").over(across).alias("_prev_bucket"))
-    return (
-        d.join(boundary, [*key, "_b"], "left")
-        .withColumn("_prev", F.coalesce("_prev", "_prev_bucket"))
-        .drop("_prev_bucket")
-    )
-
-
 def sessions(
     events: DataFrame,
     key: str = "user_id",
@@ -119,10 +92,25 @@ def transitions(
     node: str = "url",
     bucket_ms: int = HOUR_MS,
 ) -> DataFrame:
-    """Counts of moves between consecutive events of a key: from_url, to_url, transitions."""
-    d = with_previous(events, [key], list(order), [node], order[0], bucket_ms)
+    """Counts of moves between consecutive events of a key: from_<node>, to_<node>, transitions.
+
+    Moves inside a (key, time bucket) come from a window over that bucket. The move across a
+    bucket boundary joins the last event of one non-empty bucket to the first event of the next;
+    both come from a summary with one row per (key, bucket), so no event is joined back.
+    """
+    order = list(order)
+    d = events.withColumn("_b", _bucket(order[0], bucket_ms))
+    within = Window.partitionBy(key, "_b").orderBy(*order)
+    inside = d.select(F.lag(node).over(within).alias("_from"), F.col(node).alias("_to")).where(F.col("_from").isNotNull())
+    ends = d.groupBy(key, "_b").agg(
+        F.min_by(node, F.struct(*order)).alias("_first"), F.max_by(node, F.struct(*order)).alias("_last")
+    )
+    across = Window.partitionBy(key).orderBy("_b")
+    boundary = ends.select(F.lag("_last").over(across).alias("_from"), F.col("_first").alias("_to")).where(
+        F.col("_from").isNotNull()
+    )
     return (
-        d.where(F.col("_prev").isNotNull())
-        .groupBy(F.col(f"_prev.{node}").alias(f"from_{node}"), F.col(node).alias(f"to_{node}"))
+        inside.unionByName(boundary)
+        .groupBy(F.col("_from").alias(f"from_{node}"), F.col("_to").alias(f"to_{node}"))
         .agg(F.count(F.lit(1)).alias("transitions"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.avro_columns import DECODE_ERROR, NULL_VALUE, OK
-from eventflow.operators.dedup import compact_by_key
+from eventflow.operators.dedup import compact_by_key, reconcile_ids
 from eventflow.operators.payloads import (
     decode_distinct,
     spread_for_python,
@@ -140,6 +140,16 @@ def payload_roundtrip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reconcile_landed_with_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: event ids on the click topic, ids landed, and ids missing on either side.
+
+    An ingest that loses or invents events shows up as ids on one side only; days outside the
+    topic's retention show landed ids only.
+    """
+    decoded = decoded_topic(spark, tables_dir, CLICK_TOPIC, keep=())
+    return reconcile_ids(decoded, landed_events(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Decode outcomes per topic
 

@@ -126,3 +126,28 @@ def test_sliding_counts_cover_each_event_ten_times(events):
     rows, df = events
     total = sum(r["events"] for r in sliding_counts(df).collect())
     assert total == 10 * len(rows)
+
+
+def test_reconcile_ids_matches_brute_force(spark):
+    from eventflow.operators.dedup import reconcile_ids
+
+    day = 86_400_000
+    topic = [(1, 5 * day + 3), (1, 4 * day), (2, 5 * day), (3, 6 * day)]
+    landed = [(2, 3 * day), (4, 6 * day), (4, 6 * day + 1), (5, 7 * day)]
+    t = spark.createDataFrame(topic, "id long, ts long")
+    l_df = spark.createDataFrame(landed, "id long, ts long")
+    got = {(r["day"].toordinal() - 719163,) + tuple(r)[1:] for r in reconcile_ids(t, l_df).collect()}
+    tmin, lmin = {}, {}
+    for i, ts in topic:
+        tmin[i] = min(tmin.get(i, ts), ts)
+    for i, ts in landed:
+        lmin[i] = min(lmin.get(i, ts), ts)
+    expect = defaultdict(lambda: [0, 0, 0, 0])
+    for i in set(tmin) | set(lmin):
+        d = min(x for x in (tmin.get(i), lmin.get(i)) if x is not None) // day
+        e = expect[d]
+        e[0] += i in tmin
+        e[1] += i in lmin
+        e[2] += i not in lmin
+        e[3] += i not in tmin
+    assert got == {(d, *v) for d, v in expect.items()}
