@@ -9,6 +9,8 @@ pushdown on the message columns keep working because the UDF is a scalar express
 
 from __future__ import annotations
 
+import json
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -82,17 +84,54 @@ def _make_decoder(schema_json: str, mode: str, with_status: bool):
     return arrow_udf(decode, out_type).asNondeterministic()
 
 
-def from_avro_payload(value: Column | str, schema_json: str, mode: str = FAILFAST) -> Column:
+def builtin_avro_available(spark) -> bool:
+    """Whether Spark's own Avro functions are on the classpath (the ``spark-avro`` package)."""
+    try:
+        from pyspark.sql.avro.functions import from_avro
+
+        spark.range(1).select(from_avro(F.lit(None).cast("binary"), '"long"')).schema
+        return True
+    except Exception:
+        return False
+
+
+def plain_schema_json(schema_json: str) -> str:
+    """The schema with every ``logicalType`` removed, so values are read as their base types."""
+
+    def strip(js):
+        if isinstance(js, dict):
+            return {k: strip(v) for k, v in js.items() if k != "logicalType"}
+        if isinstance(js, list):
+            return [strip(v) for v in js]
+        return js
+
+    return json.dumps(strip(json.loads(schema_json)))
+
+
+def from_avro_payload(value: Column | str, schema_json: str, mode: str = FAILFAST, engine: str = "python") -> Column:
     """Decode a binary column of bare Avro datums into a struct column.
 
     ``mode="FAILFAST"`` fails the task on a null or undecodable payload, so a streaming batch
     holding one is never committed; ``mode="PERMISSIVE"`` yields a null record instead.
     Bytes after the record are ignored and invalid UTF-8 becomes U+FFFD.
+
+    ``engine="builtin"`` uses Spark's ``from_avro`` (needs the ``spark-avro`` package) with
+    logical types removed from the schema, and fails on null payloads in FAILFAST mode as the
+    Python engine does.
     """
     mode = mode.upper()
     if mode not in (FAILFAST, PERMISSIVE):
         raise ValueError(f"mode must be FAILFAST or PERMISSIVE, not {mode}")
     col = F.col(value) if isinstance(value, str) else value
+    if engine == "builtin":
+        from pyspark.sql.avro.functions import from_avro
+
+        decoded = from_avro(col, plain_schema_json(schema_json), {"mode": mode})
+        if mode == FAILFAST:
+            return F.when(col.isNull(), F.raise_error(F.lit("null payload (tombstone) in a batch decoded in FAILFAST mode"))).otherwise(decoded)
+        return decoded
+    if engine != "python":
+        raise ValueError(f"engine must be 'python' or 'builtin', not {engine!r}")
     return _make_decoder(schema_json, mode, with_status=False)(col)
 
 
@@ -118,9 +157,16 @@ def _make_encoder(schema_json: str):
     return arrow_udf(encode, T.BinaryType())
 
 
-def to_avro_payload(record: Column, schema_json: str) -> Column:
+def to_avro_payload(record: Column, schema_json: str, engine: str = "python") -> Column:
     """Encode a struct column whose fields follow the schema's fields, in order, to Avro bytes.
 
     A null in a field the schema does not declare nullable fails the task, naming the field.
+    ``engine="builtin"`` uses Spark's ``to_avro`` (needs the ``spark-avro`` package).
     """
+    if engine == "builtin":
+        from pyspark.sql.avro.functions import to_avro
+
+        return to_avro(record, plain_schema_json(schema_json))
+    if engine != "python":
+        raise ValueError(f"engine must be 'python' or 'builtin', not {engine!r}")
     return _make_encoder(schema_json)(record)

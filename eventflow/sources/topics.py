@@ -64,6 +64,18 @@ def read_topics(
     return df.where(F.col("topic").isin(names)).select(*MESSAGE_COLUMNS)
 
 
+def kafka_available(spark: SparkSession) -> bool:
+    """Whether Spark's Kafka source and sink are on the classpath (the ``spark-sql-kafka`` package)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        jvm.org.apache.spark.sql.execution.datasources.DataSource.lookupDataSource(
+            "kafka", spark._jsparkSession.sessionState().conf()
+        )
+        return True
+    except Exception:
+        return False
+
+
 def _stream_path(spark: SparkSession, transport: str) -> str:
     """The file stream source needs a folder; a single-file table is named by a glob matching only it."""
     path = transport.rstrip("/")
