@@ -24,10 +24,11 @@ from eventflow.operators.payloads import (
 )
 from eventflow.operators.sketches import quantiles_by
 from eventflow.session import work_path
-from eventflow.sources.generator import EVENT_TYPES, generate_events
+from eventflow.sources.generator import EVENT_TYPES, generate_event_stream, generate_events
 from eventflow.sources.registry import schema_text
 from eventflow.sources.tables import EVENT_COLUMNS, landed_events, read_table, schema_registry, table_path
 from eventflow.sources.topics import distinct_messages, key_text, publish, read_published, read_topics
+from eventflow.streaming.ingest import await_completion
 
 CLICK_TOPIC = "test"
 TOPICS = ("test", "orders", "profiles")
@@ -265,6 +266,29 @@ def avro_export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.select("o_orderkey", payload.alias("payload"))
 
 
+def generate_events_like_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As many seeded click events as the landed table holds, spread over the default parallelism."""
+    n = landed_events(spark, tables_dir).count()
+    return generate_events(spark, n, partitions=spark.sparkContext.defaultParallelism)
+
+
+def generate_event_stream_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One bounded run of the endless generator stream, one micro-batch as large as the landed table.
+
+    The stream comes from Spark's ``rate-micro-batch`` source; its rows land in a Parquet target
+    through the file sink, which is read back.
+    """
+    n = landed_events(spark, tables_dir).count()
+    work = work_path(spark, "generator-stream")
+    stream = generate_event_stream(spark, rate=100, micro_batch_rows=max(n, 1))
+    query = (
+        stream.writeStream.format("parquet").option("path", f"{work}/events")
+        .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
+    )
+    await_completion(query)
+    return spark.read.parquet(f"{work}/events").select(*EVENT_COLUMNS)
+
+
 def generate_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load generator: as many seeded click events as the landed table holds, published to ``test``."""
     n = landed_events(spark, tables_dir).count()
