@@ -2,15 +2,18 @@
 
 Spark's own ``from_avro``/``to_avro`` need the external Avro connector, which is not always on
 the classpath. These functions give the same shape of API with Arrow-batched Python UDFs: each
-task decodes whole Arrow batches with a codec compiled once per schema, and everything around
-them (filters, projections, joins, writes) stays in the JVM. Column pruning and predicate
-pushdown on the message columns keep working because the UDF is a scalar expression.
+task decodes whole Arrow batches, and everything around them (filters, projections, joins,
+writes) stays in the JVM. Flat records of primitive fields - the click-event schema among them -
+are decoded column by column with numpy (``avro_vector``); other schemas go through the codec
+compiled once per schema (``avro_codec``). Column pruning and predicate pushdown on the message
+columns keep working because the UDF is a scalar expression.
 """
 
 from __future__ import annotations
 
 import json
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +28,7 @@ from eventflow.functions.avro_codec import (
     decode_datum,
 )
 from eventflow.functions.avro_schema import parse_schema, spark_type
+from eventflow.functions.avro_vector import as_text, decode_flat, flat_fields
 
 FAILFAST = "FAILFAST"
 PERMISSIVE = "PERMISSIVE"
@@ -51,16 +55,56 @@ def _status_type(record: T.StructType) -> T.StructType:
     )
 
 
+def _error_of(reader, payload) -> str:
+    try:
+        decode_datum(reader, payload)
+    except AvroDecodeError as exc:
+        return str(exc)
+    return "undecodable payload"
+
+
+def _flat_batch(values: pa.Array, fields, arrow_type: pa.StructType, mode: str, with_status: bool, reader) -> pa.Array:
+    """Decode one Arrow batch of flat records column by column."""
+    columns, present, ok, trailing = decode_flat(values, fields)
+    bad = np.nonzero(~ok)[0]
+    payloads = values.to_pylist() if len(bad) else None
+    if mode == FAILFAST and len(bad):
+        first = payloads[bad[0]]
+        if first is None:
+            raise AvroDecodeError("null payload (tombstone) in a batch decoded in FAILFAST mode")
+        raise AvroDecodeError(f"undecodable payload {first[:64].hex()}: {_error_of(reader, first)}")
+    record_type = arrow_type.field("record").type if with_status else arrow_type
+    typed = []
+    for (name, kind), column in zip(fields, columns):
+        target = record_type.field(name).type
+        typed.append((as_text(column) if kind == "string" else column).cast(target))
+    record = pa.StructArray.from_arrays(typed, fields=list(record_type), mask=pa.array(~ok))
+    if not with_status:
+        return record
+    status = np.where(ok, OK, np.where(present, DECODE_ERROR, NULL_VALUE))
+    errors = [None] * len(ok)
+    for i in bad:
+        if present[i]:
+            errors[i] = _error_of(reader, payloads[i])
+    return pa.StructArray.from_arrays(
+        [record, pa.array(status, pa.string()), pa.array(trailing.astype(np.int32), mask=~ok), pa.array(errors, pa.string())],
+        fields=list(arrow_type),
+    )
+
+
 def _make_decoder(schema_json: str, mode: str, with_status: bool):
     record = decoded_type(schema_json)
     out_type = _status_type(record) if with_status else record
     arrow_type = to_arrow_type(out_type)
+    fields = flat_fields(parse_schema(schema_json))
     state = {}
 
     def decode(values: pa.Array) -> pa.Array:
         reader = state.get("reader")
         if reader is None:
             reader = state["reader"] = compile_reader(parse_schema(schema_json))
+        if fields is not None:
+            return _flat_batch(values, fields, arrow_type, mode, with_status, reader)
         out = []
         append = out.append
         for payload in values.to_pylist():

@@ -4,6 +4,8 @@ import json
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from eventflow.functions.avro_codec import (
     AvroDecodeError,
@@ -168,3 +170,72 @@ def test_catalog_strings():
     assert describe_schema(logical)[0] == "struct<v:bigint>"
     unions = one_field(["int", "null", "string"])
     assert describe_schema(unions)[0] == "struct<v:struct<member0:int,member1:string>>"
+
+
+# ---------------------------------------------------------------------------
+# The column-at-a-time decoder must agree with the per-row decoder on any bytes.
+
+FLAT = json.dumps(
+    {
+        "type": "record",
+        "name": "flat",
+        "fields": [
+            {"name": "a", "type": "long"},
+            {"name": "b", "type": "string"},
+            {"name": "c", "type": "int"},
+            {"name": "d", "type": "boolean"},
+            {"name": "e", "type": "double"},
+            {"name": "f", "type": "bytes"},
+            {"name": "g", "type": "float"},
+        ],
+    }
+)
+
+
+def _agree(schema, payloads):
+    import math
+
+    import pyarrow as pa
+
+    from eventflow.functions.avro_vector import as_text, decode_flat, flat_fields
+
+    node = parse_schema(schema)
+    reader = compile_reader(node)
+    fields = flat_fields(node)
+    columns, present, ok, trailing = decode_flat(pa.array(payloads, pa.binary()), fields)
+    values = [(as_text(c) if k == "string" else c).to_pylist() for c, (_, k) in zip(columns, fields)]
+    for i, p in enumerate(payloads):
+        try:
+            expected, rest = decode_datum(reader, p) if p is not None else (None, None)
+        except AvroDecodeError:
+            expected, rest = None, None
+        if expected is None:
+            assert not ok[i], p
+            continue
+        assert ok[i] and trailing[i] == rest, p
+        got = [v[i] for v in values]
+        for g, e in zip(got, expected.values()):
+            assert g == e or (isinstance(e, float) and math.isnan(e) and math.isnan(g)), (p, got, expected)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.binary(max_size=40)), min_size=1, max_size=30))
+def test_vector_decoder_agrees_on_random_bytes(payloads):
+    _agree(FLAT, payloads)
+    _agree(EVENT, payloads)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.data())
+def test_vector_decoder_agrees_on_mutated_records(data):
+    rows = data.draw(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(-(2**63), 2**63 - 1), st.text(max_size=5), st.text(max_size=5), st.text(max_size=5)), min_size=1, max_size=10))
+    writer = compile_writer(parse_schema(EVENT))
+    payloads = []
+    for r in rows:
+        p = bytearray(writer(r))
+        cut = data.draw(st.integers(0, len(p)))
+        flip = data.draw(st.integers(0, len(p)))
+        if flip < len(p):
+            p[flip] ^= data.draw(st.integers(1, 255))
+        payloads.append(bytes(p[:cut]) if data.draw(st.booleans()) else bytes(p) + data.draw(st.binary(max_size=3)))
+    _agree(EVENT, payloads)
