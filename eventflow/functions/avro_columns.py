@@ -23,12 +23,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from eventflow.functions.avro_codec import (
     AvroDecodeError,
+    AvroEncodeError,
     compile_reader,
     compile_writer,
     decode_datum,
 )
 from eventflow.functions.avro_schema import parse_schema, spark_type
-from eventflow.functions.avro_vector import as_text, decode_flat, flat_fields
+from eventflow.functions.avro_vector import FlatEncodeError, as_text, decode_flat, encodable_flat, encode_flat, flat_fields
 
 FAILFAST = "FAILFAST"
 PERMISSIVE = "PERMISSIVE"
@@ -191,8 +192,16 @@ def decode_with_status(value: Column | str, schema_json: str) -> Column:
 
 def _make_encoder(schema_json: str):
     state = {}
+    fields = flat_fields(parse_schema(schema_json))
 
     def encode(rows: pa.Array) -> pa.Array:
+        if isinstance(rows, pa.ChunkedArray):
+            rows = rows.combine_chunks()
+        if fields is not None and encodable_flat(fields, rows.type):
+            try:
+                return encode_flat(rows, fields)
+            except FlatEncodeError as exc:
+                raise AvroEncodeError(str(exc)) from None
         writer = state.get("writer")
         if writer is None:
             writer = state["writer"] = compile_writer(parse_schema(schema_json))

@@ -161,3 +161,99 @@ def decode_flat(values: pa.Array, fields: list[tuple[str, str]]):
             columns.append(pa.array(v, type=arrow_type, mask=~ok))
     trailing = np.where(ok, end - pos, 0)
     return columns, present, ok, trailing
+
+
+# ---------------------------------------------------------------------------
+# Encoding
+
+
+class FlatEncodeError(ValueError):
+    """A null in a required field of a flat record; ``field`` names it."""
+
+    def __init__(self, field: str):
+        super().__init__(f"null value in required field {field}")
+        self.field = field
+
+
+def _varint_bytes(values: np.ndarray):
+    """Zigzag variable-length encoding of int64 values: (lengths, bytes in row order)."""
+    v = values.astype(np.int64)
+    zz = ((v << np.int64(1)) ^ (v >> np.int64(63))).view(np.uint64)
+    lengths = np.ones(len(zz), np.int64)
+    for k in range(1, 10):
+        lengths += (zz >> np.uint64(7 * k)) > 0
+    steps = np.arange(10, dtype=np.uint64)
+    groups = ((zz[:, None] >> (np.uint64(7) * steps)) & np.uint64(0x7F)).astype(np.uint8)
+    more = steps[None, :] < (lengths[:, None] - 1).astype(np.uint64)
+    groups |= np.where(more, 0x80, 0).astype(np.uint8)
+    keep = steps[None, :] < lengths[:, None].astype(np.uint64)
+    return lengths, groups[keep]
+
+
+def _ragged(column: pa.Array):
+    """Lengths and contiguous bytes of a string or binary column."""
+    column = column.cast(pa.large_binary())
+    n = len(column)
+    bufs = column.buffers()
+    offsets = np.frombuffer(bufs[1], dtype=np.int64)[column.offset : column.offset + n + 1]
+    data = np.frombuffer(bufs[2], dtype=np.uint8) if bufs[2] is not None else np.zeros(0, np.uint8)
+    return np.diff(offsets), data[offsets[0] : offsets[-1]]
+
+
+def encodable_flat(fields: list[tuple[str, str]], struct_type: pa.StructType) -> bool:
+    """Whether the columns of ``struct_type`` can be encoded column by column for ``fields``."""
+    if struct_type.num_fields != len(fields):
+        return False
+    for (_, kind), field in zip(fields, struct_type):
+        t = field.type
+        if kind in ("int", "long") and not pa.types.is_integer(t):
+            return False
+        if kind in ("float", "double") and not (pa.types.is_floating(t) or pa.types.is_integer(t)):
+            return False
+        if kind == "boolean" and not pa.types.is_boolean(t):
+            return False
+        if kind in ("string", "bytes") and not (pa.types.is_string(t) or pa.types.is_binary(t) or pa.types.is_large_string(t) or pa.types.is_large_binary(t)):
+            return False
+    return True
+
+
+def encode_flat(rows: pa.StructArray, fields: list[tuple[str, str]]) -> pa.Array:
+    """Avro payloads of a struct column whose fields follow a flat record schema, in order."""
+    n = len(rows)
+    if rows.null_count:
+        raise FlatEncodeError("<root>")
+    segments = []
+    for i, (name, kind) in enumerate(fields):
+        column = rows.field(i)
+        if column.null_count:
+            raise FlatEncodeError(name)
+        if kind in ("int", "long"):
+            segments.append(_varint_bytes(column.to_numpy(zero_copy_only=False).astype(np.int64)))
+        elif kind in ("float", "double"):
+            dtype = "<f4" if kind == "float" else "<f8"
+            raw = column.to_numpy(zero_copy_only=False).astype(dtype).view(np.uint8)
+            segments.append((np.full(n, raw.size // max(n, 1), np.int64), raw))
+        elif kind == "boolean":
+            raw = column.to_numpy(zero_copy_only=False).astype(np.uint8)
+            segments.append((np.ones(n, np.int64), raw))
+        else:
+            lengths, body = _ragged(column)
+            segments.append(_varint_bytes(lengths))
+            segments.append((lengths, body))
+    total = np.zeros(n, np.int64)
+    for lengths, _ in segments:
+        total += lengths
+    out_offsets = np.zeros(n + 1, np.int64)
+    np.cumsum(total, out=out_offsets[1:])
+    out = np.empty(int(out_offsets[-1]), np.uint8)
+    before = np.zeros(n, np.int64)
+    for lengths, body in segments:
+        if body.size:
+            seg_offsets = np.zeros(n, np.int64)
+            np.cumsum(lengths[:-1], out=seg_offsets[1:])
+            dest = np.repeat(out_offsets[:-1] + before - seg_offsets, lengths) + np.arange(body.size, dtype=np.int64)
+            out[dest] = body
+        before += lengths
+    return pa.Array.from_buffers(
+        pa.large_binary(), n, [None, pa.py_buffer(out_offsets), pa.py_buffer(out.tobytes())]
+    ).cast(pa.binary())

@@ -239,3 +239,34 @@ def test_vector_decoder_agrees_on_mutated_records(data):
             p[flip] ^= data.draw(st.integers(1, 255))
         payloads.append(bytes(p[:cut]) if data.draw(st.booleans()) else bytes(p) + data.draw(st.binary(max_size=3)))
     _agree(EVENT, payloads)
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(-(2**63), 2**63 - 1),
+            st.text(max_size=8),
+            st.integers(-(2**31), 2**31 - 1),
+            st.booleans(),
+            st.floats(allow_nan=False, width=64),
+            st.binary(max_size=8),
+            st.floats(allow_nan=False, width=32),
+        ),
+        min_size=0,
+        max_size=25,
+    )
+)
+def test_vector_encoder_matches_row_encoder(rows):
+    import pyarrow as pa
+
+    from eventflow.functions.avro_vector import encodable_flat, encode_flat, flat_fields
+
+    node = parse_schema(FLAT)
+    fields = flat_fields(node)
+    types = [pa.int64(), pa.string(), pa.int32(), pa.bool_(), pa.float64(), pa.binary(), pa.float32()]
+    columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
+    struct = pa.StructArray.from_arrays(columns, names=[n for n, _ in fields])
+    assert encodable_flat(fields, struct.type)
+    writer = compile_writer(node)
+    assert encode_flat(struct, fields).to_pylist() == [writer(r) for r in rows]
