@@ -2,14 +2,14 @@
 
 Each iteration is a join of the rank vector with the normalised edge list and an aggregation
 per target node; the mass of dangling nodes (no out-edge) is spread uniformly. Every iteration
-is written once to the shared work folder, which cuts its lineage, and the same write job
-observes two sums: the total absolute change, which stops the loop once below ``tol``, and the
-dangling mass for the next step. Only those two numbers reach the driver.
+is written once to the shared work folder, which cuts its lineage, and one aggregate over the
+written vector returns two sums: the total absolute change, which stops the loop once below
+``tol``, and the dangling mass for the next step. Only those two numbers reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.session import delete_own_path, work_path
@@ -40,15 +40,13 @@ def pagerank(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")),
         f"{work}/links",
     )
-    sizes = Observation("graph")
     flagged = (
         nodes.select("node").distinct()
         .join(out_weight.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")), "node", "left")
         .select("node", F.col("_has_out").isNull().alias("dangling"))
-        .observe(sizes, F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("dangling"), 1)).alias("dangling"))
     )
     flagged = _write_read(flagged, f"{work}/nodes")
-    n, n_dangling = sizes.get["n"], sizes.get["dangling"]
+    n, n_dangling = flagged.agg(F.count(F.lit(1)), F.count(F.when(F.col("dangling"), 1))).first()
     if n == 0:
         return flagged.select("node", F.lit(0.0).alias("rank"))
     ranks = flagged.withColumn("rank", F.lit(1.0 / n))
@@ -59,24 +57,21 @@ def pagerank(
             F.sum(F.col("rank") * F.col("p")).alias("_in")
         )
         base = (1.0 - damping) / n + damping * lost / n
-        stats = Observation(f"step{i}")
         new = (
             ranks.select("node", "dangling", F.col("rank").alias("_old"))
             .join(inflow, "node", "left")
             .select("node", "dangling", "_old", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"))
-            .observe(
-                stats,
-                F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"),
-                F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("lost"),
-            )
-            .drop("_old")
         )
         path = f"{work}/ranks-{i}"
-        ranks = _write_read(new, path)
+        written = _write_read(new, path)
+        change, lost = written.agg(
+            F.sum(F.abs(F.col("rank") - F.col("_old"))),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
+        ).first()
+        ranks = written.drop("_old")
         if previous_path:
             delete_own_path(spark, previous_path)
         previous_path = path
-        change, lost = stats.get["change"], stats.get["lost"]
         if change < tol:
             break
     return ranks.select("node", "rank")
