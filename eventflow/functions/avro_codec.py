@@ -210,9 +210,10 @@ def _may_be_empty(node: Node) -> bool:
 
 
 def decode_datum(reader, payload: bytes):
-    """Decode one payload; returns ``(value, trailing byte count)`` or raises ``AvroDecodeError``."""
-    if not payload:
-        raise AvroDecodeError("empty payload")
+    """Decode one payload; returns ``(value, trailing byte count)`` or raises ``AvroDecodeError``.
+
+    An empty payload fails unless the record needs no bytes at all.
+    """
     try:
         value, pos = reader(payload, 0)
     except (IndexError, struct.error) as exc:

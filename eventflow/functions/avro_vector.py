@@ -121,7 +121,7 @@ def decode_flat(values: pa.Array, fields: list[tuple[str, str]]):
     n, offsets, data, present = _buffers(values)
     pos = offsets[:-1].copy()
     end = offsets[1:]
-    ok = present & (end > pos)
+    ok = present.copy()
     raw: list[tuple[str, str, object]] = []
     for name, kind in fields:
         if kind in ("int", "long"):
@@ -147,7 +147,7 @@ def decode_flat(values: pa.Array, fields: list[tuple[str, str]]):
         else:
             length = _varint(data, pos, end, ok)
             ok &= length >= 0
-            ok &= pos + np.where(ok, length, 0) <= end
+            ok &= np.where(ok, length, 0) <= end - pos  # compared this way round, huge lengths cannot overflow
             starts = pos.copy()
             pos[ok] += length[ok]
             raw.append((name, kind, (starts, length)))

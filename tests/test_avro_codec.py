@@ -270,3 +270,11 @@ def test_vector_encoder_matches_row_encoder(rows):
     assert encodable_flat(fields, struct.type)
     writer = compile_writer(node)
     assert encode_flat(struct, fields).to_pylist() == [writer(r) for r in rows]
+
+
+def test_huge_length_fails_in_both_decoders():
+    from eventflow.functions.avro_codec import _zigzag
+
+    # made-up damaged payload: id and ts, then a string length close to 2**63
+    payload = b"\x00\x00" + _zigzag(2**62 + 12345) + b"abc"
+    _agree(EVENT, [payload, b"\x00\x00" + _zigzag(2**63 - 1) + b"x"])
