@@ -63,7 +63,10 @@ def sessions(
     ).drop("session_window")
     bucket_start = F.col("_b") * F.lit(bucket_ms)
     at_boundary = (F.col("_s") - bucket_start <= gap_ms) | (bucket_start + F.lit(bucket_ms) - F.col("_e") <= gap_ms)
-    pieces = pieces.withColumn("_edge", at_boundary)
+    # Both branches below read the same pieces; a null-safe flag keeps the optimizer from
+    # inferring different filters for them, so the shuffle feeding the pieces is computed once
+    # and reused.
+    pieces = pieces.withColumn("_edge", F.coalesce(at_boundary, F.lit(True)))
     inner = pieces.where(~F.col("_edge"))
     edge = pieces.where(F.col("_edge"))
     order = Window.partitionBy(key).orderBy("_s", "_e")
