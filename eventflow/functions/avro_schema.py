@@ -189,7 +189,7 @@ _PRIMITIVE_TYPES = {
 }
 
 
-def spark_type(node: Node, _seen: tuple = ()) -> T.DataType:
+def spark_type(node: Node) -> T.DataType:
     """The Spark type a value of ``node`` decodes to."""
     kind = node.kind
     if kind in _PRIMITIVE_TYPES:
@@ -235,5 +235,3 @@ def describe_schema(text: str) -> tuple[str | None, str | None]:
         return None, INVALID_SCHEMA
 
 
-def field_names(node: Node) -> list[str]:
-    return [n for n, _ in node.fields]

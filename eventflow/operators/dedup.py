@@ -14,18 +14,6 @@ from eventflow.operators.windows import utc_day
 from eventflow.sources.tables import EVENT_COLUMNS
 
 
-def first_copies(messages: DataFrame) -> DataFrame:
-    """Producer retries removed: per byte-equal (key, value), the copy with the smallest (partition, offset).
-
-    Two null keys are equal. Returns partition, offset, key, value of the kept copies.
-    """
-    return (
-        messages.groupBy("key", "value")
-        .agg(F.min(F.struct("partition", "offset")).alias("_first"))
-        .select("_first.partition", "_first.offset", "key", "value")
-    )
-
-
 def compact_by_key(messages: DataFrame) -> DataFrame:
     """Latest message per (topic, key) by (msg_ts, partition, offset); tombstoned keys removed.
 
@@ -45,32 +33,6 @@ def compact_by_key(messages: DataFrame) -> DataFrame:
     )
 
 
-def latest_by_id(updates: DataFrame) -> DataFrame:
-    """Per id, the decoded record of the newest message (greatest msg_ts, partition, offset)."""
-    return updates.groupBy("id").agg(
-        F.max_by(F.struct(*EVENT_COLUMNS), F.struct("msg_ts", "partition", "offset")).alias("_r")
-    ).select("_r.*")
-
-
-def preferred_landed(landed: DataFrame) -> DataFrame:
-    """Per id, the landed row with the greatest ts, then user_id, url, type in byte order."""
-    return landed.groupBy("id").agg(F.max(F.struct("ts", "user_id", "url", "type")).alias("_r")).select(
-        "id", "_r.ts", "_r.user_id", "_r.url", "_r.type"
-    )
-
-
-def upsert_by_id(landed: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge decoded updates into landed rows by id; an id's newest update replaces its rows.
-
-    ``updates`` carries msg_ts, partition, offset and the event columns. Ids only in the landed
-    table keep their preferred landed row. Ids are compared after one aggregation per side, so
-    each side shuffles one row per id at most.
-    """
-    newest = latest_by_id(updates).select(*EVENT_COLUMNS)
-    kept = preferred_landed(landed).join(newest.select("id"), "id", "left_anti")
-    return newest.unionByName(kept.select(*EVENT_COLUMNS))
-
-
 VERSION_COLUMNS = ["_msg_ts", "_partition", "_offset"]
 
 

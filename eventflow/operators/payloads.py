@@ -14,10 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.avro_columns import (
-    DECODE_ERROR,
     FAILFAST,
-    NULL_VALUE,
-    OK,
     PERMISSIVE,
     decode_with_status,
     from_avro_payload,
@@ -100,9 +97,6 @@ def decode_report(messages: DataFrame, schema_json: str, keep: tuple[str, ...] =
     )
 
 
-STATUSES = (OK, NULL_VALUE, DECODE_ERROR)
-
-
 def _nullable(node) -> bool:
     return node.kind == "union" and bool(union_plan(node).null_branches)
 

@@ -91,22 +91,6 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the data files directly or recursively under ``path`` (hidden files skipped)."""
-    fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return []
-    root = fs.makeQualified(jpath).toString().rstrip("/")
-    it = fs.listFiles(jpath, True)
-    out = []
-    while it.hasNext():
-        full = it.next().getPath().toString()
-        rel = full[len(root) :].lstrip("/")
-        if not any(part.startswith(("_", ".")) for part in rel.split("/")):
-            out.append(full)
-    return out
-
-
 def write_once(df, final_dir: str, staging_root: str | None = None, fmt: str = "parquet") -> bool:
     """Write ``df`` to ``final_dir`` so that readers see all of it or nothing.
 
