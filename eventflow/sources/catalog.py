@@ -27,12 +27,21 @@ def table_location(spark: SparkSession, table: str) -> str | None:
 
 
 def point_table_at(spark: SparkSession, table: str, location: str) -> None:
-    """Create ``table`` over the Parquet folder ``location``, or move it there."""
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(table)
-    else:
+    """Create ``table`` over the Parquet folder ``location``, or move it there.
+
+    Columns the new version adds are added to the table first (older versions read them as
+    null), since moving a table keeps its declared columns.
+    """
+    if not spark.catalog.tableExists(table):
         spark.sql(f"CREATE TABLE {_quote(table)} USING parquet LOCATION '{location}'")
+        return
+    known = {f.name for f in spark.table(table).schema.fields}
+    added = [f for f in spark.read.parquet(location).schema.fields if f.name not in known]
+    if added:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+        spark.sql(f"ALTER TABLE {_quote(table)} ADD COLUMNS ({columns})")
+    spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
 
 
 def register_table(spark: SparkSession, table: str, location: str) -> DataFrame:

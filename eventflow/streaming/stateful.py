@@ -279,6 +279,22 @@ def windowed_counts_stream(
 # Keyed upsert into a table
 
 
+def upsert_batch_function(schema_json: str, table: str, versions: str, *, on_error: str = FAIL):
+    """The per-batch step of ``upsert_stream``, usable with ``foreachBatch``."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        version = f"{versions}/v={batch_id}"
+        if table_location(spark, table) == version:
+            return
+        updates = decode_distinct(batch, schema_json, on_error=on_error, keep=("msg_ts", "partition", "offset"))
+        merged = merge_versions(spark.table(table), updates)
+        write_once(merged, version)
+        point_table_at(spark, table, version)
+
+    return process
+
+
 def upsert_stream(
     messages: DataFrame,
     schema_json: str,
@@ -295,14 +311,6 @@ def upsert_stream(
     and points the table at it, so readers switch versions in one step and a replayed batch
     finds its version already written and leaves the table as it is.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = f"{versions}/v={batch_id}"
-        if table_location(spark, table) != version:
-            updates = decode_distinct(batch, schema_json, on_error=on_error, keep=("msg_ts", "partition", "offset"))
-            merged = merge_versions(spark.table(table), updates)
-            write_once(merged, version)
-            point_table_at(spark, table, version)
-
-    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(upsert_batch_function(schema_json, table, versions, on_error=on_error))
+    writer = writer.option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
