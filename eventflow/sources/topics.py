@@ -104,41 +104,45 @@ def assign_offsets(
     messages: DataFrame,
     partitions: int,
     existing: DataFrame | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Give each message a partition and a consecutive offset, as a broker would on append.
 
-    Keyed messages go to ``pmod(xxhash64(key), partitions)``; messages without a key stick to
-    a partition chosen per producing task. Offsets continue from ``existing`` end offsets.
-
-    Offsets are numbered without a window over a whole topic partition, which would pull a hot
-    partition into one task: every Spark partition numbers its own rows, a small aggregate of
-    (topic partition, Spark partition) row counts gives each run of rows its base offset, and a
-    join on that aggregate (at most ``partitions`` x Spark partitions rows) adds it back.
+    Keyed messages go to ``pmod(xxhash64(key), partitions)``, so one key stays in one
+    partition; messages without a key are spread by a hash of their value. Offsets continue
+    from ``existing`` end offsets.
+
+    The numbering depends only on the data, never on how Spark happens to partition it, so a
+    recomputed task numbers its rows the same way. Each topic partition is split into
+    ``buckets`` by a hash of (key, value); identical messages are first collapsed to one row
+    with a count, so a message stored many times is one row however often it repeats. Within a
+    bucket the distinct messages are numbered by a window ordered by their content, and a small
+    table of bucket sizes (topics x partitions x buckets rows, broadcast) gives each bucket its
+    first offset.
     """
-    target = F.when(
-        F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(partitions))
-    ).otherwise(F.pmod(F.spark_partition_id(), F.lit(partitions))).cast("int")
-    numbered = (
-        messages.select("topic", "key", "value", *(["msg_ts"] if "msg_ts" in messages.columns else []))
-        .withColumn("partition", target)
-        .sortWithinPartitions("topic", "partition")
-        .withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("_task", F.shiftright("_row", 33))
-    )
-    runs = numbered.groupBy("topic", "partition", "_task").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
+    has_ts = "msg_ts" in messages.columns
+    ts = F.col("msg_ts") if has_ts else F.current_timestamp()
+    target = F.pmod(F.coalesce(F.xxhash64("key"), F.xxhash64("value")), F.lit(partitions)).cast("int")
+    tagged = messages.select(
+        "topic", "key", "value", ts.alias("msg_ts"), target.alias("partition"),
+        F.pmod(F.xxhash64("key", "value"), F.lit(buckets)).cast("int").alias("_bucket"),
     )
-    w = Window.partitionBy("topic", "partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_base", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    slot = ["topic", "partition", "_bucket"]
+    sizes = tagged.groupBy(*slot).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("topic", "partition").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     if existing is not None:
-        runs = runs.join(end_offsets(existing), ["topic", "partition"], "left").withColumn(
+        bases = bases.join(end_offsets(existing), ["topic", "partition"], "left").withColumn(
             "_base", F.col("_base") + F.coalesce("end_offset", F.lit(0))
         )
-    out = numbered.join(F.broadcast(runs.select("topic", "partition", "_task", "_base", "_first")), ["topic", "partition", "_task"])
-    out = out.withColumn("offset", F.col("_base") + F.col("_row") - F.col("_first"))
-    if "msg_ts" not in messages.columns:
-        out = out.withColumn("msg_ts", F.current_timestamp())
-    return out.select(*MESSAGE_COLUMNS)
+    copies = tagged.repartition(*slot).groupBy(*slot, "key", "value", "msg_ts").agg(F.count(F.lit(1)).alias("_m"))
+    within = Window.partitionBy(*slot).orderBy("key", "value", "msg_ts").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = copies.withColumn("_start", F.coalesce(F.sum("_m").over(within), F.lit(0)))
+    numbered = numbered.join(F.broadcast(bases.select(*slot, "_base")), slot)
+    out = numbered.withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_m") - 1)))
+    return out.select(
+        "topic", "partition", (F.col("_base") + F.col("_start") + F.col("_k")).alias("offset"), "key", "value", "msg_ts"
+    )
 
 
 def publish(

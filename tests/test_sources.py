@@ -89,3 +89,18 @@ def test_missing_schema_is_reported(spark, tables_dir):
     registry = spark.read.parquet(os.path.join(tables_dir, "avro_schemas.parquet"))
     with pytest.raises(LookupError):
         schema_text(registry, "Orders", 1)
+
+
+def test_publish_numbers_many_identical_copies(spark):
+    transport = tempfile.mkdtemp(prefix="transport-copies-test-")
+    many = spark.range(300).select(F.lit(b"k").alias("key"), F.lit(b"v").alias("value"))  # one message stored 300 times
+    others = key_messages(generate_events(spark, 200), EVENT).select("key", "value")
+    publish(many.unionByName(others), transport, topic="t", partitions=3)
+    rows = read_published(spark, transport, "t").collect()
+    assert len(rows) == 500
+    by_part = {}
+    for r in rows:
+        by_part.setdefault(r["partition"], []).append(r["offset"])
+    for offsets in by_part.values():
+        assert sorted(offsets) == list(range(len(offsets)))
+    assert sum(1 for r in rows if bytes(r["key"]) == b"k") == 300
