@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -136,7 +137,8 @@ def assign_offsets(
             "_base", F.col("_base") + F.coalesce("end_offset", F.lit(0))
         )
     copies = tagged.repartition(*slot).groupBy(*slot, "key", "value", "msg_ts").agg(F.count(F.lit(1)).alias("_m"))
-    within = Window.partitionBy(*slot).orderBy("key", "value", "msg_ts").rowsBetween(Window.unboundedPreceding, -1)
+    content = F.xxhash64("key", "value", "msg_ts")
+    within = Window.partitionBy(*slot).orderBy(content, "key", "value", "msg_ts").rowsBetween(Window.unboundedPreceding, -1)
     numbered = copies.withColumn("_start", F.coalesce(F.sum("_m").over(within), F.lit(0)))
     numbered = numbered.join(F.broadcast(bases.select(*slot, "_base")), slot)
     out = numbered.withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_m") - 1)))
@@ -186,8 +188,14 @@ def publish(
     existing = None
     if path_exists(spark, transport):
         existing = spark.read.schema(MESSAGE_SCHEMA).parquet(transport).select("topic", "partition", "offset")
-    assigned = assign_offsets(messages, partitions, existing)
-    assigned.write.mode("append").partitionBy("topic").parquet(transport)
+    # Offsets take two passes over the messages (bucket sizes, then numbering); keeping the
+    # input on the executors spares computing it twice. The numbering depends only on the
+    # data, so a partition recomputed after a lost executor gets the same offsets.
+    source = messages.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        assign_offsets(source, partitions, existing).write.mode("append").partitionBy("topic").parquet(transport)
+    finally:
+        source.unpersist()
     return None
 
 
