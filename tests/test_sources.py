@@ -104,3 +104,21 @@ def test_publish_numbers_many_identical_copies(spark):
     for offsets in by_part.values():
         assert sorted(offsets) == list(range(len(offsets)))
     assert sum(1 for r in rows if bytes(r["key"]) == b"k") == 300
+
+
+def test_event_stream_emits_generated_events(spark):
+    from eventflow.sources.generator import generate_event_stream
+    from eventflow.streaming.ingest import await_completion
+
+    root = tempfile.mkdtemp(prefix="event-stream-test-")
+    stream = generate_event_stream(spark, rate=100, micro_batch_rows=250)
+    query = (
+        stream.writeStream.format("parquet").option("path", f"{root}/events").option("checkpointLocation", f"{root}/cp")
+        .trigger(availableNow=True).start()
+    )
+    await_completion(query, 300)
+    rows = spark.read.parquet(f"{root}/events").collect()
+    assert len(rows) == 250
+    assert {r["url"] for r in rows} <= set(URLS) and {r["type"] for r in rows} <= set(EVENT_TYPES)
+    assert all(0 <= int(r["user_id"], 16) < 1_000_000 and r["user_id"] == r["user_id"].lower() for r in rows)
+    assert len({r["id"] for r in rows}) == 250
