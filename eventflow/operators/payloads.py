@@ -73,18 +73,22 @@ def decode_distinct(
     *,
     keep: tuple[str, ...] = (),
     on_error: str = DROP,
+    drop_copies: bool = True,
 ) -> DataFrame:
     """Decode a batch of stored messages, counting copies of a (topic, partition, offset) once.
 
     Payloads are decoded in the scan stage, where the work is spread over the input splits,
     and copies are dropped afterwards with one shuffle keyed by (topic, partition, offset).
-    Stored copies are identical, so which copy survives does not matter.
+    Stored copies are identical, so which copy survives does not matter. A source that never
+    repeats an offset (a Kafka topic) passes ``drop_copies=False`` and needs no shuffle.
     """
     key = ["topic", "partition", "offset"]
-    carried = tuple(dict.fromkeys([*keep, *key]))
+    carried = tuple(dict.fromkeys([*keep, *key])) if drop_copies else tuple(keep)
     decoded = decode_messages(spread_for_python(messages), schema_json, on_error=on_error, keep=carried)
     fields = [c for c in decoded.columns if c not in carried]
-    return decoded.dropDuplicates(key).select(*keep, *fields)
+    if drop_copies:
+        decoded = decoded.dropDuplicates(key)
+    return decoded.select(*keep, *fields)
 
 
 def decode_report(messages: DataFrame, schema_json: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -67,13 +67,19 @@ def ingest_batch_function(
     exactly_once: bool = False,
     on_error: str = FAIL,
     transform: Callable[[DataFrame], DataFrame] | None = None,
+    drop_stored_copies: bool = True,
 ) -> Callable[[DataFrame, int], None]:
-    """The per-batch step of the ingest, usable with ``foreachBatch``."""
+    """The per-batch step of the ingest, usable with ``foreachBatch``.
+
+    ``drop_stored_copies`` counts repeated (topic, partition, offset) rows once, as a Parquet
+    message table may hold them; a Kafka source never repeats an offset, and passing False
+    there leaves the data path without a shuffle.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if offsets_log:
             record_offsets(batch, batch_id, offsets_log)
-        rows = decode_distinct(batch, schema_json, on_error=on_error)
+        rows = decode_distinct(batch, schema_json, on_error=on_error, drop_copies=drop_stored_copies)
         if transform is not None:
             rows = transform(rows)
         land_rows(rows, batch_id, target, exactly_once)
@@ -92,10 +98,17 @@ def ingest_stream(
     exactly_once: bool = False,
     on_error: str = FAIL,
     query_name: str | None = None,
+    drop_stored_copies: bool = True,
 ) -> StreamingQuery:
-    """Start the ingest of a streaming message DataFrame into the Parquet ``target``."""
+    """Start the ingest of a streaming message DataFrame into the Parquet ``target``.
+
+    Pass ``drop_stored_copies=False`` for a Kafka source (see ``ingest_batch_function``).
+    """
     writer = messages.writeStream.foreachBatch(
-        ingest_batch_function(schema_json, target, offsets_log=offsets_log, exactly_once=exactly_once, on_error=on_error)
+        ingest_batch_function(
+            schema_json, target, offsets_log=offsets_log, exactly_once=exactly_once, on_error=on_error,
+            drop_stored_copies=drop_stored_copies,
+        )
     ).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)

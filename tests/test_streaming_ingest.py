@@ -155,3 +155,10 @@ def test_crash_after_write_before_commit(spark, exactly_once, expected_copies):
     landed = run.landed()
     assert sorted(set(landed)) == sorted(event(i) for i in range(5))
     assert all(landed.count(e) == expected_copies for e in set(landed))
+
+
+def test_ingest_without_copy_removal_keeps_every_stored_row(spark):
+    run = Run(spark)
+    put_file(run.transport, "f0.parquet", [message(0), message(1), message(1)])
+    run.ingest(drop_stored_copies=False)
+    assert run.landed() == [event(0), event(1), event(1)]
