@@ -54,6 +54,19 @@ def ingest_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed(spark, target, EVENT_SCHEMA)
 
 
+def stream_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offset ranges the click-event ingest recorded per micro-batch, topic and partition.
+
+    Each batch's ranges are written once under ``batch_id=<n>``; a replayed batch keeps them.
+    Columns: batch_id, topic, partition, from_offset, until_offset (exclusive), messages.
+    """
+    workdir = work_path(spark, "ingest-offsets")
+    run_ingest(spark, tables_dir, workdir)
+    return spark.read.schema(
+        "topic string, partition int, from_offset long, until_offset long, messages long, batch_id long"
+    ).parquet(f"{workdir}/offsets").select("batch_id", "topic", "partition", "from_offset", "until_offset", "messages")
+
+
 def multi_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three topics ingested at once, each with its own schema, target and checkpoint."""
     workdir = work_path(spark, "multi-ingest")

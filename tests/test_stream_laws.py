@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.operators.sessions import sessions
-from eventflow.plans import messages, streams
+from eventflow.plans import messages, offsets, streams
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +58,9 @@ def test_multi_topic_counts_match_decoded_topics(spark, tables_dir):
     assert got["test"] == messages.project_payload(spark, tables_dir).count()
     assert got["orders"] == messages.avro_decode_nested(spark, tables_dir).count()
     assert got["profiles"] == messages.avro_decode_unions(spark, tables_dir).count()
+
+
+def test_stream_offset_ranges_cover_the_topic(spark, tables_dir):
+    got = {(r["topic"], r["partition"]): (r["from_offset"], r["until_offset"], r["messages"]) for r in streams.stream_offset_ranges(spark, tables_dir).collect()}
+    batch = {(r["topic"], r["partition"]): (r["from_offset"], r["until_offset"], r["messages"]) for r in offsets.offset_ranges(spark, tables_dir).where("topic = 'test'").collect()}
+    assert got == batch
