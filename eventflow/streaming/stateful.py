@@ -6,8 +6,8 @@ of the last committed batch. Operators whose result changes over time (running t
 sessions, window counts) write the rows each batch changed into a change table, one folder
 per batch id written once; ``current_rows`` reads the latest row per key from it.
 
-Stored copies of a message (same topic, partition and offset, as a Parquet stand-in for a
-broker can hold) are dropped with ``drop_stored_copies``, a stateful dedup bounded by a
+Stored copies of a message (same topic, partition and offset, as a Parquet message table can
+hold) are dropped with ``drop_stored_copies``, a stateful dedup bounded by a
 watermark on broker time: copies are identical, including their broker time, so they meet
 within any delay, and the state of an offset expires once the watermark passes it.
 """

@@ -1,4 +1,4 @@
-"""Models judged by their purpose: held-out accuracy for propensity, coverage for segments."""
+"""Models checked against their purpose: held-out accuracy for propensity, coverage for segments."""
 
 from __future__ import annotations
 
