@@ -98,6 +98,7 @@ def test_type_vectors_decode(avro_type, hexstr, expected):
     assert trailing == 0
 
 
+# Made-up damaged payloads: empty, last field missing, negative length, over-long varint.
 @pytest.mark.parametrize(
     "hexstr",
     ["", "00000000", "000001", "ffffffffffffffffffffff"],
