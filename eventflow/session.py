@@ -91,6 +91,16 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
+def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
+    """Paths of the files directly in ``folder`` whose names end with ``suffix``."""
+    fs, jpath = _fs_and_path(spark, folder)
+    return [
+        st.getPath().toString()
+        for st in fs.listStatus(jpath)
+        if st.isFile() and st.getPath().getName().endswith(suffix)
+    ]
+
+
 def write_once(df, final_dir: str, staging_root: str | None = None, fmt: str = "parquet") -> bool:
     """Write ``df`` to ``final_dir`` so that readers see all of it or nothing.
 

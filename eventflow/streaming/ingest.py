@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.offsets import offset_ranges
 from eventflow.operators.payloads import FAIL, decode_distinct
-from eventflow.session import path_exists, write_once
+from eventflow.session import delete_own_path, list_files, path_exists, rename_path, write_once
 
 log = logging.getLogger(__name__)
 
@@ -47,15 +48,29 @@ def record_offsets(batch: DataFrame, batch_id: int, offsets_log: str) -> None:
 def land_rows(rows: DataFrame, batch_id: int, target: str, exactly_once: bool) -> bool:
     """Append a batch's rows to ``target``; nothing is written for an empty batch.
 
-    The emptiness check stops at the first row it finds. The rows are not cached between the
-    check and the write, so adaptive execution can still size the written files to the batch
-    (a small batch lands as one file). Returns whether rows were written.
+    The rows are computed once: they are written to a staging folder under ``target/_staging``
+    (ignored by readers), counted from the Parquet footers, and then either dropped (no rows),
+    renamed to ``target/batch_id=<n>`` in one step (``exactly_once``; a replayed batch finds
+    that folder and computes nothing), or their files are moved into ``target`` (plain
+    append, as a Parquet append commits its files). Returns whether rows were written.
     """
-    if rows.isEmpty():
+    spark = rows.sparkSession
+    final = f"{target}/batch_id={batch_id}"
+    if exactly_once and path_exists(spark, final):
+        return False
+    staging = f"{target}/_staging/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(staging)
+    if spark.read.parquet(staging).count() == 0:
+        delete_own_path(spark, staging)
         return False
     if exactly_once:
-        return write_once(rows, f"{target}/batch_id={batch_id}")
-    rows.write.mode("append").parquet(target)
+        if not rename_path(spark, staging, final):
+            delete_own_path(spark, staging)
+            return False
+        return True
+    for path in list_files(spark, staging, suffix=".parquet"):
+        rename_path(spark, path, f"{target}/{path.rsplit('/', 1)[1]}")
+    delete_own_path(spark, staging)
     return True
 
 
