@@ -50,7 +50,7 @@ def canonical_user_id(raw: Column | str = "user_id") -> Column:
     c = F.col(raw) if isinstance(raw, str) else raw
     cleaned = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
     stripped = F.regexp_replace(cleaned, r"^0+", "")
-    value = F.when(stripped == "", F.lit("0")).otherwise(stripped)
+    value = F.when((stripped == "") & (cleaned != ""), F.lit("0")).otherwise(stripped)
     return F.when(value.rlike(HEX_DIGITS) & _below_users(value), value)
 
 

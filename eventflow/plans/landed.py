@@ -292,9 +292,9 @@ WHERE bad_user OR bad_url OR bad_type
 USER_ID_NORMALIZE_SQL = """
 WITH spellings AS (SELECT user_id AS raw, count(*) AS rows FROM landed_events GROUP BY 1),
 cleaned AS (
-  SELECT raw, rows, ltrim(lower(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')), '0') AS s FROM spellings
+  SELECT raw, rows, lower(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')) AS c FROM spellings
 ),
-valued AS (SELECT raw, rows, CASE WHEN s = '' THEN '0' ELSE s END AS v FROM cleaned)
+valued AS (SELECT raw, rows, CASE WHEN c <> '' AND ltrim(c, '0') = '' THEN '0' ELSE ltrim(c, '0') END AS v FROM cleaned)
 SELECT raw,
        CASE WHEN regexp_full_match(v, '[0-9a-f]{1,5}') AND TRY_CAST('0x' || v AS BIGINT) < 1000000 THEN v END AS canonical,
        rows
