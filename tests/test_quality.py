@@ -45,3 +45,22 @@ def test_url_and_type_must_match_exactly(spark):
     got = {r["id"]: (r["bad_url"], r["bad_type"]) for r in validation_flags(df).orderBy("id").collect()}
     assert got == {2: (True, False), 3: (True, True), 4: (True, True)}
     assert df.where(F.col("id") == 1).count() == 1
+
+
+def test_uniformity_matches_counts_from_duckdb(spark, tables_dir, duck):
+    from eventflow.operators.quality import chi_square_sf
+    from eventflow.plans import landed
+    from eventflow.sources.generator import EVENT_TYPES, URLS
+
+    got = {r["field"]: r for r in landed.generator_uniformity_check(spark, tables_dir).collect()}
+    for field, domain in (("url", URLS), ("type", EVENT_TYPES)):
+        counts = dict(duck.execute(
+            f"SELECT {field}, count(*) FROM (SELECT DISTINCT id, ts, user_id, url, type FROM landed_events) GROUP BY 1"
+        ).fetchall())
+        kept = [counts.get(v, 0) for v in domain]
+        n = sum(kept)
+        expected = n / len(domain)
+        chi = sum((c - expected) ** 2 / expected for c in kept)
+        assert got[field]["n"] == n
+        assert got[field]["chi_square"] == pytest.approx(chi, rel=1e-9)
+        assert got[field]["p_value"] == pytest.approx(chi_square_sf(chi, len(domain) - 1), rel=1e-9, abs=1e-300)
