@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def by_bytes(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int = 4 << 20, rows: int = 50_000
+) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose texts hold about ``limit`` bytes; a longer text is a slice of its own.
 
     Working memory then follows the longest text, not the number of rows in an Arrow batch.
@@ -25,6 +27,7 @@ def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int = 4 << 2
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
             end = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+            end = min(end, start + rows)
             yield batch.slice(start, end - start)
             start = end
 

@@ -154,22 +154,25 @@ def identify(
     text_col: str = "text",
     most: int = 3,
     penalty: float = 2.0,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """The languages of every whole text.
 
     Returns one row per row of ``docs``: ``id_col``, ``lang_pred`` (the language of most words),
     ``score`` (its share of the words) and ``languages``, a map of every language in the chosen
     set to its share. A text that is null or has no letter is ``und`` with score 0 and no
-    languages, as is every text if the model learned from no document. Other columns are not read.
+    languages, as is every text if the model learned from no document. The columns named in
+    ``keep`` come along; others are not read.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
+    kept = [id_col, *(c for c in keep or [] if c != id_col)]
+    kept_schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = max(4, len(model.languages))
         for batch in by_bytes(batches, text_col, (8 << 20) // width):
             shares, _ = model.shares(batch.column(text_col), most, penalty)
-            shares[~batch.column("lettered").to_numpy(zero_copy_only=False)] = 0
+            shares[~batch.column("_lettered").to_numpy(zero_copy_only=False)] = 0
             known = shares.any(axis=1) if model.languages else np.zeros(len(shares), dtype=bool)
             top = np.where(known, shares.argmax(axis=1) if model.languages else 0, len(model.languages))
             held = shares > 1e-3
@@ -177,16 +180,16 @@ def identify(
             offsets = np.concatenate([[0], np.cumsum(held.sum(axis=1))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(id_col),
+                    *(batch.column(c) for c in kept),
                     pa.array(names[top], pa.string()),
                     pa.array(np.minimum(shares.max(axis=1, initial=0.0), 1.0), pa.float64()),
                     pa.MapArray.from_arrays(offsets, pa.array(keys, pa.string()), pa.array(shares[held], pa.float64())),
                 ],
-                names=[id_col, "lang_pred", "score", "languages"],
+                names=[*kept, "lang_pred", "score", "languages"],
             )
 
-    texts = docs.select(id_col, text_col, has_letter(F.col(text_col)).alias("lettered"))
-    return texts.mapInArrow(run, f"`{id_col}` {id_type}, lang_pred string, score double, languages map<string,double>")
+    texts = docs.select(*dict.fromkeys([*kept, text_col]), has_letter(F.col(text_col)).alias("_lettered"))
+    return texts.mapInArrow(run, f"{kept_schema}, lang_pred string, score double, languages map<string,double>")
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -9,6 +9,8 @@ combine before they shuffle, so one source may hold any share of the rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +75,7 @@ def text_statistics(text: Column) -> dict[str, Column]:
     }
 
 
-def measure(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("doc_id", "lang", "source")) -> DataFrame:
+def measure(docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id", "lang", "source")) -> DataFrame:
     """The statistics of every text with the columns ``keep``, and ``base_failed``.
 
     A document fails the fixed limits with fewer than 10 words, or with more than a fifth of its
