@@ -176,13 +176,14 @@ class Reader:
             out |= {way + "x": wx, way + "h": wh}
         return out
 
-    def train(self, pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = 12, at_once: int = 32, seed: int = 1) -> None:
-        """Adam over shuffled batches."""
+    def train(self, pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = 10, at_once: int = 32, seed: int = 1) -> None:
+        """Adam over batches of pages of like length, in random order."""
+        lengths = np.array([len(p) for p in pages])
         rng, step = np.random.default_rng(seed), 0
         first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         for _ in range(rounds):
-            order = rng.permutation(len(pages))
-            for start in range(0, len(order), at_once):
+            order = np.argsort(lengths + rng.uniform(0, 8, len(pages)))
+            for start in rng.permutation(range(0, len(order), at_once)):
                 some, step = order[start : start + at_once], step + 1
                 x, held = padded([pages[i] for i in some])
                 main, _ = padded([labels[i][:, None] for i in some])
