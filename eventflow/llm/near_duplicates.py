@@ -7,7 +7,8 @@ Jaccard similarity says. Documents that agree in a band of the signature are com
 
 Copies are collapsed before banding, and within a band bucket documents are first compared with
 one pivot, so a group of any size costs work in proportion to its size. Whatever the pivots leave
-apart is then compared pair by pair, so no link between documents that share a bucket is lost.
+apart is then compared pair by pair, except for pairs that cannot be alike because of the shingles
+that only one text has, so no link between documents that share a bucket is lost.
 """
 
 from __future__ import annotations
@@ -146,6 +147,21 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, packed binary")
 
 
+def unshared(sets: DataFrame) -> DataFrame:
+    """``id`` and how many of its shingles occur in no other of these sets (no row if none)."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "packed", SLICE):
+            held = [np.frombuffer(x.as_buffer(), dtype="<i4") for x in batch.column("packed")]
+            owner = np.repeat(np.arange(batch.num_rows), [len(x) for x in held])
+            ids = batch.column("id").take(pa.array(owner))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(held))], names=["id", "shingle"])
+
+    single = sets.mapInArrow(run, f"id {sets.schema['id'].dataType.simpleString()}, shingle int")
+    found = single.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
+    return found.groupBy("id").agg(F.count("*").alias("own"))
+
+
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose shingle sets have at least this Jaccard similarity."""
 
@@ -160,8 +176,8 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
 
     kind = pairs.schema["a"].dataType.simpleString()
-    with_sets = pairs.join(sets.select(F.col("id").alias("b"), F.col("packed").alias("set_b")), "b").join(
-        sets.select(F.col("id").alias("a"), F.col("packed").alias("set_a")), "a"
+    with_sets = pairs.join(sets.select(F.col("id").alias("b"), F.col("packed").alias("set_b")).hint("merge"), "b").join(
+        sets.select(F.col("id").alias("a"), F.col("packed").alias("set_a")).hint("merge"), "a"
     )
     return with_sets.select("a", "b", "set_a", "set_b").mapInArrow(run, f"a {kind}, b {kind}")
 
@@ -194,7 +210,7 @@ def components(links: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8, pivot_rounds: int = 4
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8
 ) -> DataFrame:
     """One row per document: ``id_col`` and ``class_id``, the least id of its group of duplicates.
 
@@ -216,43 +232,51 @@ def near_duplicates(
     copies = stored(copies.select(*prints, "least.*"), "copies")
 
     entries = copies.select("id", "shingles", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(entries.join(shared, "bucket"), "members")
-    candidates = members.select("id").distinct()
+    # The text that most others resemble shares the largest buckets; it makes the best pivot.
+    sizes = stored(members.groupBy("id", "shingles").agg(F.sum("n").alias("weight")), "sizes")
     texts = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text"))
-    sets = stored(shingle_sets(texts.join(candidates, "id", "left_semi")), "sets")
-    sizes = members.select("id", "shingles").distinct()
+    # Candidates grow with the documents, so they are never broadcast, at any size.
+    sets = stored(shingle_sets(texts.join(sizes.select("id").hint("merge"), "id", "left_semi")), "sets")
 
     def alike(x: str, y: str):
         return F.least(x, y) >= similarity * F.greatest(x, y)
 
-    pivots = sizes.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    pairs = members.where("id != pivot").select("id", "pivot", "shingles").distinct().join(pivots, "pivot")
-    pairs = pairs.where(alike("shingles", "pivot_shingles")).select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+    def pivot_of(rows: DataFrame) -> DataFrame:
+        chosen = F.max_by(F.struct("id", "shingles"), F.struct("weight", "id"))
+        return rows.join(sizes.select("id", "weight"), "id").groupBy("bucket").agg(chosen.alias("p"))
+
+    pairs = members.join(pivot_of(members), "bucket").where((F.col("id") != F.col("p.id")) & alike("shingles", "p.shingles"))
+    pairs = pairs.select(F.col("p.id").alias("a"), F.col("id").alias("b")).distinct()
     links = stored(verified(pairs, sets, similarity), "links-0")
 
-    for turn in range(1, pivot_rounds + 2):
-        labels = components(links, f"{folder}/components-{turn}")
-        named = members.join(labels, "id", "left").select("bucket", "id", "shingles", F.coalesce("label", "id").alias("label"))
-        parts = named.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-        split = parts.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("k"))
-        open_ = stored(named.join(split.where("k > 1"), "bucket"), f"open-{turn}")
-        outside = open_.where("label != main")
-        left = outside.agg(F.sum("n")).first()[0] or 0
-        if not left:
-            break
-        last = turn > pivot_rounds or left <= 4 * members.count()
-        if not last:  # one more pivot for each bucket, drawn anew among those left apart
-            outside = outside.groupBy("bucket").agg(F.min_by(F.struct("id", "shingles", "label"), F.xxhash64("id", F.lit(turn))).alias("p")).select("bucket", "p.*")
-        ours = outside.select("bucket", F.col("id").alias("a"), F.col("shingles").alias("n_a"), F.col("label").alias("label_a"))
-        theirs = open_.select("bucket", F.col("id").alias("b"), F.col("shingles").alias("n_b"), F.col("label").alias("label_b"))
-        pairs = ours.join(theirs, "bucket").where((F.col("label_a") != F.col("label_b")) & alike("n_a", "n_b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        more = stored(verified(pairs, sets, similarity), f"links-{turn}")
-        links = links.union(more)
-        if last:
-            labels = components(links, f"{folder}/components-last")
-            break
+    labels = components(links, f"{folder}/components-0")
+
+    # Members of a bucket that its largest component does not hold are compared with all the others.
+    named = members.join(labels, "id", "left").select("bucket", "id", "shingles", F.coalesce("label", "id").alias("label"))
+    parts = named.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    split = parts.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("k"))
+    apart = stored(named.join(split.where("k > 1"), "bucket"), "apart")
+    ids = apart.select("id").distinct()
+    own = unshared(sets.join(ids.hint("merge"), "id", "left_semi"))
+    facts = ids.join(copies.select("id", "bands"), "id").join(own, "id", "left")
+    apart = apart.join(facts, "id").select(
+        "bucket", "label", (F.col("label") != F.col("main")).alias("outside"), "id", "shingles", "bands",
+        (F.col("shingles") - F.coalesce("own", F.lit(0))).alias("common"),
+    )
+    ours = apart.where("outside").select("bucket", *[F.col(c).alias(f"{c}_a") for c in apart.columns if c != "bucket"])
+    theirs = apart.select("bucket", *[F.col(c).alias(f"{c}_b") for c in apart.columns if c != "bucket"])
+    most = F.least("common_a", "common_b")  # two texts share no shingle that only one text has
+    pairs = ours.join(theirs, "bucket").where(
+        (F.col("label_a") != F.col("label_b"))
+        & (~F.col("outside_b") | (F.col("id_a") < F.col("id_b")))
+        & (most >= similarity * (F.col("shingles_a") + F.col("shingles_b") - most))
+        & (F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("bucket"))  # once for each pair
+    )
+    more = stored(verified(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), sets, similarity), "links-1")
+    if not more.isEmpty():
+        labels = components(links.union(more), f"{folder}/components-1")
 
     classes = copies.select(*prints, "id").join(labels, "id", "left").select(*prints, F.coalesce("label", "id").alias("class_id"))
     out = sketches.select("id", "shingles", *prints).join(classes, prints, "left")
