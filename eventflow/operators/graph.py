@@ -74,4 +74,6 @@ def pagerank(
         previous_path = path
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"the ranks did not settle within {max_iter} iterations")
     return ranks.select("node", "rank")

@@ -17,8 +17,8 @@ from pyspark.sql.functions import pandas_udf
 
 from eventflow.sources.generator import EVENT_TYPES, URLS, USERS
 
-CANONICAL_USER = r"^(0|[1-9a-f][0-9a-f]{0,4})$"
-HEX_DIGITS = r"^[0-9a-f]{1,5}$"
+CANONICAL_USER = r"\A(0|[1-9a-f][0-9a-f]{0,4})\z"
+HEX_DIGITS = r"\A[0-9a-f]{1,5}\z"
 
 
 def _below_users(hex_col: Column) -> Column:

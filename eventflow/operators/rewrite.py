@@ -75,8 +75,10 @@ def replace_folder(rows: DataFrame, final_dir: str) -> None:
     staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(staging)
     if path_exists(spark, final_dir):
-        rename_path(spark, final_dir, f"{parent}/_replaced/{name}-{uuid.uuid4().hex[:12]}")
-    rename_path(spark, staging, final_dir)
+        if not rename_path(spark, final_dir, f"{parent}/_replaced/{name}-{uuid.uuid4().hex[:12]}"):
+            raise OSError(f"could not move {final_dir} aside")
+    if not rename_path(spark, staging, final_dir):
+        raise OSError(f"could not move {staging} to {final_dir}")
 
 
 def range_filter(ranges: dict[int, tuple[int, int]]):

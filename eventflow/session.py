@@ -42,6 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="eventflow-")
         log.warning("spark.checkpoint.dir is not set; using the local folder %s", base)
         spark.conf.set("spark.checkpoint.dir", base)
@@ -85,6 +87,19 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(jsrc, jdst))
 
 
+def move_into_place(spark: SparkSession, staging: str, final: str) -> bool:
+    """Rename a finished folder to ``final``; false if another attempt put its own there first.
+
+    Raises if the rename fails for any other reason, so a batch is never committed without its rows.
+    """
+    if not path_exists(spark, final) and rename_path(spark, staging, final):
+        return True
+    if not path_exists(spark, final):
+        raise OSError(f"could not move {staging} to {final}")
+    delete_own_path(spark, staging)
+    return False
+
+
 def delete_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging output only)."""
     fs, jpath = _fs_and_path(spark, path)
@@ -114,7 +129,4 @@ def write_once(df, final_dir: str, staging_root: str | None = None, fmt: str = "
     parent, name = final_dir.rstrip("/").rsplit("/", 1)
     staging = f"{staging_root or parent + '/_staging'}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.format(fmt).save(staging)
-    if not rename_path(spark, staging, final_dir):
-        delete_own_path(spark, staging)
-        return False
-    return True
+    return move_into_place(spark, staging, final_dir)

@@ -21,6 +21,7 @@ batch are recorded under ``offsets_log/batch_id=<n>`` (replays overwrite nothing
 from __future__ import annotations
 
 import logging
+import math
 import time
 import uuid
 from collections.abc import Callable
@@ -33,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.offsets import offset_ranges
 from eventflow.operators.payloads import FAIL, decode_distinct
-from eventflow.session import delete_own_path, list_files, path_exists, rename_path, write_once
+from eventflow.session import delete_own_path, list_files, move_into_place, path_exists, rename_path, write_once
 
 log = logging.getLogger(__name__)
 
@@ -50,12 +51,14 @@ def land_rows(rows: DataFrame, batch_id: int, target: str, exactly_once: bool) -
 
     The rows are computed once: they are written to a staging folder under ``target/_staging``
     (ignored by readers), counted from the Parquet footers, and then either dropped (no rows),
-    renamed to ``target/batch_id=<n>`` in one step (``exactly_once``; a replayed batch finds
+    renamed to ``target/batch_id=<n>-<query id>`` in one step (``exactly_once``; a replayed batch finds
     that folder and computes nothing), or their files are moved into ``target`` (plain
     append, as a Parquet append commits its files). Returns whether rows were written.
     """
     spark = rows.sparkSession
-    final = f"{target}/batch_id={batch_id}"
+    # Batch numbers restart with a new checkpoint; the query's id, kept in the checkpoint, does not repeat.
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    final = f"{target}/batch_id={batch_id}" + (f"-{query}" if query else "")
     if exactly_once and path_exists(spark, final):
         return False
     staging = f"{target}/_staging/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
@@ -64,12 +67,10 @@ def land_rows(rows: DataFrame, batch_id: int, target: str, exactly_once: bool) -
         delete_own_path(spark, staging)
         return False
     if exactly_once:
-        if not rename_path(spark, staging, final):
-            delete_own_path(spark, staging)
-            return False
-        return True
+        return move_into_place(spark, staging, final)
     for path in list_files(spark, staging, suffix=".parquet"):
-        rename_path(spark, path, f"{target}/{path.rsplit('/', 1)[1]}")
+        if not rename_path(spark, path, f"{target}/{path.rsplit('/', 1)[1]}"):
+            raise OSError(f"could not move {path} into {target}")
     delete_own_path(spark, staging)
     return True
 
@@ -130,9 +131,9 @@ def ingest_stream(
     return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
-def await_completion(query: StreamingQuery, timeout_s: float = 1800) -> None:
-    """Wait for a bounded (``availableNow``) query to finish; re-raise its failure."""
-    deadline = time.monotonic() + timeout_s
+def await_completion(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for a bounded (``availableNow``) query to finish, at most ``timeout_s`` if given; re-raise its failure."""
+    deadline = math.inf if timeout_s is None else time.monotonic() + timeout_s
     try:
         while query.isActive and time.monotonic() < deadline:
             query.awaitTermination(5)

@@ -64,3 +64,10 @@ def test_uniformity_matches_counts_from_duckdb(spark, tables_dir, duck):
         assert got[field]["n"] == n
         assert got[field]["chi_square"] == pytest.approx(chi, rel=1e-9)
         assert got[field]["p_value"] == pytest.approx(chi_square_sf(chi, len(domain) - 1), rel=1e-9, abs=1e-300)
+
+
+def test_user_id_with_a_final_line_end_is_not_valid(spark):
+    rows = spark.createDataFrame([("2a7f1",), ("2a7f1\n",)], "user_id string")
+    from eventflow.operators.quality import user_id_ok
+
+    assert [r[0] for r in rows.select(user_id_ok("user_id")).collect()] == [True, False]

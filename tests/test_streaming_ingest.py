@@ -162,3 +162,13 @@ def test_ingest_without_copy_removal_keeps_every_stored_row(spark):
     put_file(run.transport, "f0.parquet", [message(0), message(1), message(1)])
     run.ingest(drop_stored_copies=False)
     assert run.landed() == [event(0), event(1), event(1)]
+
+
+def test_second_run_with_a_new_checkpoint_lands_its_own_batches(spark):
+    """Batch numbers start again from 0; the second run's rows must not count as already written."""
+    run = Run(spark)
+    put_file(run.transport, "f0.parquet", [message(i) for i in range(3)])
+    run.ingest(exactly_once=True)
+    run.checkpoint += "-new"
+    run.ingest(exactly_once=True)
+    assert run.landed() == sorted([event(i) for i in range(3)] * 2)
