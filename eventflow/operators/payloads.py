@@ -80,11 +80,14 @@ def decode_distinct(
     Payloads are decoded in the scan stage, where the work is spread over the input splits,
     and copies are dropped afterwards with one shuffle keyed by (topic, partition, offset).
     Stored copies are identical, so which copy survives does not matter. A source that never
-    repeats an offset (a Kafka topic) passes ``drop_copies=False`` and needs no shuffle.
+    repeats an offset (a Kafka topic), or whose copies are already gone, passes
+    ``drop_copies=False`` and needs no shuffle.
     """
     key = ["topic", "partition", "offset"]
     carried = tuple(dict.fromkeys([*keep, *key])) if drop_copies else tuple(keep)
-    decoded = decode_messages(spread_for_python(messages), schema_json, on_error=on_error, keep=carried)
+    decoded = decode_messages(
+        spread_for_python(messages) if drop_copies else messages, schema_json, on_error=on_error, keep=carried
+    )
     fields = [c for c in decoded.columns if c not in carried]
     if drop_copies:
         decoded = decoded.dropDuplicates(key)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
+#: The first and last millisecond of the years 1 to 9999.
+FIRST_MS, LAST_MS = -719_162 * DAY_MS, 2_932_897 * DAY_MS - 1
 
 
 def floor_to(ts: Column | str, unit_ms: int) -> Column:
@@ -22,8 +24,10 @@ def floor_to(ts: Column | str, unit_ms: int) -> Column:
 
 
 def utc_day(ts: Column | str) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date((floor_to(ts, DAY_MS) / F.lit(DAY_MS)).cast("int"))
+    """UTC calendar date of epoch milliseconds; null outside the years 1 to 9999."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    dated = F.when(col.between(FIRST_MS, LAST_MS), col)
+    return F.date_from_unix_date((floor_to(dated, DAY_MS) / F.lit(DAY_MS)).cast("int"))
 
 
 def as_timestamp(ms: Column) -> Column:

@@ -57,7 +57,7 @@ def ingest_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The offset ranges the click-event ingest recorded per micro-batch, topic and partition.
 
-    Each batch's ranges are written once under ``batch_id=<n>``; a replayed batch keeps them.
+    Each batch's ranges are written once; a replayed batch keeps them.
     Columns: batch_id, topic, partition, from_offset, until_offset (exclusive), messages.
     """
     workdir = work_path(spark, "ingest-offsets")

@@ -10,12 +10,13 @@ Delivery modes:
 * default (at least once): each non-empty batch is appended with a plain Parquet append. A
   crash after the append but before the commit repeats that batch on restart.
 * ``exactly_once=True``: each batch is written to a staging folder and moved into
-  ``target/batch_id=<n>`` with one rename; a replayed batch finds its folder and writes
+  ``target/batch_id=<n>-<query id>`` with one rename; a replayed batch finds its folder and writes
   nothing. Readers therefore see a batch completely or not at all, and never twice.
 
 Either way an empty batch writes nothing, a null or undecodable payload fails the batch
 before anything is committed (``on_error="fail"``), and the consumed offset ranges of each
-batch are recorded under ``offsets_log/batch_id=<n>`` (replays overwrite nothing).
+batch are recorded once under ``offsets_log/query=<id>/batch_id=<n>``. Batch numbers restart with
+every new checkpoint; the query id, which the checkpoint keeps, tells the runs apart.
 """
 
 from __future__ import annotations
@@ -35,37 +36,59 @@ from pyspark.sql.streaming import StreamingQuery
 from eventflow.operators.offsets import offset_ranges
 from eventflow.operators.payloads import FAIL, decode_distinct
 from eventflow.session import delete_own_path, list_files, move_into_place, path_exists, rename_path, write_once
+from eventflow.sources.tables import MESSAGE_KEY
 
 log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 
+def query_id(spark: SparkSession) -> str:
+    """Id of the streaming query whose batch is being processed; a restart from its checkpoint keeps it."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
+def batch_folder(spark: SparkSession, root: str, batch_id: int) -> str:
+    """Where a batch of the current streaming query stores its own rows under ``root``."""
+    return f"{root}/query={query_id(spark)}/batch_id={batch_id}"
+
+
+def without_stored_copies(messages: DataFrame) -> DataFrame:
+    """Count repeated (topic, partition, offset) rows of a message stream once, however far apart they are.
+
+    The offsets seen so far are kept in the query's checkpoint, so this is for stored message
+    tables only; a Kafka topic never repeats an offset.
+    """
+    return messages.dropDuplicates(MESSAGE_KEY)
+
+
 def record_offsets(batch: DataFrame, batch_id: int, offsets_log: str) -> None:
-    """Write the batch's consumed range per (topic, partition) once, under ``batch_id=<n>``."""
-    write_once(offset_ranges(batch), f"{offsets_log}/batch_id={batch_id}")
+    """Write the batch's consumed range per (topic, partition) once."""
+    write_once(offset_ranges(batch), batch_folder(batch.sparkSession, offsets_log, batch_id))
 
 
 def land_rows(rows: DataFrame, batch_id: int, target: str, exactly_once: bool) -> bool:
     """Append a batch's rows to ``target``; nothing is written for an empty batch.
 
     The rows are computed once: they are written to a staging folder under ``target/_staging``
-    (ignored by readers), counted from the Parquet footers, and then either dropped (no rows),
+    (ignored by readers), rid of files without a row, and then either dropped (no rows),
     renamed to ``target/batch_id=<n>-<query id>`` in one step (``exactly_once``; a replayed batch finds
     that folder and computes nothing), or their files are moved into ``target`` (plain
     append, as a Parquet append commits its files). Returns whether rows were written.
     """
     spark = rows.sparkSession
-    # Batch numbers restart with a new checkpoint; the query's id, kept in the checkpoint, does not repeat.
-    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-    final = f"{target}/batch_id={batch_id}" + (f"-{query}" if query else "")
+    final = f"{target}/batch_id={batch_id}-{query_id(spark)}"
     if exactly_once and path_exists(spark, final):
         return False
     staging = f"{target}/_staging/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(staging)
-    if spark.read.parquet(staging).count() == 0:
+    held = {r[0] for r in spark.read.parquet(staging).select("_metadata.file_name").distinct().collect()}
+    if not held:
         delete_own_path(spark, staging)
         return False
+    for path in list_files(spark, staging, suffix=".parquet"):
+        if path.rsplit("/", 1)[1] not in held:
+            delete_own_path(spark, path)
     if exactly_once:
         return move_into_place(spark, staging, final)
     for path in list_files(spark, staging, suffix=".parquet"):
@@ -87,9 +110,8 @@ def ingest_batch_function(
 ) -> Callable[[DataFrame, int], None]:
     """The per-batch step of the ingest, usable with ``foreachBatch``.
 
-    ``drop_stored_copies`` counts repeated (topic, partition, offset) rows once, as a Parquet
-    message table may hold them; a Kafka source never repeats an offset, and passing False
-    there leaves the data path without a shuffle.
+    ``drop_stored_copies`` counts (topic, partition, offset) rows that repeat within the batch
+    once. Pass False where the stream has none; the data path is then without a shuffle.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -118,12 +140,15 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Start the ingest of a streaming message DataFrame into the Parquet ``target``.
 
-    Pass ``drop_stored_copies=False`` for a Kafka source (see ``ingest_batch_function``).
+    A Parquet message table may hold a (topic, partition, offset) more than once, also in different
+    batches; such copies land once. Pass ``drop_stored_copies=False`` for a Kafka source, which never
+    repeats an offset and then needs neither a shuffle nor state. A checkpoint is tied to that choice.
     """
-    writer = messages.writeStream.foreachBatch(
+    source = without_stored_copies(messages) if drop_stored_copies else messages
+    writer = source.writeStream.foreachBatch(
         ingest_batch_function(
             schema_json, target, offsets_log=offsets_log, exactly_once=exactly_once, on_error=on_error,
-            drop_stored_copies=drop_stored_copies,
+            drop_stored_copies=False,
         )
     ).option("checkpointLocation", checkpoint)
     if query_name:

@@ -4,12 +4,11 @@ Each operator takes a streaming message DataFrame, decodes it under one schema a
 state in the query's checkpoint (Spark's state store), so a restart continues with the state
 of the last committed batch. Operators whose result changes over time (running totals,
 sessions, window counts) write the rows each batch changed into a change table, one folder
-per batch id written once; ``current_rows`` reads the latest row per key from it.
+per query and batch written once; ``current_rows`` reads the latest row per key from it.
 
 Stored copies of a message (same topic, partition and offset, as a Parquet message table can
-hold) are dropped with ``drop_stored_copies``, a stateful dedup bounded by a
-watermark on broker time: copies are identical, including their broker time, so they meet
-within any delay, and the state of an offset expires once the watermark passes it.
+hold) count once, however far apart they are. Pass ``drop_stored_copies=False`` for a Kafka
+source, which never repeats an offset.
 """
 
 from __future__ import annotations
@@ -25,11 +24,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventflow.operators.dedup import merge_versions
-from eventflow.operators.payloads import FAIL, decode_distinct, decode_messages
+from eventflow.operators.payloads import FAIL, decode_messages
 from eventflow.session import path_exists, write_once
 from eventflow.sources.catalog import point_table_at, table_location
 from eventflow.sources.tables import EVENT_COLUMNS, MESSAGE_KEY
-from eventflow.streaming.ingest import DEFAULT_TRIGGER, land_rows
+from eventflow.streaming.ingest import DEFAULT_TRIGGER, batch_folder, land_rows, query_id, without_stored_copies
 
 SESSION_GAP_MS = 1_800_000
 LATE_AFTER_MS = 60_000
@@ -68,33 +67,29 @@ WINDOW_COUNT_SCHEMA = T.StructType(
 )
 
 
-def drop_stored_copies(messages: DataFrame, time_col: str = "msg_ts", delay: str = "1 day") -> DataFrame:
-    """Drop repeated (topic, partition, offset) rows of a message stream with bounded state."""
-    return messages.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-
-
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append"):
     return df.option("checkpointLocation", checkpoint).outputMode(mode).trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
 def write_changes(changes: str):
-    """``foreachBatch`` step that stores a batch's changed rows once under ``batch_id=<n>``."""
+    """``foreachBatch`` step that stores a batch's changed rows once, with the time of writing (``written_at``)."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            write_once(batch, f"{changes}/batch_id={batch_id}")
+            rows = batch.withColumn("written_at", F.current_timestamp())
+            write_once(rows, batch_folder(batch.sparkSession, changes, batch_id))
 
     return process
 
 
 def current_rows(spark: SparkSession, changes: str, key: list[str], schema: T.StructType) -> DataFrame:
-    """Latest row per ``key`` in a change table: the one written by the greatest batch id."""
+    """Latest row per ``key`` in a change table: the one written last."""
     cols = [f.name for f in schema.fields]
     if not path_exists(spark, changes):
         return spark.createDataFrame([], schema)
     rows = spark.read.parquet(changes)
     values = [c for c in cols if c not in key]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_r"))
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), "written_at").alias("_r"))
     return latest.select(*key, *[F.col(f"_r.{c}").alias(c) for c in values]).select(
         *[F.col(f.name).cast(f.dataType) for f in schema.fields]
     )
@@ -114,6 +109,7 @@ def ingest_with_late_side_output(
     late_after_ms: int = LATE_AFTER_MS,
     trigger: dict | None = None,
     on_error: str = FAIL,
+    drop_stored_copies: bool = True,
 ) -> StreamingQuery:
     """Land on-time events in ``target`` and events logged more than ``late_after_ms`` late in ``late_target``.
 
@@ -122,7 +118,7 @@ def ingest_with_late_side_output(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = decode_distinct(batch, schema_json, on_error=on_error, keep=("partition", "offset", "msg_ts"))
+        rows = decode_messages(batch, schema_json, on_error=on_error, keep=("partition", "offset", "msg_ts"))
         lateness = F.floor(F.unix_micros("msg_ts") / F.lit(1000)).cast("long") - F.col("ts")
         rows = rows.withColumn("lateness_ms", lateness).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -132,7 +128,8 @@ def ingest_with_late_side_output(
         finally:
             rows.unpersist()
 
-    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    source = without_stored_copies(messages) if drop_stored_copies else messages
+    writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
@@ -157,10 +154,18 @@ def dedup_by_id_stream(
 
 
 def user_totals_stream(
-    messages: DataFrame, schema_json: str, changes: str, checkpoint: str, *, trigger: dict | None = None, on_error: str = FAIL
+    messages: DataFrame,
+    schema_json: str,
+    changes: str,
+    checkpoint: str,
+    *,
+    trigger: dict | None = None,
+    on_error: str = FAIL,
+    drop_stored_copies: bool = True,
 ) -> StreamingQuery:
     """Per user: events, purchases and last event time, updated rows written every batch."""
-    events = decode_messages(drop_stored_copies(messages), schema_json, on_error=on_error)
+    source = without_stored_copies(messages) if drop_stored_copies else messages
+    events = decode_messages(source, schema_json, on_error=on_error)
     totals = events.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("type") == "purchase", 1)).alias("purchases"),
@@ -223,6 +228,7 @@ def session_stream(
     gap_ms: int = SESSION_GAP_MS,
     trigger: dict | None = None,
     on_error: str = FAIL,
+    drop_stored_copies: bool = True,
 ) -> StreamingQuery:
     """Sessions per user (gap of more than ``gap_ms`` splits), merged across batches.
 
@@ -230,7 +236,8 @@ def session_stream(
     bridges two sessions merges them. Each batch writes the full session list of every user it
     touched, so the latest list per user is the current result.
     """
-    events = decode_messages(drop_stored_copies(messages), schema_json, on_error=on_error).select("user_id", "ts")
+    source = without_stored_copies(messages) if drop_stored_copies else messages
+    events = decode_messages(source, schema_json, on_error=on_error).select("user_id", "ts")
     sessions = events.groupBy("user_id").applyInPandasWithState(
         _session_updater(gap_ms), SESSION_SCHEMA, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout
     )
@@ -242,8 +249,8 @@ def current_sessions(spark: SparkSession, changes: str) -> DataFrame:
     if not path_exists(spark, changes):
         return spark.createDataFrame([], SESSION_SCHEMA)
     rows = spark.read.parquet(changes)
-    latest = rows.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, ["user_id", "batch_id"]).select(*[f.name for f in SESSION_SCHEMA.fields])
+    latest = rows.groupBy("user_id").agg(F.max("written_at").alias("written_at"))
+    return rows.join(latest, ["user_id", "written_at"]).select(*[f.name for f in SESSION_SCHEMA.fields])
 
 
 # ---------------------------------------------------------------------------
@@ -284,10 +291,12 @@ def upsert_batch_function(schema_json: str, table: str, versions: str, *, on_err
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = f"{versions}/v={batch_id}"
+        version = f"{versions}/v={batch_id}-{query_id(spark)}"
         if table_location(spark, table) == version:
             return
-        updates = decode_distinct(batch, schema_json, on_error=on_error, keep=("msg_ts", "partition", "offset"))
+        # One version of an id survives the merge, so stored copies of it need no step of their own.
+        updates = decode_messages(batch, schema_json, on_error=on_error, keep=("msg_ts", "partition", "offset"))
+        spark.catalog.refreshTable(table)
         merged = merge_versions(spark.table(table), updates)
         write_once(merged, version)
         point_table_at(spark, table, version)
@@ -307,9 +316,10 @@ def upsert_stream(
 ) -> StreamingQuery:
     """Merge each batch's decoded events into catalog table ``table`` by event id.
 
-    Each batch writes the merged table as a new version folder ``versions/v=<batch id>`` (once)
+    Each batch writes the merged table as a new version folder ``versions/v=<batch id>-<query id>``, once,
     and points the table at it, so readers switch versions in one step and a replayed batch
-    finds its version already written and leaves the table as it is.
+    finds its version already written and leaves the table as it is. A session that has read the
+    table before sees the new version after ``spark.catalog.refreshTable``.
     """
     writer = messages.writeStream.foreachBatch(upsert_batch_function(schema_json, table, versions, on_error=on_error))
     writer = writer.option("checkpointLocation", checkpoint)

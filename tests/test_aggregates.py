@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from eventflow.operators.windows import utc_day
 from eventflow.operators.graph import pagerank
 from eventflow.operators.offsets import audit_offset_log, batch_message_counts, coverage_overlaps, range_join
 from eventflow.operators.quality import chi_square_sf
@@ -157,3 +158,9 @@ def spark_ts():
 @pytest.mark.parametrize("x,dof,expected", [(0.0, 5, 1.0), (11.0705, 5, 0.05), (5.9915, 2, 0.05), (3.8415, 1, 0.05)])
 def test_chi_square_tail(x, dof, expected):
     assert chi_square_sf(x, dof) == pytest.approx(expected, abs=1e-4)
+
+
+def test_event_times_beyond_the_calendar_have_no_day(spark):
+    times = [0, -1, 2**62, -(2**62), 253_402_300_799_999, 253_402_300_800_000]
+    days = spark.createDataFrame([(t,) for t in times], "ts long").select(utc_day("ts").cast("string")).collect()
+    assert [r[0] for r in days] == ["1970-01-01", "1969-12-31", None, None, "9999-12-31", None]

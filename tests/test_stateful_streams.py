@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter, defaultdict
 
+from eventflow.sources.tables import EVENT_SCHEMA
 from eventflow.streaming import stateful
 from eventflow.streaming.ingest import await_completion
 from tests.test_avro_codec import EVENT
@@ -119,3 +121,42 @@ def test_windowed_counts_drop_events_behind_the_watermark(spark):
     assert counts[t0 + 9 * 60_000] == 1
     assert counts[t0 + 29 * 60_000] == 2
     assert sum(counts.values()) == 31
+
+
+def test_messages_days_behind_the_newest_count(spark):
+    """A log stored one file per partition: the second file starts days before the end of the first."""
+    run = Run(spark)
+    day = 86_400
+    for partition in range(3):
+        rows = []
+        for n in range(4):
+            row = click(n, (partition * 4 + n, T0 + n * day * 1000, "a", "u", "visit"), partition)
+            rows.append(dict(row, msg_ts=row["msg_ts"] + dt.timedelta(days=n)))
+        put_file(run.transport, f"f{partition}.parquet", rows)
+    q = stateful.user_totals_stream(run.stream(), EVENT, f"{run.target}/totals", f"{run.checkpoint}/1", trigger={"availableNow": True})
+    await_completion(q, 300)
+    totals = stateful.current_rows(spark, f"{run.target}/totals", ["user_id"], stateful.USER_TOTALS_SCHEMA).collect()
+    assert [tuple(r) for r in totals] == [("a", 12, 0, T0 + 3 * day * 1000)]
+    q = stateful.session_stream(run.stream(), EVENT, f"{run.target}/sessions", f"{run.checkpoint}/2", trigger={"availableNow": True})
+    await_completion(q, 300)
+    found = sorted(tuple(r) for r in stateful.current_sessions(spark, f"{run.target}/sessions").collect())
+    assert found == [("a", T0 + n * day * 1000, T0 + n * day * 1000, 3) for n in range(4)]
+
+
+def test_upsert_with_a_new_checkpoint_adds_to_the_table(spark):
+    run = Run(spark)
+    table = "upsert_restarted"
+    put_file(run.transport, "f0.parquet", [click(0, (1, T0, "a", "u", "visit"))])
+    spark.createDataFrame([(9, T0, "z", "u", "visit")], EVENT_SCHEMA).write.parquet(f"{run.root}/first")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{run.root}/first'")
+    try:
+        for n in range(2):
+            q = stateful.upsert_stream(
+                run.stream(), EVENT, table, f"{run.root}/versions", f"{run.checkpoint}-{n}", trigger={"availableNow": True}
+            )
+            await_completion(q, 300)
+            spark.catalog.refreshTable(table)
+            assert {r["id"] for r in spark.table(table).collect()} == {9, *range(1, n + 2)}
+            put_file(run.transport, f"g{n}.parquet", [click(n + 1, (n + 2, T0, "b", "u", "visit"))])
+    finally:
+        spark.sql(f"DROP TABLE {table}")

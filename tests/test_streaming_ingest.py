@@ -17,6 +17,7 @@ import pytest
 
 from eventflow.functions.avro_codec import compile_writer
 from eventflow.functions.avro_schema import parse_schema
+from eventflow.operators.payloads import decode_distinct
 from eventflow.sources.tables import EVENT_SCHEMA
 from eventflow.sources.topics import read_topics
 from eventflow.streaming.ingest import await_completion, ingest_batch_function, ingest_stream, read_landed
@@ -172,3 +173,32 @@ def test_second_run_with_a_new_checkpoint_lands_its_own_batches(spark):
     run.checkpoint += "-new"
     run.ingest(exactly_once=True)
     assert run.landed() == sorted([event(i) for i in range(3)] * 2)
+
+
+def test_second_run_with_a_new_checkpoint_logs_its_own_offsets(spark):
+    run = Run(spark)
+    put_file(run.transport, "f0.parquet", [message(i) for i in range(3)])
+    run.ingest()
+    put_file(run.transport, "f1.parquet", [message(i) for i in range(3, 5)])
+    run.checkpoint += "-new"
+    run.ingest()
+    ranges = spark.read.parquet(run.offsets).select("query", "batch_id", "from_offset", "until_offset").collect()
+    assert sorted(r[1:] for r in ranges) == [(0, 0, 3), (0, 0, 3), (1, 3, 5)]
+    assert len({r["query"] for r in ranges}) == 2
+
+
+@pytest.mark.parametrize("exactly_once", [False, True])
+def test_an_offset_stored_in_two_files_lands_once(spark, exactly_once):
+    run = Run(spark)
+    put_file(run.transport, "f0.parquet", [message(0), message(1)])
+    put_file(run.transport, "f1.parquet", [message(1), message(2)])
+    run.ingest(exactly_once=exactly_once)
+    assert run.landed() == [event(i) for i in range(3)]
+
+
+def test_batch_without_stored_copies_is_decoded_without_a_shuffle(spark):
+    run = Run(spark)
+    put_file(run.transport, "f0.parquet", [message(i) for i in range(3)])
+    rows = decode_distinct(read_topics(spark, run.transport, ["test"]), EVENT, drop_copies=False)
+    assert rows.count() == 3
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
