@@ -28,8 +28,7 @@ def keep_sound_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates, the one with the least id."""
-    first = near_duplicates.near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return near_duplicates.keep_first(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

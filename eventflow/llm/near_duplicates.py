@@ -24,6 +24,7 @@ from eventflow.llm.batches import by_bytes, spaced_bytes, table
 from eventflow.session import work_path
 
 SHINGLE, BANDS, ROWS = 5, 20, 6
+ROW_KEY = "_row_key"
 SLICE = 2 << 20
 U = np.uint64
 #: Odd multipliers for polynomial hashes modulo 2^64; the second undoes the first.
@@ -104,7 +105,8 @@ def signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, texts
 
 
 def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, number of distinct ``shingles``, a 128-bit fingerprint of their set and a key per band."""
+    """``id`` (the row key), ``name`` (the document's own id), number of distinct ``shingles``, a 128-bit
+    fingerprint of their set and a key per band."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", SLICE):
@@ -121,16 +123,17 @@ def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
+                    batch.column("name"),
                     pa.array(np.bincount(owner, minlength=texts), pa.int64()),
                     *prints,
                     bands.cast(pa.list_(pa.int64())),
                 ],
-                names=["id", "shingles", "print_a", "print_b", "bands"],
+                names=["id", "name", "shingles", "print_a", "print_b", "bands"],
             )
 
-    texts = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text"))
+    texts = docs.select(F.col(ROW_KEY).alias("id"), F.col(id_col).alias("name"), F.lower(text_col).alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {id_type}, shingles bigint, print_a bigint, print_b bigint, bands array<bigint>")
+    return texts.mapInArrow(run, f"id bigint, name {id_type}, shingles bigint, print_a bigint, print_b bigint, bands array<bigint>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -209,16 +212,15 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         labels = stepped.join(jump, "next").select("id", F.least("next", "far").alias("label"))
 
 
-def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8
-) -> DataFrame:
-    """One row per document: ``id_col`` and ``class_id``, the least id of its group of duplicates.
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own, written once so that every later read sees the same keys."""
+    path = work_path(docs.sparkSession, "keyed-documents")
+    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
-    Two documents are linked if the Jaccard similarity of their sets of five-word shingles is at
-    least ``similarity``; groups are the connected components. Texts that differ only in ASCII
-    punctuation, white space or case are equal. A text without a word (null, empty, punctuation)
-    is alone in its group. Ids must be unique and not null; other columns are not read.
-    """
+
+def group_rows(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
+    """``ROW_KEY``, ``id_col``, ``class_id`` and ``first`` for every row of ``with_row_keys``."""
     spark, folder = docs.sparkSession, work_path(docs.sparkSession, "near-duplicates")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
@@ -228,7 +230,8 @@ def near_duplicates(
     sketches = stored(sketch(docs, id_col, text_col), "sketches")
     worded = sketches.where("shingles > 0")
     prints = ["print_a", "print_b"]
-    copies = worded.groupBy(*prints).agg(F.min(F.struct("id", "shingles", "bands")).alias("least"))
+    order = F.struct(F.col("name").isNull().alias("unnamed"), "name", "id")  # a row without an id comes last
+    copies = worded.groupBy(*prints).agg(F.min(F.struct(order.alias("lead"), "id", "shingles", "bands")).alias("least"))
     copies = stored(copies.select(*prints, "least.*"), "copies")
 
     entries = copies.select("id", "shingles", F.explode("bands").alias("bucket"))
@@ -236,7 +239,7 @@ def near_duplicates(
     members = stored(entries.join(shared, "bucket"), "members")
     # The text that most others resemble shares the largest buckets; it makes the best pivot.
     sizes = stored(members.groupBy("id", "shingles").agg(F.sum("n").alias("weight")), "sizes")
-    texts = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text"))
+    texts = docs.select(F.col(ROW_KEY).alias("id"), F.lower(text_col).alias("text"))
     # Candidates grow with the documents, so they are never broadcast, at any size.
     sets = stored(shingle_sets(texts.join(sizes.select("id").hint("merge"), "id", "left_semi")), "sets")
 
@@ -278,10 +281,42 @@ def near_duplicates(
     if not more.isEmpty():
         labels = components(links.union(more), f"{folder}/components-1")
 
-    classes = copies.select(*prints, "id").join(labels, "id", "left").select(*prints, F.coalesce("label", "id").alias("class_id"))
-    out = sketches.select("id", "shingles", *prints).join(classes, prints, "left")
-    class_id = F.when(F.col("shingles") > 0, F.col("class_id")).otherwise(F.col("id"))
-    return out.select(F.col("id").alias(id_col), class_id.alias("class_id"))
+    # Only texts that are linked to another one need the first row of their component.
+    linked = stored(copies.select(*prints, "id", "lead").join(labels, "id"), "linked")
+    leads = linked.groupBy("label").agg(F.min("lead").alias("lead"))
+    moved = linked.select(*prints, "label").join(leads, "label").select(*prints, F.col("lead").alias("top"))
+    classes = copies.select(*prints, "lead").join(moved, prints, "left").select(*prints, F.coalesce("top", "lead").alias("lead"))
+    out = sketches.select("id", "name", *prints, "shingles").join(classes, prints, "left")
+    worded = F.col("shingles") > 0
+    return out.select(
+        F.col("id").alias(ROW_KEY),
+        F.col("name").alias(id_col),
+        F.when(worded, F.col("lead.name")).otherwise(F.col("name")).alias("class_id"),
+        F.when(worded, F.col("lead.id") == F.col("id")).otherwise(True).alias("first"),
+    )
+
+
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8
+) -> DataFrame:
+    """One row per row of ``docs``: ``id_col``, ``class_id`` (the least id of its group of duplicates) and ``first``.
+
+    Two documents are linked if the Jaccard similarity of their sets of five-word shingles is at
+    least ``similarity``; groups are the connected components. Texts that differ only in ASCII
+    punctuation, white space or case are equal. A text without a word (null, empty, punctuation)
+    is alone in its group. Ids may be null or repeated: rows are told apart by a key of their own,
+    and ``first`` is true for exactly one row of each group, one with the least id. ``class_id`` is
+    null only if no row of the group has an id. Other columns are not read.
+    """
+    keyed = with_row_keys(docs.select(*dict.fromkeys([id_col, text_col])))
+    return group_rows(keyed, id_col, text_col, similarity).drop(ROW_KEY)
+
+
+def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
+    """Exactly one whole row of every group of ``near_duplicates``, the one that is ``first`` there."""
+    keyed = with_row_keys(docs)
+    first = group_rows(keyed, id_col, text_col, similarity).where("first").select(ROW_KEY)
+    return keyed.join(first, ROW_KEY, "left_semi").select(docs.columns)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

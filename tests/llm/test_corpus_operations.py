@@ -70,6 +70,18 @@ def test_near_duplicates_of_a_chain_without_a_common_centre(spark):
     assert near_duplicates.near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept_with_null_and_repeated_ids(spark):
+    a, b, c, d = (" ".join(words(i, 80)) for i in range(20, 24))
+    edited = " ".join(["changed", *a.split()[1:]])
+    rows = [(None, a), (7, a), (3, edited), (3, edited), (3, b), (None, c), (None, c), (None, d), (None, None), (5, None), (5, None)]
+    docs = spark.createDataFrame([(i, t, "en", "web", None) for i, t in rows], DOCS)
+    kept = [(r["doc_id"], r["text"]) for r in near_duplicates.keep_first(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(3, edited), (3, b), (None, c), (None, d), (None, None), (5, None), (5, None)], key=str)
+    groups = near_duplicates.near_duplicates(docs).collect()
+    assert len(groups) == len(rows) and sum(r["first"] for r in groups) == 7
+    assert [r["class_id"] for r in groups if r["doc_id"] == 7] == [3]
+
+
 def test_weighted_signatures_estimate_the_probability_jaccard_similarity():
     a, b = {1: 4.0, 2: 1.0, 3: 1.0}, {1: 2.0, 3: 1.0, 4: 1.0}
     size = 4000
