@@ -27,8 +27,9 @@ BLOCK = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements whose content is never text of the page.
-HIDDEN = frozenset("head iframe noscript object script select style svg template textarea title".split())
+#: Elements whose content is never text of the page; no tag counts within the raw ones but their own end.
+RAW = frozenset("iframe script style textarea title".split())
+HIDDEN = RAW | frozenset("noscript object select svg template".split())
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -43,6 +44,27 @@ class Block(NamedTuple):
     main: bool  # inside an element marked data-main, as in training pages
 
 
+def after_hidden(html: str, tag: str, at: int) -> int:
+    """Where the page goes on after the start tag of a hidden element that ends at ``at``.
+
+    Without an end tag, raw content reaches to the end of the page, any other up to the next block.
+    """
+    if tag in RAW:
+        close = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(html, at)
+        return close.end() if close else len(html)
+    depth = 1
+    for m in re.compile(rf"<(/?){tag}(?=[\s/>])[^>]*>", re.I).finditer(html, at):
+        if m[1]:
+            depth -= 1
+        elif not (tag == "svg" and m[0].endswith("/>")):
+            depth += 1
+        if not depth:
+            return m.end()
+    inner = {"option", "hr"} if tag == "select" else ()
+    following = (m.start() for m in TOKEN.finditer(html, at) if (m[2] or "").lower() in BLOCK and m[2].lower() not in inner)
+    return next(following, len(html))
+
+
 def blocks(html: str) -> list[Block]:
     """The leaf blocks of a page in order: text with references decoded and white space made single."""
     out: list[Block] = []
@@ -74,6 +96,8 @@ def blocks(html: str) -> list[Block]:
         tag = (token[2] or "").lower()
         if not tag:
             continue
+        if tag == "head":  # both its tags are optional; what it may hold is hidden or empty by itself
+            continue
         if tag in BLOCK:
             flush()
         elif tag == "br":
@@ -83,8 +107,8 @@ def blocks(html: str) -> list[Block]:
             if depth is not None:
                 del stack[depth:]
         elif tag in HIDDEN:
-            close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            at = close.end() if close else len(html)
+            if tag != "svg" or not token[3].endswith("/"):
+                at = after_hidden(html, tag, at)
         elif tag not in VOID and not token[3].endswith("/"):
             if tag in BLOCK:  # a paragraph or list item ends where the next block starts
                 while stack and (stack[-1][0] not in BLOCK or stack[-1][0] == "p" or (tag == "li" and stack[-1][0] == "li")):

@@ -161,6 +161,22 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark, tables_dir):
     assert np.mean([x == b.main for p, held in zip(unseen, labels, strict=True) for b, x in zip(p, held, strict=True)]) > 0.97
 
 
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ("<html><head><title>t</title><meta charset=utf-8><body><p>One<p>Two", ["One", "Two"]),
+        ("<head><style>p {}</style><p>One</p>", ["One"]),
+        ('<p>One <svg width="1"/> more</p><p>Two</p><svg><text>no</text></svg>', ["One more", "Two"]),
+        ("<p>One<svg><svg><text>no</text></svg><text>no</text></svg></p><p>Two</p>", ["One", "Two"]),
+        ("<p>One<svg><path d='M0'></p><p>Two</p>", ["One", "Two"]),
+        ("<p>One</p><select><option>no<option>no</div><p>Two</p>", ["One", "Two"]),
+        ("<p>One</p><script>a = '<p>no</p>'", ["One"]),
+    ],
+)
+def test_hidden_elements_end_where_the_page_goes_on(html, texts):
+    assert [b.text for b in main_text.blocks(html)] == texts
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 
