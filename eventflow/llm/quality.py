@@ -3,7 +3,8 @@
 For each language and source the minimum-covariance-determinant estimate of centre and spread is
 found by concentration steps: keep the share of documents nearest to the current estimate,
 estimate again from those, until the determinant stops falling. Documents far from the estimate
-by Mahalanobis distance are rejected. Everything is built-in column functions and aggregates that
+by Mahalanobis distance are rejected. The fewer documents a source has, the more its estimate leans
+on that of its language, and a language with few documents on a wide prior. Everything is built-in column functions and aggregates that
 combine before they shuffle, so one source may hold any share of the rows.
 """
 
@@ -24,6 +25,11 @@ SYMBOLS = "#*$%&|<>"
 
 #: Transformed statistics and the least standard deviation that counts as spread in each.
 FEATURES = {"word_length": 0.12, "symbol_share": 0.05, "dup_line_share": 0.06, "repeat_share": 0.12}
+#: Standard deviations to expect in a language before any text is seen. Words differ most: where they
+#: are written without spaces, a "word" is a phrase or a sentence.
+PRIOR = {"word_length": 0.6, "symbol_share": 0.05, "dup_line_share": 0.06, "repeat_share": 0.12}
+#: An estimate from so many documents counts as much as what it leans on.
+LEAN_SOURCE, LEAN_LANGUAGE = 100.0, 20.0
 #: For the nearest 75% of normal data in four dimensions, the covariance falls short by this factor.
 NEAREST, CONSISTENCY = 0.75, 1.486
 
@@ -128,7 +134,9 @@ def estimate(rows: DataFrame, held: Column) -> DataFrame:
         (a, b): CONSISTENCY * F.col(f"`{a}*{b}`") + (FEATURES[a] ** 2 if a == b else 0.0) for a, b in pairs
     }
     low = _factor(spread)
-    out = sums.select("cell", F.array(*[F.col(f"mean_{n}") for n in names]).alias("centre"), *low)
+    out = sums.select(
+        "cell", F.array(*[F.col(f"mean_{n}") for n in names]).alias("centre"), F.array(*spread.values()).alias("spread"), *low
+    )
     log_det = sum((F.log(F.col(f"low_{i}")[i]) for i in range(len(names))), F.lit(0.0))
     return out.withColumn("log_det", 2 * log_det)
 
@@ -171,24 +179,52 @@ def minimum_covariance(rows: DataFrame, folder: str, most_steps: int = 30) -> Da
     raise RuntimeError(f"the covariance estimates did not settle in {most_steps} steps")
 
 
-def judge(measured: DataFrame, cutoff: float = 30.0, least: int = 100) -> DataFrame:
+def leaning(found: DataFrame, cells: DataFrame) -> DataFrame:
+    """The estimate to judge each (``lang``, ``source``) by, from those of sources and of languages.
+
+    ``cells`` has the ``cell``, the ``language`` cell and the number ``n`` of documents of each source.
+    What separates the sources of a language is part of the language's spread.
+    """
+    names = list(FEATURES)
+    pairs = [(i, j) for j in range(len(names)) for i in range(j + 1)]
+    sizes = cells.groupBy("language").agg(F.sum("n").alias("total"))
+    own = found.select("cell", F.col("centre").alias("c"), F.col("spread").alias("s"))
+    wider = found.select(F.col("cell").alias("language"), F.col("centre").alias("c_lang"), F.col("spread").alias("s_lang"))
+    both = cells.join(sizes, "language").join(own, "cell").join(wider, "language")
+    share, known = F.col("n") / (F.col("n") + LEAN_SOURCE), F.col("total") / (F.col("total") + LEAN_LANGUAGE)
+
+    def mixed(k: int, i: int, j: int) -> Column:
+        prior = PRIOR[names[i]] ** 2 if i == j else 0.0
+        language = known * F.col("s_lang")[k] + (1 - known) * prior
+        # A source of few documents shows as little of its spread as a language of few.
+        source = F.col("n") / (F.col("n") + LEAN_LANGUAGE) * F.col("s")[k] + LEAN_LANGUAGE / (F.col("n") + LEAN_LANGUAGE) * language
+        return share * source + (1 - share) * language
+
+    centre = F.array(*[share * F.col("c")[i] + (1 - share) * F.col("c_lang")[i] for i in range(len(names))])
+    spread = {(names[i], names[j]): F.col("mixed")[k] for k, (i, j) in enumerate(pairs)}
+    held = both.select("cell", centre.alias("centre"), F.array(*[mixed(k, i, j) for k, (i, j) in enumerate(pairs)]).alias("mixed"))
+    return held.select("cell", "centre", *_factor(spread))
+
+
+def judge(measured: DataFrame, cutoff: float = 30.0) -> DataFrame:
     """Add ``distance`` and ``kept`` to measured documents.
 
     Estimates are made per (``lang``, ``source``), a null counting as a value of its own, from
-    documents that pass the fixed limits. Groups with fewer than ``least`` of those share one
-    estimate. A document is kept if it passes the fixed limits and its squared distance is at most
-    ``cutoff`` (30: five in a million of normal data lie beyond); without any estimate it is kept.
+    documents that pass the fixed limits, and lean on the estimate of the same language by a weight
+    that falls smoothly with the number of documents. A document is kept if it passes the fixed
+    limits and its squared distance is at most ``cutoff`` (30: five in a million of normal data lie
+    beyond).
     """
     spark = measured.sparkSession
     folder = work_path(spark, "quality")
-    measured.select("*", *features(), F.to_json(F.struct("lang", "source")).alias("group")).write.parquet(f"{folder}/measured")
+    group, language = F.to_json(F.struct("lang", "source", F.lit(1).alias("by"))), F.to_json(F.struct("lang"))
+    measured.select("*", *features(), group.alias("cell"), language.alias("language")).write.parquet(f"{folder}/measured")
     rows = spark.read.parquet(f"{folder}/measured")
     passed = rows.where(~F.col("base_failed"))
-    large = passed.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("group", F.col("group").alias("cell"))
-    large.write.parquet(f"{folder}/groups")
-    placed = lambda df: df.join(spark.read.parquet(f"{folder}/groups"), "group", "left").withColumn("cell", F.coalesce("cell", F.lit("")))
-    found = minimum_covariance(placed(passed).select("cell", *FEATURES), folder)
-    judged = placed(rows).join(found, "cell", "left").withColumn("distance", distance())
+    passed.groupBy("cell", "language").agg(F.count("*").alias("n")).write.parquet(f"{folder}/cells")
+    found = minimum_covariance(passed.select(F.explode(F.array("cell", "language")).alias("cell"), *FEATURES), folder)
+    leaning(found, spark.read.parquet(f"{folder}/cells")).write.parquet(f"{folder}/leaning")
+    judged = rows.join(spark.read.parquet(f"{folder}/leaning"), "cell", "left").withColumn("distance", distance())
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True))
     return judged.select(*measured.columns, "distance", kept.alias("kept"))
 

@@ -122,6 +122,20 @@ def test_quality_counts_and_outliers(spark):
     assert quality.judge(quality.measure(documents(spark, texts).limit(0))).count() == 0
 
 
+def test_clean_texts_of_a_rare_language_are_kept_at_any_count(spark):
+    """Words of a language written without spaces are as long as sentences."""
+    rng = random.Random(4)
+    latin = [(" ".join(words(i, 60)), "en", "web") for i in range(300)]
+    # Random characters stand for sentences here.
+    unspaced = [(" ".join("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(rng.randint(10, 40))) for _ in range(20)), "zh") for _ in range(130)]
+    rare = [(t, "zh", "few" if i < 6 else "many") for i, (t, _) in enumerate(unspaced)]
+    alone = [(t, "ja", "web") for t, _ in unspaced[:5]]
+    junk = [(" ".join(w + "###$$" for w in words(999, 60)), "en", "new")]
+    rows = [(i, *r, None) for i, r in enumerate([*latin, *rare, *alone, *junk])]
+    got = {r["doc_id"]: r["kept"] for r in quality.judge(quality.measure(spark.createDataFrame(rows, DOCS))).collect()}
+    assert [i for i in range(len(rows)) if not got[i]] == [len(rows) - 1]
+
+
 def test_pieces_have_the_best_score_and_give_the_text_back(spark):
     vocabulary = pieces.read_vocabulary()
     coder = pieces.PieceCoder(vocabulary)
