@@ -248,6 +248,27 @@ def test_surrogates_keep_format_identity_and_difference(spark):
     assert got[2]["text"] == "version 3.0, nothing here" and got[3]["text"] is None and pii.collisions(rows).isEmpty()
 
 
+def test_phone_numbers_in_any_grouping_ipv6_and_later_given_names():
+    # Every person, number and address here is made up for the test.
+    surrogates = pii.Surrogates(b"key")
+    phones = ["+15551234567", "+49 30 1234567", "030 1234567", "+33 6 12 34 56 78", "06 12 34 56 78", "(030) 1234567", "0049 30 1234567", "1-800-555-0199"]
+    addresses = ["2001:db8::8a2e:370:7334", "fe80::1ff:fe23:4567:890a", "2001:0db8:85a3:0000:0000:8a2e:0370:7334"]
+    for kind, values in (("phone", phones), ("ip", addresses)):
+        for value in values:
+            text, found = surrogates.replace(f"Reach {value}, or not.")
+            new = found[0][1]
+            assert [f[0] for f in found] == [kind] and text == f"Reach {new}, or not." and new != value and len(new) == len(value)
+            assert [c for c in new if not c.isalnum()] == [c for c in value if not c.isalnum()]
+    assert surrogates.replace("+15551234567")[0].startswith("+1") and surrogates.replace("030 1234567")[0].startswith("0")
+    _, found = surrogates.replace("+49 30 1234567 4111 1111 1111 1111")
+    assert [f[0] for f in found] == ["phone", "card"]
+    for plain in ("On 01.02.2024 10:30 and 2024-01-15 12:30:45.", "0.123456789 of std::sort", "a::b", "05/06/2024 1234"):
+        assert surrogates.replace(plain) == (plain, [])
+    text, found = surrogates.replace("Anna Kowalska met Jennifer Lopes. Anna left, Jennifer stayed.")
+    anna, jennifer = (f[1].split()[0] for f in found)
+    assert text == f"{found[0][1]} met {found[1][1]}. {anna} left, {jennifer} stayed." and anna != "Anna" and jennifer != "Jennifer"
+
+
 def test_permutations_map_no_two_values_to_one():
     surrogates = pii.Surrogates(b"key")
     assert sorted(surrogates.permute(i, 1000, "x") for i in range(1000)) == list(range(1000))
