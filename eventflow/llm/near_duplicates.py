@@ -5,15 +5,14 @@ shingle arrive at signature positions as a Poisson process with its weight as th
 once no later arrival can matter; two signatures then agree as often as the texts' probability
 Jaccard similarity says. Documents that agree in a band of the signature are compared exactly.
 
-Copies are collapsed before banding, and within a band bucket documents are first compared with
-one pivot, so a group of any size costs work in proportion to its size. Whatever the pivots leave
-apart is then compared pair by pair, except for pairs that cannot be alike because of the shingles
-that only one text has, so no link between documents that share a bucket is lost.
+Copies are collapsed before banding, and ``similar_sets`` finds the links within a band's buckets at a
+cost in proportion to their size, losing none.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.batches import by_bytes, spaced_bytes, table
+from eventflow.llm.similar_sets import similar_groups
 from eventflow.session import work_path
 
 SHINGLE, BANDS, ROWS = 5, 20, 6
@@ -40,15 +40,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(31))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word of all texts in a row, and the number of words of each text.
-
-    Words are runs of letters, digits and any non-ASCII characters; ASCII case does not count.
-    """
+def plain_words() -> np.ndarray:
+    """Words are runs of letters, digits and any non-ASCII characters; ASCII case does not count."""
     kept = np.zeros(256, dtype=np.uint8)
     for first, last, to in (("0", "9", "0"), ("a", "z", "a"), ("A", "Z", "a")):
         kept[ord(first) : ord(last) + 1] = np.arange(ord(to), ord(to) + ord(last) - ord(first) + 1)
     kept[0x80:] = np.arange(0x80, 0x100)
+    return kept
+
+
+PLAIN_WORDS = plain_words()
+
+
+def word_hashes(texts: pa.Array, kept: np.ndarray = PLAIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of all texts in a row, and the number of words of each text.
+
+    ``kept`` gives each byte's place in a word; 0 stands between words.
+    """
     data, ends = spaced_bytes(texts)
     data = kept[data]
     inside = np.concatenate([[False], data != 0])
@@ -61,14 +69,16 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, ends))
 
 
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles of each text: text number, 48-bit hash (in order), occurrences.
+def shingles(
+    texts: pa.Array, width: int = SHINGLE, kept: np.ndarray = PLAIN_WORDS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of ``width`` words of each text: text number, 48-bit hash (in order), occurrences.
 
-    A text of one to four words has one shingle of all its words; a text without a word has none.
+    A text of fewer words has one shingle of all its words; a text without a word has none.
     """
-    words, sizes = word_hashes(texts)
-    count = np.where(sizes >= SHINGLE, sizes - SHINGLE + 1, np.minimum(sizes, 1))
-    gap = SHINGLE - 1
+    words, sizes = word_hashes(texts, kept)
+    count = np.where(sizes >= width, sizes - width + 1, np.minimum(sizes, 1))
+    gap = width - 1
     row = np.repeat(np.arange(len(sizes)), sizes)
     padded = np.zeros(len(words) + gap * (len(sizes) + 1), dtype=U)
     padded[np.arange(len(words)) + gap * row] = words
@@ -76,7 +86,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(sizes)), count)
     at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + first[owner]
     total = padded[at] * ROTATE[0]
-    for k in range(1, SHINGLE):
+    for k in range(1, width):
         total += padded[at + k] * ROTATE[k]
     keys = np.sort((owner.astype(U) << U(48)) | (mix(total) >> U(16)))
     new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
@@ -150,68 +160,6 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, packed binary")
 
 
-def unshared(sets: DataFrame) -> DataFrame:
-    """``id`` and how many of its shingles occur in no other of these sets (no row if none)."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "packed", SLICE):
-            held = [np.frombuffer(x.as_buffer(), dtype="<i4") for x in batch.column("packed")]
-            owner = np.repeat(np.arange(batch.num_rows), [len(x) for x in held])
-            ids = batch.column("id").take(pa.array(owner))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(held))], names=["id", "shingle"])
-
-    single = sets.mapInArrow(run, f"id {sets.schema['id'].dataType.simpleString()}, shingle int")
-    found = single.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
-    return found.groupBy("id").agg(F.count("*").alias("own"))
-
-
-def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose shingle sets have at least this Jaccard similarity."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), dtype="<u4") for v in (x, y))
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                shared = np.count_nonzero(both[1:] == both[:-1])
-                held.append(shared >= similarity * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
-
-    kind = pairs.schema["a"].dataType.simpleString()
-    with_sets = pairs.join(sets.select(F.col("id").alias("b"), F.col("packed").alias("set_b")).hint("merge"), "b").join(
-        sets.select(F.col("id").alias("a"), F.col("packed").alias("set_a")).hint("merge"), "a"
-    )
-    return with_sets.select("a", "b", "set_a", "set_b").mapInArrow(run, f"a {kind}, b {kind}")
-
-
-def components(links: DataFrame, folder: str) -> DataFrame:
-    """``id`` and ``label`` (the least id of its connected component) for every end of a link.
-
-    Each round takes the least label among neighbours and then that label's own label, until
-    nothing changes. Rounds are written under ``folder``.
-    """
-    spark = links.sparkSession
-    links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select(
-        "e.*"
-    ).write.parquet(f"{folder}/edges")
-    edges = spark.read.parquet(f"{folder}/edges")
-    labels = edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near")).select("id", F.least("id", "near").alias("label"))
-    turn = 0
-    while True:
-        turn += 1
-        labels.write.parquet(f"{folder}/labels-{turn}")
-        labels = spark.read.parquet(f"{folder}/labels-{turn}")
-        near = edges.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("label").alias("near"))
-        stepped = labels.join(near, "id").select("id", "label", F.least("label", "near").alias("next"))
-        stepped.write.parquet(f"{folder}/steps-{turn}")
-        stepped = spark.read.parquet(f"{folder}/steps-{turn}")
-        if stepped.where(F.col("next") < F.col("label")).isEmpty():
-            return labels
-        jump = stepped.select(F.col("id").alias("next"), F.col("next").alias("far"))
-        labels = stepped.join(jump, "next").select("id", F.least("next", "far").alias("label"))
-
-
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """The rows with a key of their own, written once so that every later read sees the same keys."""
     path = work_path(docs.sparkSession, "keyed-documents")
@@ -234,52 +182,14 @@ def group_rows(docs: DataFrame, id_col: str, text_col: str, similarity: float) -
     copies = worded.groupBy(*prints).agg(F.min(F.struct(order.alias("lead"), "id", "shingles", "bands")).alias("least"))
     copies = stored(copies.select(*prints, "least.*"), "copies")
 
-    entries = copies.select("id", "shingles", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(entries.join(shared, "bucket"), "members")
-    # The text that most others resemble shares the largest buckets; it makes the best pivot.
-    sizes = stored(members.groupBy("id", "shingles").agg(F.sum("n").alias("weight")), "sizes")
     texts = docs.select(F.col(ROW_KEY).alias("id"), F.lower(text_col).alias("text"))
-    # Candidates grow with the documents, so they are never broadcast, at any size.
-    sets = stored(shingle_sets(texts.join(sizes.select("id").hint("merge"), "id", "left_semi")), "sets")
-
-    def alike(x: str, y: str):
-        return F.least(x, y) >= similarity * F.greatest(x, y)
-
-    def pivot_of(rows: DataFrame) -> DataFrame:
-        chosen = F.max_by(F.struct("id", "shingles"), F.struct("weight", "id"))
-        return rows.join(sizes.select("id", "weight"), "id").groupBy("bucket").agg(chosen.alias("p"))
-
-    pairs = members.join(pivot_of(members), "bucket").where((F.col("id") != F.col("p.id")) & alike("shingles", "p.shingles"))
-    pairs = pairs.select(F.col("p.id").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(verified(pairs, sets, similarity), "links-0")
-
-    labels = components(links, f"{folder}/components-0")
-
-    # Members of a bucket that its largest component does not hold are compared with all the others.
-    named = members.join(labels, "id", "left").select("bucket", "id", "shingles", F.coalesce("label", "id").alias("label"))
-    parts = named.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-    split = parts.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("k"))
-    apart = stored(named.join(split.where("k > 1"), "bucket"), "apart")
-    ids = apart.select("id").distinct()
-    own = unshared(sets.join(ids.hint("merge"), "id", "left_semi"))
-    facts = ids.join(copies.select("id", "bands"), "id").join(own, "id", "left")
-    apart = apart.join(facts, "id").select(
-        "bucket", "label", (F.col("label") != F.col("main")).alias("outside"), "id", "shingles", "bands",
-        (F.col("shingles") - F.coalesce("own", F.lit(0))).alias("common"),
-    )
-    ours = apart.where("outside").select("bucket", *[F.col(c).alias(f"{c}_a") for c in apart.columns if c != "bucket"])
-    theirs = apart.select("bucket", *[F.col(c).alias(f"{c}_b") for c in apart.columns if c != "bucket"])
-    most = F.least("common_a", "common_b")  # two texts share no shingle that only one text has
-    pairs = ours.join(theirs, "bucket").where(
-        (F.col("label_a") != F.col("label_b"))
-        & (~F.col("outside_b") | (F.col("id_a") < F.col("id_b")))
-        & (most >= similarity * (F.col("shingles_a") + F.col("shingles_b") - most))
-        & (F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("bucket"))  # once for each pair
+    entries = copies.select(F.explode("bands").alias("bucket"), "id", F.col("shingles").alias("size"))
+    labels = similar_groups(
+        entries,
+        lambda ids: shingle_sets(texts.join(ids.hint("merge"), "id", "left_semi")),
+        Fraction(str(similarity)),
+        f"{folder}/groups",
     )
-    more = stored(verified(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), sets, similarity), "links-1")
-    if not more.isEmpty():
-        labels = components(links.union(more), f"{folder}/components-1")
 
     # Only texts that are linked to another one need the first row of their component.
     linked = stored(copies.select(*prints, "id", "lead").join(labels, "id"), "linked")

@@ -8,12 +8,15 @@ goes to the open sequence it fills best, and when no more may be opened the full
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,76 +24,99 @@ from pyspark.sql import functions as F
 from eventflow.llm.batches import by_bytes, table
 
 WORD_END = "</w>"
-#: White space to ``str.split`` but not to the tokenizer's pattern.
-SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
+#: A full stop or comma between a word and white space is a token of its own.
+STOP = r"([\pL\pN])([.,])(\s)"
+#: White space to Arrow but not to the tokenizer's pattern, and the one letter that becomes two in lower case.
+UNLIKE = "[\x1c-\x1f\u0130]"
 
 
 class WordTokenizer:
     """Ids of whole texts, equal to the tokenizer's own, with each repeated word encoded once.
 
-    For byte-pair tokenizers that drop white space and mark word ends (``</w>``): there the ids of
-    a text are the ids of its space-separated parts in a row. At most ``max_words`` parts are kept.
+    For byte-pair tokenizers that lower-case, drop white space and mark word ends (``</w>``): there
+    the ids of a text are the ids of its space-separated parts in a row. Parts are remembered up to
+    ``most_bytes``.
     """
 
-    def __init__(self, definition: str, max_words: int = 700_000):
+    def __init__(self, definition: str, most_bytes: int = 64 << 20):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.max_words = max_words
-        self.known: dict[str, bytes] = {}
+        self.most_bytes = most_bytes
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unlike = "|".join([UNLIKE, *special])
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.held = 0
+        self.ids = np.zeros(0, dtype="<u4")
+        self.ends = np.zeros(1, dtype=np.int64)  # part i has the ids between ends i and i + 1
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4") for x in found]
 
-    def _learn_words(self, words: list[str]) -> None:
-        """Encode lower-case words of letters only, many to a call; each ends with one word-end piece."""
+    def _learn(self, parts: list[str]) -> None:
+        """Encode new parts; those of letters only end with one word-end piece and go many to a call."""
+        words = [p for p in parts if p.isalpha()]
+        others = [p for p in parts if not p.isalpha()]
         groups = [words[i : i + 64] for i in range(0, len(words), 64)]
-        for group, ids in zip(groups, self._encode([" ".join(g) for g in groups]), strict=True):
-            cuts = np.flatnonzero(self.ends_word[ids]) + 1
+        order, ids, sizes = [], [], []
+        for group, found in zip(groups, self._encode([" ".join(g) for g in groups]), strict=True):
+            cuts = np.flatnonzero(self.ends_word[found]) + 1
             if len(cuts) != len(group):
-                self.known.update((w, x.tobytes()) for w, x in zip(group, self._encode(group), strict=True))
+                others += group
                 continue
-            data, start = ids.tobytes(), 0
-            for word, end in zip(group, (cuts * 4).tolist(), strict=True):
-                self.known[word] = data[start:end]
-                start = end
-
-    def _learn(self, parts: set[str]) -> None:
-        known, made, others = self.known, [], []
-        words: set[str] = set()
-        for part in parts:
-            stop = part[-1] if part[-1] in ".," else ""
-            letters = part[: len(part) - len(stop)]
-            lower = letters.lower()
-            if letters.isalpha() and lower.isalpha() and len(lower) == len(letters):
-                if lower not in known:
-                    words.add(lower)
-                if lower != part:
-                    made.append((part, lower, stop))
-            else:
-                others.append(part)
-        others += [x for x in (".", ",") if x not in known and x not in parts]
-        known.update((x, ids.tobytes()) for x, ids in zip(others, self._encode(others), strict=True))
-        self._learn_words(list(words))
-        for part, lower, stop in made:
-            known[part] = known[lower] + known[stop] if stop else known[lower]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [[] if any(c in t for c in SEPARATOR_CONTROLS) else t.split() for t in texts]
-        if len(self.known) > self.max_words:
-            self.known.clear()
-        if missing := set(chain.from_iterable(split)) - self.known.keys():
-            self._learn(missing)
-        find = self.known.__getitem__
-        return [
-            b"".join(map(find, parts)) if parts or not text else self._encode([text])[0].tobytes()
-            for text, parts in zip(texts, split, strict=True)
-        ]
+            order += group
+            ids.append(found)
+            sizes.append(np.diff(cuts, prepend=0))
+        single = self._encode(others)
+        order += others
+        self.known.update(zip(order, range(len(self.known), len(self.known) + len(order)), strict=True))
+        self.ids = np.concatenate([self.ids, *ids, *single])
+        sizes = np.concatenate([*sizes, np.array([len(x) for x in single], dtype=np.int64)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.held += 130 * len(order) + sum(map(len, order))  # an object and a table entry each
+
+    def _is_unlike(self, texts: pa.Array) -> np.ndarray:
+        """Texts that the tokenizer must read itself: their parts are not what it would see."""
+        found = pc.match_substring_regex(texts, self.unlike, ignore_case=True).to_numpy(zero_copy_only=False).copy()
+        for i in np.flatnonzero(~pc.string_is_ascii(texts).to_numpy(zero_copy_only=False)):
+            found[i] |= not unicodedata.is_normalized("NFC", texts[int(i)].as_py())
+        return found
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers; a null text has none."""
+        if self.held > self.most_bytes:
+            self.forget()
+        texts = pc.fill_null(texts, "")
+        unlike = self._is_unlike(texts)
+        plain = pc.if_else(pa.array(unlike), "", texts)
+        parts = pc.utf8_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(plain), STOP, r"\1 \2\3"))
+        coded = parts.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [w for w in words if w not in self.known]:
+            self._learn(new)
+        number = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
+        first, count = self.ends[number], self.ends[number + 1] - self.ends[number]
+        ends = np.concatenate([[0], np.cumsum(count)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], count)]
+        cuts = np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy())])
+        data, cuts = ids.tobytes(), (4 * ends[cuts]).tolist()
+        found = [data[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        for i in np.flatnonzero(unlike):
+            found[i] = self._encode([texts[int(i)].as_py()])[0].tobytes()
+        return found
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs."""
+    return WordTokenizer(definition)
 
 
 def tokenize_pieces(
@@ -115,11 +141,10 @@ def tokenize_pieces(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_json)
-        for batch in by_bytes(batches, text_col):
+        tokenizer = word_tokenizer(tokenizer_json)
+        for batch in by_bytes(batches, text_col, 2 << 20):
             rows, pieces, starts, lengths, sums, ids = [], [], [], [], [], []
-            texts = [t or "" for t in batch.column(text_col).to_pylist()]
-            for row, data in enumerate(tokenizer.encode(texts)):
+            for row, data in enumerate(tokenizer.encode(batch.column(text_col))):
                 data += end
                 for piece, at in enumerate(range(0, len(data), 4 * length)):
                     part = data[at : at + 4 * length]
@@ -212,9 +237,9 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 4096, open_bins: int = 2048
     return dealt.mapInArrow(run, schema + ", sequence_id bigint, offset bigint")
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, length: int = 4096, end_id: int = 1) -> DataFrame:
-    """Tokenise documents and pack their pieces into sequences of ``length`` ids."""
-    return pack_best_fit(tokenize_pieces(docs, tokenizer_json, length, end_id), length)
+def pack_documents(docs: DataFrame, tokenizer_json: str, length: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
+    """Tokenise documents and pack their pieces, with their ids if asked for, into sequences of ``length`` ids."""
+    return pack_best_fit(tokenize_pieces(docs, tokenizer_json, length, end_id, with_ids=with_ids), length)
 
 
 def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:

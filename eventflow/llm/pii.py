@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import secrets
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -262,7 +263,12 @@ def collisions(replaced: DataFrame) -> DataFrame:
     return found.agg(F.min("trace").alias("a"), F.max("trace").alias("b")).where("a != b").select("kind", "surrogate")
 
 
-def private_documents(spark: SparkSession, tables_dir: str, key: str = "change this key for each release") -> DataFrame:
+def release_key(spark: SparkSession) -> str:
+    """The key set as ``spark.eventflow.surrogateKey``; without one, a new key that nobody can repeat."""
+    return spark.conf.get("spark.eventflow.surrogateKey", None) or secrets.token_hex(32)
+
+
+def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with surrogates in place of personal data."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonymise(docs, key).withColumn("n_entities", F.size("entities"))
+    return pseudonymise(docs, release_key(spark)).withColumn("n_entities", F.size("entities"))
