@@ -33,13 +33,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data."""
-    replaced = pii.pseudonymise(docs, "change this key for each release")
+    replaced = pii.pseudonymise(docs, pii.release_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences of 4096 tokens."""
-    return packing.pack_documents(docs, packing.read_tokenizer())
+    """Pack the documents, as token ids, into training sequences of 4096 tokens."""
+    return packing.pack_documents(docs, packing.read_tokenizer(), with_ids=True)
 
 
 STAGES = [
