@@ -87,3 +87,27 @@ def reconcile_ids(topic_events: DataFrame, landed: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_l_ts").isNull(), 1)).alias("not_landed"),
         F.count(F.when(F.col("_t_ts").isNull(), 1)).alias("not_on_topic"),
     )
+
+
+#: How late an event may reach the log, in ms, to count under a name; the first one that fits counts.
+LATENESS = {"minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
+
+
+def late_arrivals(events: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per UTC day of event time, how many events reached the log how late: ``day, bucket, events``.
+
+    An event arrives with the first row of ``arrivals`` (``id``, ``msg_ts``) that has its id.
+    Arrivals are reduced to one row per id in each task before they are shuffled, and events are
+    shuffled once, by id. Rows equal in all columns are one event.
+    """
+    first = arrivals.groupBy("id").agg(F.min("msg_ts").alias("_arrival"))
+    distinct = events.repartition("id").distinct().select("id", "ts")
+    late = F.floor(F.unix_micros("_arrival") / F.lit(1000)).cast("long") - F.col("ts")
+    bucket = F.when(late.isNull(), "unknown").when(late < 0, "early")
+    for name, limit in LATENESS.items():
+        bucket = bucket.when(late <= limit, name)
+    return (
+        distinct.join(first, "id", "left")
+        .groupBy(utc_day("ts").alias("day"), bucket.otherwise("later").alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("events"))
+    )

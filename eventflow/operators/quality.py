@@ -41,6 +41,12 @@ def validation_flags(events: DataFrame) -> DataFrame:
     return flagged.where(F.col("bad_user") | F.col("bad_url") | F.col("bad_type"))
 
 
+def bare_user_id(raw: Column) -> Column:
+    """A user id without surrounding white space of any kind and leading zeros, in lower case; all zeros give ``0``."""
+    cleaned = F.lower(F.regexp_replace(raw, r"(?U)^\s+|\s+$", ""))
+    return F.regexp_replace(cleaned, "^0+(?=.)", "")
+
+
 def canonical_user_id(raw: Column | str = "user_id") -> Column:
     """Canonical hex user id of a raw spelling, or null when it is not a valid user id.
 
@@ -48,9 +54,7 @@ def canonical_user_id(raw: Column | str = "user_id") -> Column:
     (all zeros give ``0``); the rest must be one to five hex digits below 1,000,000.
     """
     c = F.col(raw) if isinstance(raw, str) else raw
-    cleaned = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
-    stripped = F.regexp_replace(cleaned, r"^0+", "")
-    value = F.when((stripped == "") & (cleaned != ""), F.lit("0")).otherwise(stripped)
+    value = bare_user_id(c)
     return F.when(value.rlike(HEX_DIGITS) & _below_users(value), value)
 
 

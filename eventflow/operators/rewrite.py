@@ -13,10 +13,12 @@ import math
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators.dedup import merge_versions
+from eventflow.operators.payloads import decode_report
+from eventflow.operators.quality import bare_user_id
 from eventflow.session import _fs_and_path, path_exists, rename_path
 from eventflow.sources.catalog import point_table_at, table_location
 from eventflow.streaming.ingest import land_rows
@@ -68,6 +70,43 @@ def upsert_table(spark: SparkSession, table: str, versions: str, updates: DataFr
     return rewrite_table(spark, table, versions, lambda df: merge_versions(df, updates))
 
 
+def names_user(user_id: Column, user: str) -> Column:
+    """Whether a raw user id names ``user``, however it is spelled; a null id names nobody."""
+    return F.coalesce(bare_user_id(user_id) == user, F.lit(False))
+
+
+def erase_user(spark: SparkSession, table: str, versions: str, user: str) -> bool:
+    """Remove all events of ``user`` from catalog table ``table``, in one visible step.
+
+    The other rows are copied once, without a shuffle. A table that holds no such event stays as it
+    is. Earlier versions still hold the events until their owner removes them. Returns whether
+    the table changed.
+    """
+    mine = names_user(F.col("user_id"), user)
+    if spark.table(table).where(mine).isEmpty():
+        return False
+    rewrite_table(spark, table, versions, lambda df: df.where(~mine))
+    return True
+
+
+def erase_user_messages(spark: SparkSession, table: str, versions: str, user: str, topic: str, schema_json: str) -> bool:
+    """Remove the messages of ``topic`` whose payload names ``user`` from the topic log ``table``, as ``erase_user`` does.
+
+    Only that topic is decoded. Payloads that are null or cannot be decoded stay, as do all other topics.
+    """
+
+    def others(log: DataFrame) -> DataFrame:
+        clicks = decode_report(log.where(F.col("topic") == topic), schema_json, keep=tuple(log.columns))
+        kept = clicks.where(~names_user(F.col("record.user_id"), user)).select(*log.columns)
+        return log.where(~F.col("topic").eqNullSafe(topic)).unionByName(kept)
+
+    clicks = decode_report(spark.table(table).where(F.col("topic") == topic), schema_json)
+    if clicks.where(names_user(F.col("record.user_id"), user)).isEmpty():
+        return False
+    rewrite_table(spark, table, versions, others)
+    return True
+
+
 def replace_folder(rows: DataFrame, final_dir: str) -> None:
     """Write ``rows`` to ``final_dir``, moving an earlier folder of that name aside first."""
     spark = rows.sparkSession

@@ -31,7 +31,8 @@ def utc_day(ts: Column | str) -> Column:
 
 
 def as_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
+    """UTC time of epoch milliseconds; null outside the years 1 to 9999."""
+    return F.timestamp_millis(F.when(ms.between(FIRST_MS, LAST_MS), ms))
 
 
 def distinct_events(events: DataFrame) -> DataFrame:

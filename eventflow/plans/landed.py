@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventflow.operators.asof import last_clicks
 from eventflow.operators.funnel import funnel
 from eventflow.operators.graph import pagerank
 from eventflow.operators.quality import uniformity, user_id_spellings, validation_flags
+from eventflow.operators.retention import weekly_retention
 from eventflow.operators.sessions import sessions, transitions
 from eventflow.operators.sketches import distinct_per_day, heavy_hitters
 from eventflow.operators.windows import (
@@ -165,6 +167,16 @@ def partitioned_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*EVENT_COLUMNS, F.col("dt").cast("date"))
 
 
+def purchase_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every purchase with the same user's latest earlier click, which led to it."""
+    return last_clicks(landed_events(spark, tables_dir).select(*EVENT_COLUMNS))
+
+
+def weekly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week in which users first appeared and later week: how many of them are active again."""
+    return weekly_retention(landed_events(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL for DuckDB over the same tables (registered as views under their names); the
 # tests compare each job above with its statement.
@@ -313,3 +325,24 @@ FROM landed_events
 LANDED_DEDUP_SQL = DISTINCT_EVENTS_SQL
 
 LANDED_ROWS_SQL = "SELECT id, ts, user_id, url, type FROM landed_events"
+
+PURCHASE_ATTRIBUTION_SQL = """
+WITH e AS (SELECT DISTINCT id, ts, user_id, url, type FROM landed_events),
+c AS (
+  SELECT user_id, ts, arg_max(id, struct_pack(id := id, url := encode(url))) AS id, arg_max(url, struct_pack(id := id, url := encode(url))) AS url
+  FROM e WHERE type = 'click' GROUP BY ALL
+)
+SELECT p.id, p.ts, p.user_id, p.url, c.id AS click_id, c.ts AS click_ts, c.url AS click_url
+FROM (SELECT * FROM e WHERE type = 'purchase') p ASOF LEFT JOIN c ON p.user_id = c.user_id AND p.ts >= c.ts
+"""
+
+WEEKLY_USER_RETENTION_SQL = """
+WITH w AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week
+  FROM landed_events WHERE ts BETWEEN 1 AND 253402300799999
+),
+a AS (SELECT user_id, week, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM w)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later, count(*) AS users,
+       count(*) / CAST(max(count(*)) FILTER (WHERE week = cohort_week) OVER (PARTITION BY cohort_week) AS DOUBLE) AS share
+FROM a GROUP BY cohort_week, week
+"""

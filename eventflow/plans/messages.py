@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.avro_columns import DECODE_ERROR, NULL_VALUE, OK
-from eventflow.operators.dedup import compact_by_key, reconcile_ids
+from eventflow.operators.dedup import compact_by_key, late_arrivals, reconcile_ids
 from eventflow.operators.payloads import (
     decode_distinct,
     spread_for_python,
@@ -151,6 +151,18 @@ def reconcile_landed_with_topic(spark: SparkSession, tables_dir: str) -> DataFra
     return reconcile_ids(decoded, landed_events(spark, tables_dir))
 
 
+def landed_late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of event time: how many landed events reached the log how late, for choosing watermarks.
+
+    Arrival times come from the topic log and, for messages that it no longer holds, from the table
+    that keeps their broker times. Repeated messages need no step of their own, as the first counts.
+    """
+    backlog = read_topics(spark, table_path(tables_dir, "messages"), [CLICK_TOPIC])
+    decoded = decode_distinct(backlog, topic_schema(spark, tables_dir, CLICK_TOPIC), keep=("msg_ts",), drop_copies=False)
+    arrivals = read_table(spark, tables_dir, "message_arrivals").select("id", "msg_ts").unionByName(decoded.select("id", "msg_ts"))
+    return late_arrivals(landed_events(spark, tables_dir).select(*EVENT_COLUMNS), arrivals)
+
+
 # ---------------------------------------------------------------------------
 # Decode outcomes per topic
 

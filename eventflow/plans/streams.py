@@ -10,16 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventflow.operators.payloads import DROP
 from eventflow.plans.messages import CLICK_TOPIC, TOPICS, topic_schema
 from eventflow.session import path_exists, work_path
-from eventflow.sources.tables import EVENT_SCHEMA, table_path
+from eventflow.sources.tables import EVENT_SCHEMA, offset_log, table_path
 from eventflow.sources.topics import read_topics
 from eventflow.streaming import stateful
+from eventflow.streaming.enrich import enrich_stream, read_enriched
 from eventflow.streaming.ingest import await_completion, ingest_stream, read_landed
 
 BOUNDED = {"availableNow": True}
+PROFILE_TOPIC = "profiles"
+POSITION_FIELDS = [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
 
 
 def _stream(spark: SparkSession, tables_dir: str, topics) -> DataFrame:
@@ -50,8 +54,49 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The click-event ingest in its crash-safe mode: each batch becomes visible once, with its commit."""
-    target = run_ingest(spark, tables_dir, work_path(spark, "ingest-once"), exactly_once=True)
-    return read_landed(spark, target, EVENT_SCHEMA)
+    workdir = work_path(spark, "ingest-once")
+    target = run_ingest(spark, tables_dir, workdir, exactly_once=True)
+    return read_landed(spark, target, EVENT_SCHEMA, f"{workdir}/checkpoint")
+
+
+def ingest_from_offset_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The click-event ingest restarted after its checkpoint is lost, from the offsets that earlier runs logged.
+
+    Only messages that no run consumed land, with their partition and offset: those after the logged
+    ranges, those in gaps between them and those of partitions never logged.
+    """
+    workdir = work_path(spark, "ingest-restarted")
+    query = ingest_stream(
+        _stream(spark, tables_dir, [CLICK_TOPIC]),
+        topic_schema(spark, tables_dir, CLICK_TOPIC),
+        f"{workdir}/target",
+        f"{workdir}/checkpoint",
+        trigger=BOUNDED,
+        offsets_log=f"{workdir}/offsets",
+        on_error=DROP,
+        already_consumed=offset_log(spark, tables_dir).where(F.col("topic") == CLICK_TOPIC),
+        keep=("partition", "offset"),
+    )
+    await_completion(query)
+    return read_landed(spark, f"{workdir}/target", T.StructType(POSITION_FIELDS + EVENT_SCHEMA.fields))
+
+
+def stream_enrich_with_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click events landed with the profile that their user had when the event reached the log."""
+    workdir = work_path(spark, "enriched")
+    query = enrich_stream(
+        _stream(spark, tables_dir, [CLICK_TOPIC, PROFILE_TOPIC]),
+        CLICK_TOPIC,
+        topic_schema(spark, tables_dir, CLICK_TOPIC),
+        PROFILE_TOPIC,
+        topic_schema(spark, tables_dir, PROFILE_TOPIC),
+        f"{workdir}/target",
+        f"{workdir}/checkpoint",
+        trigger=BOUNDED,
+        on_error=DROP,
+    )
+    await_completion(query)
+    return read_enriched(spark, f"{workdir}/target")
 
 
 def stream_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,9 +107,12 @@ def stream_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     workdir = work_path(spark, "ingest-offsets")
     run_ingest(spark, tables_dir, workdir)
-    return spark.read.schema(
+    ranges = spark.read.schema(
         "topic string, partition int, from_offset long, until_offset long, messages long, batch_id long"
-    ).parquet(f"{workdir}/offsets").select("batch_id", "topic", "partition", "from_offset", "until_offset", "messages")
+    ).parquet(f"{workdir}/offsets")
+    return ranges.groupBy("batch_id", "topic", "partition").agg(
+        F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"), F.sum("messages").alias("messages")
+    )
 
 
 def multi_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

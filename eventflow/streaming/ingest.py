@@ -17,6 +17,10 @@ Either way an empty batch writes nothing, a null or undecodable payload fails th
 before anything is committed (``on_error="fail"``), and the consumed offset ranges of each
 batch are recorded once under ``offsets_log/query=<id>/batch_id=<n>``. Batch numbers restart with
 every new checkpoint; the query id, which the checkpoint keeps, tells the runs apart.
+
+What was consumed is kept as merged ranges of offsets beside the checkpoint, so copies of a message
+land once at any distance while the record stays as small as the number of gaps. The same ranges let
+an ingest whose checkpoint is lost go on from an offset log (``already_consumed``).
 """
 
 from __future__ import annotations
@@ -33,7 +37,7 @@ from pyspark.sql import types as T
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-from eventflow.operators.offsets import offset_ranges
+from eventflow.operators.consumed import RANGE_SCHEMA, consumed_ranges, merge_ranges, not_consumed
 from eventflow.operators.payloads import FAIL, decode_distinct
 from eventflow.session import delete_own_path, list_files, move_into_place, path_exists, rename_path, write_once
 from eventflow.sources.tables import MESSAGE_KEY
@@ -56,15 +60,47 @@ def batch_folder(spark: SparkSession, root: str, batch_id: int) -> str:
 def without_stored_copies(messages: DataFrame) -> DataFrame:
     """Count repeated (topic, partition, offset) rows of a message stream once, however far apart they are.
 
-    The offsets seen so far are kept in the query's checkpoint, so this is for stored message
-    tables only; a Kafka topic never repeats an offset.
+    For streams with an aggregation of their own: the offsets seen so far are kept in the query's
+    checkpoint. Steps for ``foreachBatch`` use ``ConsumedOffsets``, whose record stays small.
     """
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
-def record_offsets(batch: DataFrame, batch_id: int, offsets_log: str) -> None:
-    """Write the batch's consumed range per (topic, partition) once."""
-    write_once(offset_ranges(batch), batch_folder(batch.sparkSession, offsets_log, batch_id))
+class ConsumedOffsets:
+    """The offsets that a streaming query has consumed, as one small table of merged ranges per batch.
+
+    ``folder`` holds the tables. ``earlier`` are ranges that count as consumed before the first batch.
+    A repeated batch reads its predecessor's table and so sees what its first attempt saw.
+    """
+
+    def __init__(self, folder: str, earlier: DataFrame | None = None):
+        self.folder, self.earlier = folder, earlier
+        self.written: list[str] = []
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        path = batch_folder(spark, self.folder, batch_id - 1)
+        if batch_id and path_exists(spark, path):
+            return spark.read.schema(RANGE_SCHEMA).parquet(path)
+        return self.earlier
+
+    def take(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The batch's messages that were never consumed, and their ranges; both count as consumed from now on."""
+        spark = batch.sparkSession
+        seen = self.before(spark, batch_id)
+        new = batch if seen is None else not_consumed(batch, seen)
+        ranges = consumed_ranges(new)
+        path = batch_folder(spark, self.folder, batch_id)
+        write_once((ranges if seen is None else merge_ranges(seen.unionByName(ranges))).coalesce(1), path)
+        self.written.append(path)
+        while len(self.written) > 2:  # a restart repeats the last batch at most
+            delete_own_path(spark, self.written.pop(0))
+        return new, ranges
+
+
+def record_offsets(ranges: DataFrame, batch_id: int, offsets_log: str) -> None:
+    """Write the ranges that a batch consumed once, with their numbers of messages."""
+    rows = ranges.withColumn("messages", F.col("until_offset") - F.col("from_offset")).coalesce(1)
+    write_once(rows, batch_folder(ranges.sparkSession, offsets_log, batch_id))
 
 
 def land_rows(rows: DataFrame, batch_id: int, target: str, exactly_once: bool) -> bool:
@@ -106,18 +142,22 @@ def ingest_batch_function(
     exactly_once: bool = False,
     on_error: str = FAIL,
     transform: Callable[[DataFrame], DataFrame] | None = None,
-    drop_stored_copies: bool = True,
+    consumed: ConsumedOffsets | None = None,
+    keep: tuple[str, ...] = (),
 ) -> Callable[[DataFrame, int], None]:
     """The per-batch step of the ingest, usable with ``foreachBatch``.
 
-    ``drop_stored_copies`` counts (topic, partition, offset) rows that repeat within the batch
-    once. Pass False where the stream has none; the data path is then without a shuffle.
+    With ``consumed``, messages that an earlier batch or row holds already are left out. Without it
+    the data path has no shuffle. ``keep`` names message columns that land before the decoded fields.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        ranges = None
+        if consumed is not None:
+            batch, ranges = consumed.take(batch, batch_id)
         if offsets_log:
-            record_offsets(batch, batch_id, offsets_log)
-        rows = decode_distinct(batch, schema_json, on_error=on_error, drop_copies=drop_stored_copies)
+            record_offsets(consumed_ranges(batch) if ranges is None else ranges, batch_id, offsets_log)
+        rows = decode_distinct(batch, schema_json, keep=keep, on_error=on_error, drop_copies=consumed is not None)
         if transform is not None:
             rows = transform(rows)
         land_rows(rows, batch_id, target, exactly_once)
@@ -137,18 +177,28 @@ def ingest_stream(
     on_error: str = FAIL,
     query_name: str | None = None,
     drop_stored_copies: bool = True,
+    already_consumed: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
 ) -> StreamingQuery:
     """Start the ingest of a streaming message DataFrame into the Parquet ``target``.
 
     A Parquet message table may hold a (topic, partition, offset) more than once, also in different
     batches; such copies land once. Pass ``drop_stored_copies=False`` for a Kafka source, which never
-    repeats an offset and then needs neither a shuffle nor state. A checkpoint is tied to that choice.
+    repeats an offset and then needs no shuffle.
+
+    ``already_consumed`` (``topic, partition, from_offset, until_offset``; rows may overlap or repeat)
+    lets a run without a checkpoint go on where earlier runs stopped: whatever the ranges cover is
+    skipped, and gaps between them and partitions that they never name are ingested. Once the run has
+    a checkpoint, that alone decides.
     """
-    source = without_stored_copies(messages) if drop_stored_copies else messages
-    writer = source.writeStream.foreachBatch(
+    consumed = None
+    if drop_stored_copies or already_consumed is not None:
+        earlier = None if already_consumed is None else merge_ranges(already_consumed)
+        consumed = ConsumedOffsets(f"{checkpoint.rstrip('/')}/consumed", earlier)
+    writer = messages.writeStream.foreachBatch(
         ingest_batch_function(
             schema_json, target, offsets_log=offsets_log, exactly_once=exactly_once, on_error=on_error,
-            drop_stored_copies=False,
+            consumed=consumed, keep=keep,
         )
     ).option("checkpointLocation", checkpoint)
     if query_name:
@@ -172,8 +222,29 @@ def await_completion(query: StreamingQuery, timeout_s: float | None = None) -> N
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def read_landed(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """Rows of a landed target (empty when nothing was ever written), in ``schema``'s columns."""
+def last_commit(spark: SparkSession, checkpoint: str) -> tuple[str, int]:
+    """The id of a checkpoint's query and its last committed batch, -1 before the first."""
+    path = f"{checkpoint.rstrip('/')}/metadata"
+    if not path_exists(spark, path):
+        return "none", -1
+    name = spark.read.json(path).first()["id"]
+    commits = f"{checkpoint.rstrip('/')}/commits"
+    files = list_files(spark, commits) if path_exists(spark, commits) else []
+    numbers = [f.rsplit("/", 1)[1] for f in files]
+    return name, max((int(n) for n in numbers if n.isdigit()), default=-1)
+
+
+def read_landed(spark: SparkSession, target: str, schema: T.StructType, checkpoint: str | None = None) -> DataFrame:
+    """Rows of a landed target (empty when nothing was ever written), in ``schema``'s columns.
+
+    With the ``checkpoint`` of an exactly-once ingest, a batch becomes visible with its commit: the
+    folder of a batch that was written but not committed is left out.
+    """
     if not path_exists(spark, target):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(target).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    rows = spark.read.parquet(target)
+    if checkpoint is not None and "batch_id" in rows.columns:
+        name, last = last_commit(spark, checkpoint)
+        number, run = F.substring_index("batch_id", "-", 1).cast("long"), F.expr("substring(batch_id, instr(batch_id, '-') + 1)")
+        rows = rows.where((run != name) | (number <= last))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

@@ -24,11 +24,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventflow.operators.dedup import merge_versions
-from eventflow.operators.payloads import FAIL, decode_messages
+from eventflow.operators.payloads import FAIL, decode_distinct, decode_messages
 from eventflow.session import path_exists, write_once
 from eventflow.sources.catalog import point_table_at, table_location
 from eventflow.sources.tables import EVENT_COLUMNS, MESSAGE_KEY
-from eventflow.streaming.ingest import DEFAULT_TRIGGER, batch_folder, land_rows, query_id, without_stored_copies
+from eventflow.streaming.ingest import (
+    DEFAULT_TRIGGER,
+    ConsumedOffsets,
+    batch_folder,
+    land_rows,
+    query_id,
+    without_stored_copies,
+)
 
 SESSION_GAP_MS = 1_800_000
 LATE_AFTER_MS = 60_000
@@ -117,8 +124,14 @@ def ingest_with_late_side_output(
     in exactly one of the two tables, each batch once.
     """
 
+    consumed = ConsumedOffsets(f"{checkpoint.rstrip('/')}/consumed") if drop_stored_copies else None
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = decode_messages(batch, schema_json, on_error=on_error, keep=("partition", "offset", "msg_ts"))
+        if consumed is not None:
+            batch, _ = consumed.take(batch, batch_id)
+        rows = decode_distinct(
+            batch, schema_json, on_error=on_error, keep=("partition", "offset", "msg_ts"), drop_copies=consumed is not None
+        )
         lateness = F.floor(F.unix_micros("msg_ts") / F.lit(1000)).cast("long") - F.col("ts")
         rows = rows.withColumn("lateness_ms", lateness).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -128,8 +141,7 @@ def ingest_with_late_side_output(
         finally:
             rows.unpersist()
 
-    source = without_stored_copies(messages) if drop_stored_copies else messages
-    writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
