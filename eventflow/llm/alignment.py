@@ -15,6 +15,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heapify
 from itertools import chain
 
@@ -156,6 +157,12 @@ class Aligner:
         return np.stack(totals, axis=1), digests, np.repeat(owner, many), self.links[ragged(self.starts[units], many)]
 
 
+@lru_cache(maxsize=1)
+def shared_aligner(first: str, second: bytes) -> Aligner:
+    """One aligner for all tasks that a Python worker runs."""
+    return Aligner(first, second)
+
+
 def turned(pairs: np.ndarray) -> np.ndarray:
     """Pairs with the low bits of the second id in front, which deal frequent ids evenly."""
     low = (pairs >> U(ID_BITS)) & U((1 << PART_BITS) - 1)
@@ -171,7 +178,7 @@ def aligned_runs(docs: DataFrame, first: str, second: bytes, id_col: str, text_c
     shape = pa.schema([("run", pa.int64()), ("part", pa.int32()), *((c, pa.binary()) for c in ("pairs", "totals", "records"))])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(first, second)
+        aligner = shared_aligner(first, second)
         number = TaskContext.get().partitionId() << 32
         held: list[tuple] = []
 
