@@ -27,9 +27,11 @@ def canonical_events(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_activity_features(events: DataFrame, lookback_days: int = 7) -> DataFrame:
+def daily_activity_features(events: DataFrame, lookback_days: int = 7, as_of: int | None = None) -> DataFrame:
     """One row per (user, active day): that day's counts and trailing ``lookback_days`` counts.
 
+    With ``as_of``, every user has a row for that day, active or not.
+
     ``day`` is the UTC day number (epoch ms // 86,400,000). The trailing window runs over the
     user's active days, one row each, not over events.
     """
@@ -39,6 +41,10 @@ def daily_activity_features(events: DataFrame, lookback_days: int = 7) -> DataFr
         *[F.count(F.when(F.col("type") == t, 1)).alias(f"{t}s") for t in TYPES],
         F.count_distinct("url").alias("urls"),
     )
+    if as_of is not None:
+        idle = per_day.groupBy("user_id").agg(F.max((F.col("day") == as_of).cast("int")).alias("_here")).where("_here = 0")
+        nothing = [F.lit(0).cast("long").alias(c) for c in per_day.columns[2:]]
+        per_day = per_day.unionByName(idle.select("user_id", F.lit(as_of).cast("long").alias("day"), *nothing))
     trailing = Window.partitionBy("user_id").orderBy("day").rangeBetween(-(lookback_days - 1), 0)
     out = per_day
     for c in ("events", "visits", "clicks", "purchases"):

@@ -19,8 +19,9 @@ SESSION_GAP_MS = 1_800_000
 
 
 def _bucket(time_col: str, bucket_ms: int) -> Column:
+    """The start of the time bucket."""
     t = F.col(time_col)
-    return ((t - F.pmod(t, F.lit(bucket_ms))) / F.lit(bucket_ms)).cast("long")
+    return t - F.pmod(t, F.lit(bucket_ms))
 
 
 def sessions(
@@ -53,16 +54,16 @@ def sessions(
         (F.col("type") == purchase_type).alias("_buy") if purchase_type is not None else F.lit(False).alias("_buy"),
     )
     # session windows merge when one starts at or before the previous one's end, so a window of
-    # exactly gap_ms joins events up to gap_ms apart
-    window = F.session_window(F.timestamp_millis("_t"), f"{gap_ms} milliseconds")
+    # exactly gap_ms joins events up to gap_ms apart; times count from the bucket's start, so that no
+    # event time lies outside what a timestamp can hold
+    window = F.session_window(F.timestamp_millis(F.col("_t") - F.col("_b")), f"{gap_ms} milliseconds")
     pieces = bucketed.groupBy(key, "_b", window).agg(
         F.min("_t").alias("_s"),
         F.max("_t").alias("_e"),
         F.count(F.lit(1)).alias("_n"),
         F.count(F.when(F.col("_buy"), 1)).alias("_p"),
     ).drop("session_window")
-    bucket_start = F.col("_b") * F.lit(bucket_ms)
-    at_boundary = (F.col("_s") - bucket_start <= gap_ms) | (bucket_start + F.lit(bucket_ms) - F.col("_e") <= gap_ms)
+    at_boundary = (F.col("_s") - F.col("_b") <= gap_ms) | (F.lit(bucket_ms) - (F.col("_e") - F.col("_b")) <= gap_ms)
     # Both branches below read the same pieces; a null-safe flag keeps the optimizer from
     # inferring different filters for them, so the shuffle feeding the pieces is computed once
     # and reused.

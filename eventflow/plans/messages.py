@@ -44,13 +44,18 @@ def topic_schema(spark: SparkSession, tables_dir: str, subject: str, version: in
 
 
 def decoded_topic(
-    spark: SparkSession, tables_dir: str, topic: str, keep: tuple[str, ...] = ("partition", "offset")
+    spark: SparkSession, tables_dir: str, topic: str, keep: tuple[str, ...] = ("partition", "offset"), drop_copies: bool = True
 ) -> DataFrame:
-    """Decodable messages of ``topic``, copies counted once: ``keep`` columns, then the record's fields."""
+    """Decodable messages of ``topic``: ``keep`` columns, then the record's fields.
+
+    Stored copies count once unless ``drop_copies`` is false, for jobs that can drop them from fewer rows later.
+    """
     msgs = read_topics(spark, table_path(tables_dir, "messages"), [topic])
+    if not drop_copies:
+        msgs = spread_for_python(msgs)
     if "key_text" in keep:
         msgs = msgs.withColumn("key_text", key_text("key"))
-    return decode_distinct(msgs, topic_schema(spark, tables_dir, topic), keep=keep)
+    return decode_distinct(msgs, topic_schema(spark, tables_dir, topic), keep=keep, drop_copies=drop_copies)
 
 
 def lateness_ms() -> F.Column:
@@ -96,19 +101,18 @@ def orders_lines_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_id_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click-event messages whose key is missing or is not the decimal text of the payload id."""
-    decoded = decoded_topic(spark, tables_dir, CLICK_TOPIC, keep=("partition", "offset", "key", "key_text"))
+    decoded = decoded_topic(spark, tables_dir, CLICK_TOPIC, keep=("partition", "offset", "key", "key_text"), drop_copies=False)
     expected = F.encode(F.col("id").cast("string"), "UTF-8")
     return decoded.where(F.col("key").isNull() | (F.col("key") != expected)).select(
         "partition", "offset", "key_text", "id"
-    )
+    ).dropDuplicates(["partition", "offset"])
 
 
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click events logged more than a minute after their event time."""
-    decoded = decoded_topic(spark, tables_dir, CLICK_TOPIC, keep=("partition", "offset", "msg_ts"))
-    return decoded.select("partition", "offset", "id", "ts", "msg_ts", lateness_ms().alias("lateness_ms")).where(
-        F.col("lateness_ms") > 60_000
-    )
+    decoded = decoded_topic(spark, tables_dir, CLICK_TOPIC, keep=("partition", "offset", "msg_ts"), drop_copies=False)
+    late = decoded.select("partition", "offset", "id", "ts", "msg_ts", lateness_ms().alias("lateness_ms")).where(F.col("lateness_ms") > 60_000)
+    return late.dropDuplicates(["partition", "offset"])
 
 
 def approx_lateness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,10 +126,9 @@ def message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Copies are messages with byte-equal key and value; the one with the smallest (partition,
     offset) is kept. The choice is a ``min`` per (key, value), combined map-side, so a message
-    retried many times still sends one partial row per task.
+    retried many times still sends one partial row per task. Stored copies fall together with it.
     """
-    msgs = read_topics(spark, table_path(tables_dir, "messages"), [CLICK_TOPIC])
-    decoded = decode_distinct(msgs, topic_schema(spark, tables_dir, CLICK_TOPIC), keep=("partition", "offset", "key", "value"))
+    decoded = decoded_topic(spark, tables_dir, CLICK_TOPIC, keep=("partition", "offset", "key", "value"), drop_copies=False)
     first = decoded.groupBy("key", "value").agg(F.min(F.struct("partition", "offset", *EVENT_COLUMNS)).alias("_m"))
     return first.select("_m.partition", "_m.offset", *[F.col(f"_m.{c}") for c in EVENT_COLUMNS])
 
@@ -133,12 +136,11 @@ def message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_roundtrip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click-event payloads that do not re-encode to the same bytes after decoding."""
     schema = topic_schema(spark, tables_dir, CLICK_TOPIC)
-    msgs = read_topics(spark, table_path(tables_dir, "messages"), [CLICK_TOPIC])
-    decoded = decode_distinct(msgs, schema, keep=("partition", "offset", "value"))
+    decoded = decoded_topic(spark, tables_dir, CLICK_TOPIC, keep=("partition", "offset", "value"), drop_copies=False)
     again = decoded.select("partition", "offset", "value", encode_rows(decoded.select(*EVENT_COLUMNS), schema).alias("_again"))
     return again.where(F.col("value") != F.col("_again")).select(
         "partition", "offset", F.length("value").alias("value_len"), F.length("_again").alias("reencoded_len")
-    )
+    ).dropDuplicates(["partition", "offset"])
 
 
 def reconcile_landed_with_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,8 +159,7 @@ def landed_late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFra
     Arrival times come from the topic log and, for messages that it no longer holds, from the table
     that keeps their broker times. Repeated messages need no step of their own, as the first counts.
     """
-    backlog = read_topics(spark, table_path(tables_dir, "messages"), [CLICK_TOPIC])
-    decoded = decode_distinct(backlog, topic_schema(spark, tables_dir, CLICK_TOPIC), keep=("msg_ts",), drop_copies=False)
+    decoded = decoded_topic(spark, tables_dir, CLICK_TOPIC, keep=("msg_ts",), drop_copies=False)
     arrivals = read_table(spark, tables_dir, "message_arrivals").select("id", "msg_ts").unionByName(decoded.select("id", "msg_ts"))
     return late_arrivals(landed_events(spark, tables_dir).select(*EVENT_COLUMNS), arrivals)
 
@@ -252,7 +253,7 @@ def topic_fanout_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_topic_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic log compacted to the latest message per (topic, key), tombstoned keys removed."""
-    compacted = compact_by_key(distinct_messages(read_table(spark, tables_dir, "messages")))
+    compacted = compact_by_key(read_table(spark, tables_dir, "messages"))
     out = work_path(spark, "compacted")
     compacted.write.partitionBy("topic").parquet(out)
     return spark.read.parquet(out).select("topic", "key", "partition", "offset", "value", "msg_ts")

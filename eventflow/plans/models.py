@@ -13,10 +13,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators.features import canonical_events, daily_activity_features, user_profile_features
+from eventflow.operators.windows import DAY_MS
 from eventflow.session import work_path
 from eventflow.sources.tables import EVENT_COLUMNS, landed_events
 
@@ -75,9 +76,9 @@ def user_behavior_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segment_users(spark.read.parquet(path))
 
 
-def labelled_days(events: DataFrame) -> DataFrame:
+def labelled_days(events: DataFrame, as_of: int | None = None) -> DataFrame:
     """Daily features with ``label`` = 1 when the user purchases on the following day."""
-    daily = daily_activity_features(events).withColumn("gap_days", F.coalesce("days_since_active", F.lit(0)).cast("double"))
+    daily = daily_activity_features(events, as_of=as_of).withColumn("gap_days", F.coalesce("days_since_active", F.lit(0)).cast("double"))
     buyers = daily.where(F.col("purchases") > 0).select("user_id", (F.col("day") - 1).alias("day"), F.lit(1.0).alias("label"))
     return daily.join(buyers, ["user_id", "day"], "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
 
@@ -103,7 +104,7 @@ def train_propensity(labelled: DataFrame, last_day: int, holdout_days: int = 3):
 
 
 def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every user's chance to purchase on the day after their latest active day.
+    """Every user's chance to purchase on the day after the last day with events.
 
     Columns: user_id, day (UTC day number of the features), score, holdout_auc (the model's
     area under ROC on the held-out days, for judging the scores). The labelled daily rows are
@@ -111,13 +112,10 @@ def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     events = canonical_events(landed_events(spark, tables_dir).select(*EVENT_COLUMNS))
     path = work_path(spark, "propensity-days")
-    labelled_days(events).fillna(0.0, subset=PROPENSITY_FEATURES).write.parquet(path)
+    last_day = events.agg(F.floor(F.max("ts") / F.lit(DAY_MS))).first()[0]
+    labelled_days(events, last_day).fillna(0.0, subset=PROPENSITY_FEATURES).write.parquet(path)
     labelled = spark.read.parquet(path)
-    last_day = labelled.agg(F.max("day")).first()[0]
     model, auc = train_propensity(labelled, last_day)
-    latest = labelled.withColumn("_last", F.max("day").over(Window.partitionBy("user_id"))).where(
-        F.col("day") == F.col("_last")
-    )
-    return model.transform(latest).select(
+    return model.transform(labelled.where(F.col("day") == last_day)).select(
         "user_id", "day", vector_to_array("probability")[1].alias("score"), F.lit(auc).alias("holdout_auc")
     )

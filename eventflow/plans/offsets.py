@@ -81,17 +81,22 @@ def checkpoint_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each click-event checkpoint appends when restarted from its saved progress.
 
     A checkpoint resumes every partition at the greatest until_offset it logged; a partition it
-    never logged starts at its earliest offset, so all of its messages are appended. Each
-    decoded message is offered to every click-event checkpoint (the checkpoint list is run
-    metadata, a handful of names) and kept where it lies at or past that checkpoint's position.
+    never logged starts at its earliest offset, so all of its messages are appended. Messages
+    before the position of every checkpoint are dropped before anything is decoded. The others are
+    offered to every click-event checkpoint (the checkpoint list is run metadata, a handful of
+    names) and kept where they lie at or past that checkpoint's position.
     """
     log = offset_log(spark, tables_dir)
     only_clicks = log.groupBy("checkpoint").agg(F.bool_and(F.col("topic") == CLICK_TOPIC).alias("_only"))
     click_log = log.join(only_clicks.where("_only").select("checkpoint"), "checkpoint", "left_semi")
     positions = ops.resume_positions(click_log).drop("topic")
     names = click_log.agg(F.collect_set("checkpoint")).scalar()
+    # A partition that some checkpoint never logged has fewer positions than there are checkpoints.
+    passed = positions.groupBy("partition").agg(F.min("resume_offset").alias("_least"), F.count("*").alias("_logged"))
+    passed = passed.where(F.col("_logged") == F.size(names)).select("partition", "_least")
+    stored = read_topics(spark, table_path(tables_dir, "messages"), [CLICK_TOPIC])
     decoded = decode_distinct(
-        read_topics(spark, table_path(tables_dir, "messages"), [CLICK_TOPIC]),
+        stored.join(passed, "partition", "left").where(F.col("_least").isNull() | (F.col("offset") >= F.col("_least"))),
         topic_schema(spark, tables_dir, CLICK_TOPIC),
         keep=("partition", "offset"),
     )

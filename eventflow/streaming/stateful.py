@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventflow.operators.dedup import merge_versions
 from eventflow.operators.payloads import FAIL, decode_distinct, decode_messages
+from eventflow.operators.windows import as_timestamp
 from eventflow.session import path_exists, write_once
 from eventflow.sources.catalog import point_table_at, table_location
 from eventflow.sources.tables import EVENT_COLUMNS, MESSAGE_KEY
@@ -286,7 +287,7 @@ def windowed_counts_stream(
     the query.
     """
     decoded = decode_messages(messages, schema_json, on_error=on_error, keep=tuple(MESSAGE_KEY))
-    timed = decoded.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", delay)
+    timed = decoded.withColumn("event_time", as_timestamp(F.col("ts"))).withWatermark("event_time", delay)
     unique = timed.dropDuplicatesWithinWatermark(MESSAGE_KEY)
     counts = unique.groupBy(F.window("event_time", width)).agg(F.count(F.lit(1)).alias("events")).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "events"

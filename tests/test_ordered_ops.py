@@ -151,3 +151,16 @@ def test_reconcile_ids_matches_brute_force(spark):
         e[2] += i not in lmin
         e[3] += i not in tmin
     assert got == {(d, *v) for d, v in expect.items()}
+
+
+def test_event_times_beyond_the_calendar_fail_no_job(spark):
+    from eventflow.operators.windows import hourly_cube, sliding_counts, tumbling_counts
+    from eventflow.sources.tables import EVENT_SCHEMA
+
+    wild = [2**62, 2**62 + 5, -(2**61), 1000]
+    events = spark.createDataFrame([(i, ts, "u", "x", "click") for i, ts in enumerate(wild)], EVENT_SCHEMA)
+    found = {(r["session_start"], r["session_end"], r["events"]) for r in sessions(events).collect()}
+    assert found == {(2**62, 2**62 + 5, 2), (-(2**61), -(2**61), 1), (1000, 1000, 1)}
+    assert {r["window_start"] is None: r["events"] for r in tumbling_counts(events).collect()} == {True: 3, False: 1}
+    for job in (sliding_counts, hourly_cube):
+        assert job(events).count() > 0
