@@ -196,7 +196,7 @@ def test_packing_keeps_every_token_once(spark):
 
     definition = packing.read_tokenizer()
     tokenizer = Tokenizer.from_str(definition)
-    texts = [None, "", "It's A test, isn't it?", "tab\tand\x1cseparator É 梦 <|endoftext|>", *(" ".join(words(i, 40 * i)) for i in range(1, 30))]
+    texts = [None, "", "It's A test, isn't it?", "tab\tand\x1cseparator É 梦 <|endoftext|>", "ΟΔΟΣ ΟΔΟΣ, <|EndOfText|> İzmir E\u0301a x_. y.. z. 5.", *(" ".join(words(i, 40 * i)) for i in range(1, 30))]
     got = packing.pack_best_fit(packing.tokenize_pieces(documents(spark, texts), definition, 256), 256, 8).collect()
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
