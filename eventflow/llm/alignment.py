@@ -15,7 +15,6 @@ import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from heapq import heapify
 from itertools import chain
 
@@ -26,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.batches import by_bytes, table
+from eventflow.llm.batches import by_bytes, shared, table
 from eventflow.session import work_path
 
 U = np.uint64
@@ -34,7 +33,7 @@ U = np.uint64
 ID_BITS, DOC_BITS = 20, 24
 PART_BITS = 6
 #: A run ends with the slice that brings it to this many links, and holds this many documents at most.
-RUN_LINKS, RUN_DOCS = 4_000_000, 1 << 16
+RUN_LINKS, RUN_DOCS = 2_000_000, 1 << 16
 #: Runs merged by one task.
 FAN = 512
 #: Neither tokenizer has a token across a single space between other characters.
@@ -65,10 +64,10 @@ class Aligner:
     """Tokens, groups and links of units of text; each repeated unit is worked out once.
 
     ``first`` is the definition of a byte-level tokenizer, ``second`` the bytes of a SentencePiece
-    model. At most ``most_bytes`` of units are remembered.
+    model. About ``most_bytes`` are spent on remembered units.
     """
 
-    def __init__(self, first: str, second: bytes, most_bytes: int = 24 << 20):
+    def __init__(self, first: str, second: bytes, most_bytes: int = 128 << 20):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -84,6 +83,9 @@ class Aligner:
         self.spelled_b = [
             bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
+        self.lengths = [np.array([len(t) for t in spelled]) for spelled in (self.spelled_a, self.spelled_b)]
+        #: How ids are written in groups: within one side, and at its end.
+        self.names = [f"{i}{mark}" for spelled, marks in ((self.spelled_a, ",|"), (self.spelled_b, ",;")) for i in range(len(spelled)) for mark in marks]
         self.most_bytes = most_bytes
         self.forget()
 
@@ -98,41 +100,49 @@ class Aligner:
 
     def learn(self, units: list[str]) -> None:
         """Align new units, all in one line of bytes."""
-        a = [x.ids for x in self.first.encode_batch_fast([" " + u for u in units], add_special_tokens=False)]
-        b = self.second.encode(units, num_threads=1)
-        exact = [
-            b"".join(map(self.spelled_a.__getitem__, x)) == b"".join(map(self.spelled_b.__getitem__, y)) == b" " + u.encode()
-            for u, x, y in zip(units, a, b, strict=True)
-        ]
-        a, b = ([x if e else [] for x, e in zip(side, exact, strict=True)] for side in (a, b))
-        counts = [np.array([len(x) for x in side]) for side in (a, b)]
-        ids = [np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b)]
-        lengths = [np.array([len(t) for t in spelled])[i] for spelled, i in zip((self.spelled_a, self.spelled_b), ids, strict=True)]
+        whole = [" " + u for u in units]
+        coded = [[x.ids for x in self.first.encode_batch_fast(whole, add_special_tokens=False)], self.second.encode(units, num_threads=1)]
+        line = "".join(whole).encode()
+        size = np.array([len(u) if u.isascii() else len(u.encode()) for u in whole])
+        counts = [np.array([len(x) for x in side]) for side in coded]
+        ids = [np.fromiter(chain.from_iterable(side), np.int64, int(n.sum())) for side, n in zip(coded, counts, strict=True)]
+        owners = [np.repeat(np.arange(len(units)), n) for n in counts]
+        lengths = [self.lengths[k][i] for k, i in enumerate(ids)]
+        exact = np.ones(len(units), dtype=bool)
+        for owner, length in zip(owners, lengths, strict=True):
+            exact &= np.bincount(owner, weights=length, minlength=len(units)) == size
+        unit_of_byte = np.repeat(np.arange(len(units)), size)
+        read = np.frombuffer(line, dtype=np.uint8)[exact[unit_of_byte]]
+        unit_of_byte = unit_of_byte[exact[unit_of_byte]]
+        wrong = []
+        for spelled, owner, found in zip((self.spelled_a, self.spelled_b), owners, ids, strict=True):
+            written = b"".join(map(spelled.__getitem__, found[exact[owner]].tolist()))
+            wrong.append(unit_of_byte[np.frombuffer(written, dtype=np.uint8) != read])
+        exact[np.concatenate(wrong)] = False
+        kept = [exact[owner] for owner in owners]
+        ids, lengths, owners = ([x[k] for x, k in zip(side, kept, strict=True)] for side in (ids, lengths, owners))
+        counts = [np.where(exact, n, 0) for n in counts]
         ends = [np.cumsum(n) for n in lengths]
         starts = [e - n for e, n in zip(ends, lengths, strict=True)]
         # Token i of the first overlaps those of the second that end after its start and start before its end.
         low = np.searchsorted(ends[1], starts[0], side="right")
         many = np.searchsorted(starts[1], ends[0], side="left") - low
         links = (ids[1][ragged(low, many)].astype(U) << U(ID_BITS)) | np.repeat(ids[0], many).astype(U)
-        owner = np.repeat(np.arange(len(units)), counts[0])
-        n_links = np.bincount(owner, weights=many, minlength=len(units)).astype(np.int64)
+        n_links = np.bincount(owners[0], weights=many, minlength=len(units)).astype(np.int64)
         cuts = np.intersect1d(ends[0], ends[1], assume_unique=True)
-        last = [np.searchsorted(e, cuts) + 1 for e in ends]
-        names = [list(map(str, i.tolist())) for i in ids]
-        groups, at = [], [0, 0]
-        for i, j in zip(last[0].tolist(), last[1].tolist(), strict=True):
-            groups.append(",".join(names[0][at[0] : i]) + "|" + ",".join(names[1][at[1] : j]))
-            at = [i, j]
-        n_groups = np.bincount(owner[last[0] - 1], minlength=len(units))
-        place = 0
-        for n in n_groups.tolist():
-            self.groups.append(";".join(groups[place : place + n]))
-            place += n
+        group = [np.searchsorted(cuts, e) for e in ends]
+        last = [cuts[g] == e for g, e in zip(group, ends, strict=True)]
+        n_groups = np.bincount(owners[0][last[0]], minlength=len(units))
+        order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+        codes = np.concatenate([2 * ids[0] + last[0], 2 * (ids[1] + len(self.spelled_a)) + last[1]])[order]
+        names = list(map(self.names.__getitem__, codes.tolist()))
+        stops = np.cumsum(counts[0] + counts[1]).tolist()
+        self.groups += ["".join(names[i:j]) for i, j in zip([0, *stops[:-1]], stops, strict=True)]
         self.known.update(zip(units, range(len(self.known), len(self.known) + len(units)), strict=True))
-        self.facts = np.concatenate([self.facts, np.stack([*counts, n_groups, n_links, np.array(exact)], axis=1)])
+        self.facts = np.concatenate([self.facts, np.stack([*counts, n_groups, n_links, exact], axis=1)])
         self.starts = np.concatenate([self.starts, len(self.links) + np.cumsum(n_links) - n_links])
         self.links = np.concatenate([self.links, links])
-        self.held += sum(map(len, units))
+        self.held += 350 * len(units) + 4 * sum(map(len, units))  # objects, table entry, facts and links of each
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
         """Per text its tokens of both kinds, groups and links (n x 4) and the digest of its groups; then
@@ -146,23 +156,18 @@ class Aligner:
         units = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum()))
         owner = np.repeat(np.arange(len(texts)), sizes)
         kept = np.bincount(owner, weights=1 - self.facts[units, 4], minlength=len(texts)) == 0
+        groups, numbers, stops = self.groups, units.tolist(), np.cumsum(sizes).tolist()
         inside = kept[owner]
         units, owner = units[inside], owner[inside]
         totals = [np.bincount(owner, weights=self.facts[units, k], minlength=len(texts)).astype(np.int64) for k in range(4)]
         digests = [
-            hashlib.sha256(";".join([self.groups[self.known[u]] for u in s]).encode()).hexdigest() if s and k else ""
-            for s, k in zip(split, kept.tolist(), strict=True)
+            hashlib.sha256("".join(map(groups.__getitem__, numbers[i:j]))[:-1].encode()).hexdigest() if j > i and k else ""
+            for i, j, k in zip([0, *stops[:-1]], stops, kept.tolist(), strict=True)
         ]
         many = self.facts[units, 3]
         return np.stack(totals, axis=1), digests, np.repeat(owner, many), self.links[ragged(self.starts[units], many)]
 
 
-@lru_cache(maxsize=1)
-def shared_aligner(first: str, second: bytes) -> Aligner:
-    """One aligner for all tasks that a Python worker runs."""
-    return Aligner(first, second)
-
-
 def turned(pairs: np.ndarray) -> np.ndarray:
     """Pairs with the low bits of the second id in front, which deal frequent ids evenly."""
     low = (pairs >> U(ID_BITS)) & U((1 << PART_BITS) - 1)
@@ -178,7 +183,7 @@ def aligned_runs(docs: DataFrame, first: str, second: bytes, id_col: str, text_c
     shape = pa.schema([("run", pa.int64()), ("part", pa.int32()), *((c, pa.binary()) for c in ("pairs", "totals", "records"))])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = shared_aligner(first, second)
+        aligner = shared("aligner", (first, second), lambda: Aligner(first, second))
         number = TaskContext.get().partitionId() << 32
         held: list[tuple] = []
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,3 +54,15 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def shared(name: str, definition: object, build: Callable[[], object]) -> object:
+    """What ``build`` made for this ``definition``, once for all tasks that a Python worker runs.
+
+    Functions reach the workers by value, so a module's own variables would start afresh in each task.
+    Only the latest object of each ``name`` is kept.
+    """
+    held = vars(sys).setdefault("_eventflow_shared", {})
+    if name not in held or held[name][0] != definition:
+        held[name] = (definition, build())
+    return held[name][1]

@@ -12,7 +12,6 @@ import re
 import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.batches import by_bytes, table
+from eventflow.llm.batches import by_bytes, shared, table
 
 WORD_END = "</w>"
 #: A full stop or comma between a word and white space is a token of its own.
@@ -113,12 +112,6 @@ class WordTokenizer:
         return found
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer for all tasks that a Python worker runs."""
-    return WordTokenizer(definition)
-
-
 def tokenize_pieces(
     docs: DataFrame,
     tokenizer_json: str,
@@ -141,7 +134,7 @@ def tokenize_pieces(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_json)
+        tokenizer = shared("word tokenizer", tokenizer_json, lambda: WordTokenizer(tokenizer_json))
         for batch in by_bytes(batches, text_col, 2 << 20):
             rows, pieces, starts, lengths, sums, ids = [], [], [], [], [], []
             for row, data in enumerate(tokenizer.encode(batch.column(text_col))):
