@@ -68,17 +68,26 @@ def mixture(loglik: np.ndarray, sizes: np.ndarray, allowed: np.ndarray, rounds:
     return share, np.add.reduceat(total, starts)
 
 
-def select_languages(loglik: np.ndarray, sizes: np.ndarray, most: int, penalty: float) -> np.ndarray:
-    """Language shares of each document after choosing its language set by penalised likelihood."""
+def select_languages(loglik: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
+    """Language shares of each document after choosing its language set by penalised likelihood.
+
+    Sets of up to three languages are always tried, larger ones for as long as the likelihood rises.
+    """
     everyone = np.ones((len(sizes), loglik.shape[1]), dtype=bool)
     shares, _ = mixture(loglik, sizes, everyone, 8)
     rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
     chosen, best = np.zeros_like(shares), np.full(len(sizes), -np.inf)
-    for count in range(1, min(most, loglik.shape[1]) + 1):
-        share, total = mixture(loglik, sizes, rank < count, 4 if count > 1 else 1)
-        value = total - penalty * count * np.log(sizes + 1.0)
-        better = value > best
-        chosen[better], best[better] = share[better], value[better]
+    going = np.ones(len(sizes), dtype=bool)
+    for count in range(1, loglik.shape[1] + 1):
+        at = np.flatnonzero(going)
+        if not len(at):
+            break
+        share, total = mixture(loglik[np.repeat(going, sizes)], sizes[at], rank[at] < count, 4 if count > 1 else 1)
+        value = total - penalty * count * np.log(sizes[at] + 1.0)
+        better = value > best[at]
+        chosen[at[better]], best[at[better]] = share[better], value[better]
+        if count >= 3:
+            going[at[~better]] = False
     return chosen
 
 
@@ -90,14 +99,14 @@ class LanguageModel:
         smooth = counts + smoothing
         self.log_p = np.log(smooth / smooth.sum(axis=1, keepdims=True)).T.astype(np.float32).copy()
 
-    def shares(self, texts: pa.Array, most: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    def shares(self, texts: pa.Array, penalty: float) -> tuple[np.ndarray, np.ndarray]:
         """Shares (documents x languages; all 0 without a word) and words per document."""
         codes, starts, sizes = ngrams(texts)
         out = np.zeros((len(sizes), len(self.languages)))
         if len(starts) and self.languages:
             loglik = np.add.reduceat(self.log_p[codes], starts, axis=0).astype(np.float64)
             some = sizes > 0
-            out[some] = select_languages(loglik, sizes[some], most, penalty)
+            out[some] = select_languages(loglik, sizes[some], penalty)
         return out, sizes
 
 
@@ -152,7 +161,6 @@ def identify(
     model: LanguageModel,
     id_col: str = "doc_id",
     text_col: str = "text",
-    most: int = 3,
     penalty: float = 2.0,
     keep: list[str] | None = None,
 ) -> DataFrame:
@@ -171,7 +179,7 @@ def identify(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = max(4, len(model.languages))
         for batch in by_bytes(batches, text_col, (8 << 20) // width):
-            shares, _ = model.shares(batch.column(text_col), most, penalty)
+            shares, _ = model.shares(batch.column(text_col), penalty)
             shares[~batch.column("_lettered").to_numpy(zero_copy_only=False)] = 0
             known = shares.any(axis=1) if model.languages else np.zeros(len(shares), dtype=bool)
             top = np.where(known, shares.argmax(axis=1) if model.languages else 0, len(model.languages))

@@ -110,6 +110,14 @@ def test_language_of_mixed_and_odd_texts(spark, tables_dir):
     assert {r["lang_pred"] for r in language.identify(documents(spark, [en]), language.train(docs.limit(0))).collect()} == {"und"}
 
 
+def test_a_text_in_four_languages_names_them_all(spark, tables_dir):
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    model = language.train(docs)
+    some = [docs.where((F.col("lang") == x) & (F.col("n_chars") > 1500)).orderBy("doc_id").first()["text"][:1500] for x in model.languages[:4]]
+    found = language.identify(documents(spark, [" ".join(some)]), model).first()["languages"]
+    assert set(found) == set(model.languages[:4]) and all(0.1 < share < 0.4 for share in found.values())
+
+
 def test_quality_counts_and_outliers(spark):
     clean = [" ".join(words(i, 60)) for i in range(150)]
     junk = " ".join(w + "###$$" for w in words(999, 60))
