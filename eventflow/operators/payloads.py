@@ -9,6 +9,8 @@ schema from any supported table and encodes it under that schema.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from eventflow.functions.avro_columns import (
     FAILFAST,
     PERMISSIVE,
     decode_with_status,
+    decoded_type,
     from_avro_payload,
     to_avro_payload,
 )
@@ -26,6 +29,9 @@ from eventflow.functions.struct_to_avro import avro_schema_for, lower_for_avro
 FAIL = "fail"
 DROP = "drop"
 
+#: Schemas that a topic's older messages were written with: ``(until, schema_json)`` in order of time.
+EarlierSchemas = Sequence[tuple[datetime, str]]
+
 
 def spread_for_python(df: DataFrame) -> DataFrame:
     """Spread a batch input over the cluster's cores before per-row Python work.
@@ -41,18 +47,64 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 
+def as_reader_row(record: str, writer_json: str, reader_json: str) -> Column:
+    """A decoded ``record`` column in the fields of a newer schema; fields it lacks take their defaults.
+
+    Raises ``ValueError`` if the newer schema has a new field without a default, or with one that is not a
+    plain value.
+    """
+    written = {f.name for f in decoded_type(writer_json).fields}
+    defaults = {f["name"]: f["default"] for f in json.loads(reader_json)["fields"] if "default" in f}
+    parts = []
+    for field in decoded_type(reader_json).fields:
+        if field.name in written:
+            part = F.col(f"{record}.`{field.name}`")
+        elif field.name in defaults and not isinstance(defaults[field.name], (dict, list)):
+            part = F.lit(defaults[field.name])
+        else:
+            raise ValueError(f"new field {field.name!r} needs a plain default to read messages written before it")
+        parts.append(part.cast(field.dataType).alias(field.name))
+    return F.when(F.col(record).isNotNull(), F.struct(*parts))
+
+
+def decode_evolved(
+    messages: DataFrame, schema_json: str, earlier: EarlierSchemas, *, on_error: str = FAIL, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """``decode_messages`` for a topic whose producers changed their schema: all rows come out under ``schema_json``.
+
+    Payloads do not say which schema wrote them, so the broker time ``msg_ts`` decides: ``earlier`` lists
+    ``(until, schema)`` in order of time, each schema holding for messages before ``until``. The messages are
+    read once, however many schemas there are.
+    """
+    writers = [*earlier, (None, schema_json)]
+    columns, since = [], F.lit(True)
+    for n, (until, written) in enumerate(writers):
+        now = since if until is None else since & (F.col("msg_ts") < F.lit(until))
+        columns.append(from_avro_payload(F.when(now, F.col("value")), written, PERMISSIVE).alias(f"_record{n}"))
+        since = F.lit(True) if until is None else F.col("msg_ts") >= F.lit(until)
+    rows = messages.select(*keep, *columns)
+    record = F.coalesce(*[as_reader_row(f"_record{n}", written, schema_json) for n, (_, written) in enumerate(writers)])
+    if on_error == FAIL:
+        record = F.coalesce(record, F.raise_error(F.lit("null or undecodable payload")).cast(decoded_type(schema_json)))
+    return rows.select(*keep, record.alias("_record")).where(F.col("_record").isNotNull()).select(*keep, "_record.*")
+
+
 def decode_messages(
     messages: DataFrame,
     schema_json: str,
     *,
     on_error: str = FAIL,
     keep: tuple[str, ...] = (),
+    earlier: EarlierSchemas = (),
 ) -> DataFrame:
     """Decode the ``value`` of each message into the record's columns, after ``keep`` columns.
 
     ``on_error="fail"`` fails the job on a null or undecodable payload, as an ingest must;
     ``on_error="drop"`` leaves such messages out (``quarantine_messages`` keeps them aside).
+    ``earlier`` names the schemas of older messages (see ``decode_evolved``).
     """
+    if earlier:
+        return decode_evolved(messages, schema_json, earlier, on_error=on_error, keep=keep)
     if on_error == FAIL:
         record = from_avro_payload("value", schema_json, FAILFAST)
         src = messages
@@ -74,6 +126,7 @@ def decode_distinct(
     keep: tuple[str, ...] = (),
     on_error: str = DROP,
     drop_copies: bool = True,
+    earlier: EarlierSchemas = (),
 ) -> DataFrame:
     """Decode a batch of stored messages, counting copies of a (topic, partition, offset) once.
 
@@ -86,7 +139,7 @@ def decode_distinct(
     key = ["topic", "partition", "offset"]
     carried = tuple(dict.fromkeys([*keep, *key])) if drop_copies else tuple(keep)
     decoded = decode_messages(
-        spread_for_python(messages) if drop_copies else messages, schema_json, on_error=on_error, keep=carried
+        spread_for_python(messages) if drop_copies else messages, schema_json, on_error=on_error, keep=carried, earlier=earlier
     )
     fields = [c for c in decoded.columns if c not in carried]
     if drop_copies:

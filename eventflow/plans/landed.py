@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventflow.operators.asof import last_clicks
 from eventflow.operators.funnel import funnel
 from eventflow.operators.graph import pagerank
+from eventflow.operators.paths import path_counts, user_paths
 from eventflow.operators.quality import uniformity, user_id_spellings, validation_flags
 from eventflow.operators.retention import weekly_retention
 from eventflow.operators.sessions import sessions, transitions
@@ -172,6 +173,11 @@ def purchase_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return last_clicks(landed_events(spark, tables_dir).select(*EVENT_COLUMNS))
 
 
+def purchase_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page paths on which users reach a purchase within a session, with their purchases and users."""
+    return path_counts(user_paths(landed_events(spark, tables_dir)))
+
+
 def weekly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per week in which users first appeared and later week: how many of them are active again."""
     return weekly_retention(landed_events(spark, tables_dir))
@@ -346,3 +352,20 @@ SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later, co
        count(*) / CAST(max(count(*)) FILTER (WHERE week = cohort_week) OVER (PARTITION BY cohort_week) AS DOUBLE) AS share
 FROM a GROUP BY cohort_week, week
 """
+
+PURCHASE_PATHS_SQL = f"""
+WITH e AS ({DISTINCT_EVENTS_SQL}),
+marked AS (
+  SELECT *, CASE WHEN lag(type) OVER w = 'purchase' OR ts - lag(ts) OVER w > 1800000 THEN 1 ELSE 0 END AS starts
+  FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts, id, url, type)
+),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts, id, url, type) AS part FROM marked),
+shown AS (
+  SELECT *, lag(url) OVER (PARTITION BY user_id, part ORDER BY ts, id, url, type) IS DISTINCT FROM url AS moved FROM numbered
+),
+paths AS (
+  SELECT user_id, string_agg(url, ' > ' ORDER BY ts, id, url, type) FILTER (WHERE moved) AS path
+  FROM shown GROUP BY user_id, part HAVING bool_or(type = 'purchase')
+)
+SELECT path, count(*) AS purchases, count(DISTINCT user_id) AS users FROM paths GROUP BY path
+"""

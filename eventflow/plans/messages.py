@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.avro_columns import DECODE_ERROR, NULL_VALUE, OK
+from eventflow.operators.curated import CLEAN_COLUMNS, curate_events, landed_changes
 from eventflow.operators.dedup import compact_by_key, late_arrivals, reconcile_ids
+from eventflow.operators.history import validity_periods
 from eventflow.operators.payloads import (
     decode_distinct,
     spread_for_python,
@@ -222,6 +224,39 @@ def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine).select("topic", "partition", "offset", "key", "value", "reason")
 
 
+# ---------------------------------------------------------------------------
+# The backlog and the landed table together
+
+
+def _click_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded click messages with their place in the log; copies stay, as one version of an id survives."""
+    return decoded_topic(spark, tables_dir, CLICK_TOPIC, keep=("msg_ts", "partition", "offset"), drop_copies=False)
+
+
+def curated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean event table: landed events and the backlog, each valid event once and in canonical form.
+
+    Invalid events are written, as received, to a table beside it.
+    """
+    landed = landed_events(spark, tables_dir).select(*EVENT_COLUMNS)
+    events, _ = curate_events(landed, _click_versions(spark, tables_dir), work_path(spark, "curated"))
+    return spark.read.parquet(events).select(*CLEAN_COLUMNS)
+
+
+def landed_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the backlog changes in the landed table, written as a table of its own for downstream copies."""
+    feed = work_path(spark, "change-feed")
+    landed_changes(landed_events(spark, tables_dir), _click_versions(spark, tables_dir)).write.parquet(feed)
+    return spark.read.parquet(feed)
+
+
+def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profiles of every user with the time in which each was valid."""
+    decoded = decoded_topic(spark, tables_dir, "profiles", keep=("msg_ts", "partition", "offset"), drop_copies=False)
+    versions = decoded.select("msg_ts", "partition", "offset", F.col("one").alias("user_id"), F.col("id").alias("profile_id"), "note", "n", "x", "either")
+    return validity_periods(versions, "user_id", "msg_ts", ["partition", "offset"], ["profile_id", "note", "n", "x", "either"])
+
+
 # ---------------------------------------------------------------------------
 # Topics and encoding
 

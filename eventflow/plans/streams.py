@@ -16,10 +16,11 @@ from eventflow.operators.payloads import DROP
 from eventflow.plans.messages import CLICK_TOPIC, TOPICS, topic_schema
 from eventflow.session import path_exists, work_path
 from eventflow.sources.tables import EVENT_SCHEMA, offset_log, table_path
-from eventflow.sources.topics import read_topics
+from eventflow.sources.topics import read_topics, stream_path
 from eventflow.streaming import stateful
 from eventflow.streaming.enrich import enrich_stream, read_enriched
 from eventflow.streaming.ingest import await_completion, ingest_stream, read_landed
+from eventflow.streaming.totals import daily_totals_stream, read_totals
 
 BOUNDED = {"availableNow": True}
 PROFILE_TOPIC = "profiles"
@@ -219,3 +220,20 @@ def stream_windowed_counts_watermark(spark: SparkSession, tables_dir: str) -> Da
     )
     await_completion(query)
     return stateful.current_rows(spark, f"{workdir}/changes", ["window_start"], stateful.WINDOW_COUNT_SCHEMA)
+
+
+def stream_dashboard_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and users per day, URL and type over the landed history and the live stream together."""
+    workdir = work_path(spark, "dashboard")
+    history = spark.readStream.schema(EVENT_SCHEMA).parquet(stream_path(spark, table_path(tables_dir, "landed_events")))
+    query = daily_totals_stream(
+        history,
+        _stream(spark, tables_dir, [CLICK_TOPIC]),
+        topic_schema(spark, tables_dir, CLICK_TOPIC),
+        f"{workdir}/totals",
+        f"{workdir}/checkpoint",
+        trigger=BOUNDED,
+        on_error=DROP,
+    )
+    await_completion(query)
+    return read_totals(spark, f"{workdir}/totals")

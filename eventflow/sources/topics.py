@@ -59,7 +59,7 @@ def read_topics(
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         for k, v in options.items():
             reader = reader.option(k, v)
-        df = reader.parquet(_stream_path(spark, transport))
+        df = reader.parquet(stream_path(spark, transport))
     else:
         df = spark.read.schema(MESSAGE_SCHEMA).parquet(transport)
     return df.where(F.col("topic").isin(names)).select(*MESSAGE_COLUMNS)
@@ -77,7 +77,7 @@ def kafka_available(spark: SparkSession) -> bool:
         return False
 
 
-def _stream_path(spark: SparkSession, transport: str) -> str:
+def stream_path(spark: SparkSession, transport: str) -> str:
     """The file stream source needs a folder; a single-file table is named by a glob matching only it."""
     path = transport.rstrip("/")
     if not is_file(spark, path):

@@ -38,7 +38,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.consumed import RANGE_SCHEMA, consumed_ranges, merge_ranges, not_consumed
-from eventflow.operators.payloads import FAIL, decode_distinct
+from eventflow.operators.payloads import FAIL, EarlierSchemas, decode_distinct
 from eventflow.session import delete_own_path, list_files, move_into_place, path_exists, rename_path, write_once
 from eventflow.sources.tables import MESSAGE_KEY
 
@@ -144,6 +144,7 @@ def ingest_batch_function(
     transform: Callable[[DataFrame], DataFrame] | None = None,
     consumed: ConsumedOffsets | None = None,
     keep: tuple[str, ...] = (),
+    earlier_schemas: EarlierSchemas = (),
 ) -> Callable[[DataFrame, int], None]:
     """The per-batch step of the ingest, usable with ``foreachBatch``.
 
@@ -157,7 +158,7 @@ def ingest_batch_function(
             batch, ranges = consumed.take(batch, batch_id)
         if offsets_log:
             record_offsets(consumed_ranges(batch) if ranges is None else ranges, batch_id, offsets_log)
-        rows = decode_distinct(batch, schema_json, keep=keep, on_error=on_error, drop_copies=consumed is not None)
+        rows = decode_distinct(batch, schema_json, keep=keep, on_error=on_error, drop_copies=consumed is not None, earlier=earlier_schemas)
         if transform is not None:
             rows = transform(rows)
         land_rows(rows, batch_id, target, exactly_once)
@@ -179,6 +180,7 @@ def ingest_stream(
     drop_stored_copies: bool = True,
     already_consumed: DataFrame | None = None,
     keep: tuple[str, ...] = (),
+    earlier_schemas: EarlierSchemas = (),
 ) -> StreamingQuery:
     """Start the ingest of a streaming message DataFrame into the Parquet ``target``.
 
@@ -190,6 +192,10 @@ def ingest_stream(
     lets a run without a checkpoint go on where earlier runs stopped: whatever the ranges cover is
     skipped, and gaps between them and partitions that they never name are ingested. Once the run has
     a checkpoint, that alone decides.
+
+    When producers change to a new schema, restart with it as ``schema_json`` and the old one in
+    ``earlier_schemas`` with the time of the change: a batch may hold both, and all rows land under the
+    new schema. Rows landed before lack its new columns; readers that name the new schema see them as null.
     """
     consumed = None
     if drop_stored_copies or already_consumed is not None:
@@ -198,7 +204,7 @@ def ingest_stream(
     writer = messages.writeStream.foreachBatch(
         ingest_batch_function(
             schema_json, target, offsets_log=offsets_log, exactly_once=exactly_once, on_error=on_error,
-            consumed=consumed, keep=keep,
+            consumed=consumed, keep=keep, earlier_schemas=earlier_schemas,
         )
     ).option("checkpointLocation", checkpoint)
     if query_name:

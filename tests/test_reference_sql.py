@@ -21,6 +21,7 @@ CASES = [
     (landed.landed_time_slice, landed.LANDED_TIME_SLICE_SQL),
     (landed.partitioned_landing, landed.PARTITIONED_LANDING_SQL),
     (landed.purchase_attribution, landed.PURCHASE_ATTRIBUTION_SQL),
+    (landed.purchase_paths, landed.PURCHASE_PATHS_SQL),
     (landed.weekly_user_retention, landed.WEEKLY_USER_RETENTION_SQL),
     (offsets.offset_ranges, offsets.OFFSET_RANGES_SQL),
     (offsets.topic_partition_stats, offsets.TOPIC_PARTITION_STATS_SQL),
