@@ -30,7 +30,11 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements whose content is never text of the page; no tag counts within the raw ones but their own end.
 RAW = frozenset("iframe script style textarea title".split())
 HIDDEN = RAW | frozenset("noscript object select svg template".split())
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S)
+#: A comment, a tag or a declaration. A tag that is never closed ends before the next one, so that each
+#: character of a broken page is read a bounded number of times.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/><]*+)((?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^<>])*+)(?:>|(?=<)|\Z)|<[!?][^>]*+(?:>|\Z)", re.S)
+#: Elements below this depth count as lying beside each other, as in browsers.
+DEEPEST = 512
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 PATH_SIZE, WORD_SIZE, EXTRA, HIDDEN_SIZE = 96, 32, 4, 24
@@ -44,25 +48,39 @@ class Block(NamedTuple):
     main: bool  # inside an element marked data-main, as in training pages
 
 
-def after_hidden(html: str, tag: str, at: int) -> int:
-    """Where the page goes on after the start tag of a hidden element that ends at ``at``.
+class HiddenElements:
+    """Where the hidden elements of a page end; the tags of each kind are paired once."""
 
-    Without an end tag, raw content reaches to the end of the page, any other up to the next block.
-    """
-    if tag in RAW:
-        close = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(html, at)
-        return close.end() if close else len(html)
-    depth = 1
-    for m in re.compile(rf"<(/?){tag}(?=[\s/>])[^>]*>", re.I).finditer(html, at):
-        if m[1]:
-            depth -= 1
-        elif not (tag == "svg" and m[0].endswith("/>")):
-            depth += 1
-        if not depth:
-            return m.end()
-    inner = {"option", "hr"} if tag == "select" else ()
-    following = (m.start() for m in TOKEN.finditer(html, at) if (m[2] or "").lower() in BLOCK and m[2].lower() not in inner)
-    return next(following, len(html))
+    def __init__(self, html: str):
+        self.html = html
+        self.ends: dict[str, dict[int, int]] = {}
+
+    def _pairs(self, tag: str) -> dict[int, int]:
+        """The end of each element of a kind by the place where it starts."""
+        found, opened = {}, []
+        for m in re.compile(rf"<(/?){tag}(?=[\s/>])[^>]*+(?:>|\Z)", re.I).finditer(self.html):
+            if not m[1]:
+                if not (tag == "svg" and m[0].endswith("/>")):
+                    opened.append(m.start())
+            elif opened:
+                found[opened.pop()] = m.end()
+        return found
+
+    def after(self, tag: str, start: int, at: int) -> int:
+        """Where the page goes on after an element whose start tag reaches from ``start`` to ``at``.
+
+        Without an end tag, raw content reaches to the end of the page, any other up to the next block.
+        """
+        if tag in RAW:
+            close = re.compile(rf"</{tag}(?=[\s/>])[^>]*+(?:>|\Z)", re.I).search(self.html, at)
+            return close.end() if close else len(self.html)
+        if tag not in self.ends:
+            self.ends[tag] = self._pairs(tag)
+        if start in self.ends[tag]:
+            return self.ends[tag][start]
+        inner = {"option", "hr"} if tag == "select" else ()
+        following = (m.start() for m in TOKEN.finditer(self.html, at) if (m[2] or "").lower() in BLOCK and m[2].lower() not in inner)
+        return next(following, len(self.html))
 
 
 def blocks(html: str) -> list[Block]:
@@ -70,6 +88,7 @@ def blocks(html: str) -> list[Block]:
     out: list[Block] = []
     stack: list[tuple[str, tuple[str, ...], bool | None]] = []
     parts: list[str] = []
+    hidden = HiddenElements(html)
     linked = at = 0
 
     def flush() -> None:
@@ -108,14 +127,15 @@ def blocks(html: str) -> list[Block]:
                 del stack[depth:]
         elif tag in HIDDEN:
             if tag != "svg" or not token[3].endswith("/"):
-                at = after_hidden(html, tag, at)
+                at = hidden.after(tag, token.start(), at)
         elif tag not in VOID and not token[3].endswith("/"):
             if tag in BLOCK:  # a paragraph or list item ends where the next block starts
                 while stack and (stack[-1][0] not in BLOCK or stack[-1][0] == "p" or (tag == "li" and stack[-1][0] == "li")):
                     stack.pop()
             named = " ".join(filter(None, (x for m in NAMED.findall(token[3]) for x in m))) if "=" in token[3] else ""
             names = (tag, *(f".{x}" for x in re.findall(r"[a-z]+", named.lower())))
-            stack.append((tag, names, '"1"' in token[3] if "data-main" in token[3] else None))
+            if len(stack) < DEEPEST:
+                stack.append((tag, names, '"1"' in token[3] if "data-main" in token[3] else None))
     flush()
     return out
 

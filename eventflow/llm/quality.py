@@ -152,6 +152,18 @@ def distance() -> Column:
     return sum((x * x for x in solved), F.lit(0.0))
 
 
+#: Tables of groups with at most this many rows (under 1 KB each) are sent to every executor.
+MOST_SENT = 20_000
+
+
+def with_groups(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows with the written table ``groups`` by ``cell``.
+
+    The rows of a source, which may be any share of all, stay where they are unless there are very many groups.
+    """
+    return rows.join(F.broadcast(groups) if groups.count() <= MOST_SENT else groups, "cell", how)
+
+
 def minimum_covariance(rows: DataFrame, folder: str, most_steps: int = 30) -> DataFrame:
     """The minimum-covariance-determinant estimate of every ``cell`` of ``rows``.
 
@@ -161,21 +173,23 @@ def minimum_covariance(rows: DataFrame, folder: str, most_steps: int = 30) -> Da
     """
     spark, names = rows.sparkSession, list(FEATURES)
     medians = rows.groupBy("cell").agg(*[F.percentile_approx(n, 0.5).alias(f"mid_{n}") for n in names])
-    centred = rows.join(medians, "cell").withColumn(
+    medians.write.parquet(f"{folder}/medians")
+    centred = with_groups(rows, spark.read.parquet(f"{folder}/medians")).withColumn(
         "d", sum((((F.col(n) - F.col(f"mid_{n}")) / s) ** 2 for n, s in FEATURES.items()), F.lit(0.0))
     )
     last = None
     for step in range(most_steps):
         near = centred.groupBy("cell").agg(F.percentile_approx("d", NEAREST).alias("reach"))
+        near.write.parquet(f"{folder}/reach-{step}")
         path = f"{folder}/estimate-{step}"
-        estimate(centred.join(near, "cell"), F.col("d") <= F.col("reach")).write.parquet(path)
+        estimate(with_groups(centred, spark.read.parquet(f"{folder}/reach-{step}")), F.col("d") <= F.col("reach")).write.parquet(path)
         found = spark.read.parquet(path)
         if last is not None:
             fall = last.select("cell", F.col("log_det").alias("before")).join(found, "cell").agg(F.max(F.col("before") - F.col("log_det")))
             if (fall.first()[0] or 0.0) < 0.01:
                 return found
         last = found
-        centred = rows.join(found, "cell").withColumn("d", distance())
+        centred = with_groups(rows, found).withColumn("d", distance())
     raise RuntimeError(f"the covariance estimates did not settle in {most_steps} steps")
 
 
@@ -224,7 +238,7 @@ def judge(measured: DataFrame, cutoff: float = 30.0) -> DataFrame:
     passed.groupBy("cell", "language").agg(F.count("*").alias("n")).write.parquet(f"{folder}/cells")
     found = minimum_covariance(passed.select(F.explode(F.array("cell", "language")).alias("cell"), *FEATURES), folder)
     leaning(found, spark.read.parquet(f"{folder}/cells")).write.parquet(f"{folder}/leaning")
-    judged = rows.join(spark.read.parquet(f"{folder}/leaning"), "cell", "left").withColumn("distance", distance())
+    judged = with_groups(rows, spark.read.parquet(f"{folder}/leaning"), "left").withColumn("distance", distance())
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True))
     return judged.select(*measured.columns, "distance", kept.alias("kept"))
 

@@ -35,10 +35,11 @@ def path_of(url: Column) -> Column:
 
 def canonical(url: Column) -> Column:
     """One spelling for URLs of the same page: no scheme, ``www.`` or ``m.``, default port, trailing slash,
-    page suffix, fragment or query."""
+    page suffix or fragment. The query stays, as it may name the page."""
     host = F.regexp_replace(F.regexp_replace(host_of(url), r"^(www|m)\.", ""), r":(80|443)$", "")
     path = F.regexp_replace(path_of(url), r"(\.html?|/+)$", "")
-    return F.when(host_of(url) != "", F.concat(host, path))
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]+)", 1)
+    return F.when(host_of(url) != "", F.concat(host, path, query))
 
 
 def _block(key: Column, blocks: int) -> Column:
@@ -78,7 +79,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url_col: str = "url", listed
     ``verdict`` is that of the longest fitting rule; without one it is ``block`` if the canonical
     form of the URL is among those of ``listed``, else ``allow``. A null URL or one without
     ``://`` has an empty host and path and is allowed. Repeated rows stay repeated. The filter has
-    at most ``MOST_BLOCKS`` rows of 16 bytes; a list too long for that passes more URLs on to the
+    at most ``MOST_BLOCKS`` rows of 16 bytes, and only URLs that it does not rule out are joined with the list; a list too long for that passes more URLs on to the
     exact join and changes no verdict.
     """
     keys = listed.select(canonical(F.col(listed_col)).alias("_key")).where(F.col("_key").isNotNull()).distinct()
@@ -88,8 +89,9 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url_col: str = "url", listed
     own = own.withColumn("_page_key", canonical(F.col(url_col))).withColumn("_page_block", _block(F.col("_page_key"), blocks))
     looked = own.join(F.broadcast(bloom), F.col("_page_block") == F.col("_block"), "left")
     wanted = _bits(F.col("_page_key"))
-    possible = F.when(F.col("_bits").bitwiseAND(wanted) == wanted, F.col("_page_key"))  # null: certainly not listed
-    found = looked.withColumn("_possible", possible).join(keys, F.col("_possible") == F.col("_key"), "left")
+    possible = F.coalesce(F.col("_bits").bitwiseAND(wanted) == wanted, F.lit(False))
+    hits = looked.where(possible).join(keys, F.col("_page_key") == F.col("_key"), "left")
+    found = hits.unionByName(looked.where(~possible).withColumn("_key", F.lit(None).cast("string")))  # certainly not listed
     host, path = host_of(F.col(url_col)), path_of(F.col(url_col))
     judged = found.select(
         *own.columns, host.alias("host"), path.alias("path"), F.col("_key").isNotNull().alias("listed")

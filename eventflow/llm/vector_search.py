@@ -63,29 +63,59 @@ def pack_blocks(rows: DataFrame, size: int, most_copies: int | None = None) -> D
     return rows.mapInArrow(run, "dim int, ids binary, vectors binary")
 
 
-def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple]:
+def add_cells(blocks: DataFrame) -> DataFrame:
+    """Add the approximation of each block's vectors: ``cells`` (a byte per component), ``low`` and ``step``.
+
+    A component lies between ``low + cell * step`` and ``step - 1`` above that.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                one = batch.slice(row, 1)
+                vectors = numbers(one.column("vectors")[0]).reshape(-1, one.column("dim")[0].as_py())
+                low = vectors.min(axis=0)
+                step = 1 << max(0, int((vectors.max(axis=0) - low).max()).bit_length() - 8)
+                cells = ((vectors - low) // step).astype(np.uint8)
+                more = [pa.array([cells.tobytes()], pa.binary()), pa.array([low.tobytes()], pa.binary()), pa.array([step], pa.int64())]
+                yield pa.RecordBatch.from_arrays([*one.columns, *more], names=[*one.schema.names, "cells", "low", "step"])
+
+    return blocks.mapInArrow(run, "dim int, ids binary, vectors binary, cells binary, low binary, step bigint")
+
+
+def numbers(packed: pa.BinaryScalar, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), dtype=kind)
+
+
+def upper_bounds(asked: np.ndarray, cells: np.ndarray, low: np.ndarray, step: int) -> np.ndarray:
+    """What the inner product of each query with each vector of a block can be at most, from the cells alone.
+
+    The cells are scanned in single precision; the bounds are raised by the most that this can be off.
+    """
+    scaled = asked * step
+    base = asked @ low + np.maximum(asked, 0).sum(axis=1) * (step - 1)
+    base += np.abs(scaled).sum(axis=1) * 255 * (asked.shape[1] + 2) * 2.0**-23
+    return base[:, None] + scaled.astype(np.float32) @ cells.T.astype(np.float32)
+
+
+def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, bounds: np.ndarray, k: int) -> Iterator[tuple]:
     """(query id, vector id, score) of each query's ``k`` best vectors of a block, its own id left out.
 
-    Components are whole numbers; sums are exact while they stay below 2^53.
+    ``bounds`` are the upper bounds of all scores. Components are whole numbers; sums are exact while
+    they stay below 2^53.
     """
-    low = vectors.min(axis=0)
-    spread = int((vectors.max(axis=0) - low).max())
-    step = 1 << max(0, spread.bit_length() - 8)
-    cells = ((vectors - low) // step).astype(np.uint8)  # the approximation: 8 bits per component
-    exact, asked = vectors.astype(np.float64), queries.astype(np.float64)
-    upper = asked @ low + np.maximum(asked, 0).sum(axis=1) * (step - 1)
-    upper = upper[:, None] + (asked * step) @ cells.T.astype(np.float64)
+    asked = queries.astype(np.float64)
     places = min(len(ids), k + 1)
-    for row, bounds in enumerate(upper):
+    for row, upper in enumerate(bounds):
         reach, best = places * 4, None
         while True:  # read exact vectors in the order of their bounds
             reach = min(reach, len(ids))
-            near = np.argpartition(-bounds, reach - 1)[:reach]
+            near = np.argpartition(-upper, reach - 1)[:reach]
             near = near[ids[near] != query_ids[row]]
-            scores = exact[near] @ asked[row]
+            scores = vectors[near].astype(np.float64) @ asked[row]
             order = np.lexsort((ids[near], -scores))[:k]
             best = near[order], scores[order]
-            unread = np.partition(-bounds, reach)[reach] if reach < len(ids) else np.inf
+            unread = np.partition(-upper, reach)[reach] if reach < len(ids) else np.inf
             if reach == len(ids) or (len(order) == k and best[1][-1] > -unread):
                 break  # nothing unread can reach the kth score, not even as a tie
             reach *= 4
@@ -103,20 +133,21 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_
     own = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<bigint>").alias("vector"), is_query.alias("asks"))
     own = own.where((F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull()))
     groups = max(1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    blocks = pack_blocks(own.select("id", "vector"), VECTORS_PER_BLOCK, k + 1)
+    blocks = add_cells(pack_blocks(own.select("id", "vector"), VECTORS_PER_BLOCK, k + 1))
     blocks = blocks.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(groups)))
     asked = pack_blocks(own.where("asks").select("id", "vector").repartition("id"), QUERIES_PER_BLOCK)
     asked = asked.select("dim", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).withColumn("part", F.col("part").cast("long"))
-    pairs = blocks.join(asked, ["part", "dim"]).select("dim", "ids", "vectors", "query_ids", "queries")
+    pairs = blocks.join(asked, ["part", "dim"]).select("dim", "ids", "vectors", "cells", "low", "step", "query_ids", "queries")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                dim, ids, packed, query_ids, queries = (batch.column(i)[row] for i in range(5))
-                read = lambda x: np.frombuffer(x.as_buffer(), dtype=np.int64)
+                dim, ids, packed, cells, low, step, query_ids, queries = (batch.column(i)[row] for i in range(8))
                 shape = (-1, dim.as_py())
-                found = list(search_block(read(queries).reshape(shape), read(query_ids), read(packed).reshape(shape), read(ids), k))
+                asked = numbers(queries).reshape(shape)
+                bounds = upper_bounds(asked.astype(np.float64), numbers(cells, np.uint8).reshape(shape), numbers(low), step.as_py())
+                found = list(search_block(asked, numbers(query_ids), numbers(packed).reshape(shape), numbers(ids), bounds, k))
                 columns = [pa.array([f[i] for f in found], pa.int64()) for i in range(3)]
                 yield pa.RecordBatch.from_arrays(columns, names=["query_id", "id", "score"])
 

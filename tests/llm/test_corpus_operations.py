@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import zlib
 
 import numpy as np
@@ -231,7 +232,7 @@ def test_fullest_sequence_closes_first():
 def test_urls_follow_the_longest_rule_then_the_list(spark):
     urls = ["http://a.net/x", "https://B.example.net/en/1?q", "http://example.com/de/", "ftp://x.org/fr/#a", "http://bad.org/p/", "http://ok.org/p", "http://a.net", None, "net/"]
     pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls)], "page_id int, url string, verdict string")
-    listed = spark.createDataFrame([("https://www.bad.org/p.html?x=1",), (None,)], "url string")
+    listed = spark.createDataFrame([("https://www.bad.org/p.html",), (None,)], "url string")
     got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages, listed).collect()}
     assert got[0] == ("a.net", "/x", "net/", "block") and got[1] == ("b.example.net", "/en/1", "example.net/en/", "allow")
     assert got[2][2:] == ("example.com/de/", "block") and got[3][2:] == ("org/fr/", "allow")
@@ -302,3 +303,31 @@ def test_tool_calls_are_ordered_checked_and_canonical(spark):
     assert got[2]["errors"] == ["not of type string: query"] and got[3]["errors"] == ["unknown: more"]
     assert got[4]["errors"] == ["needs form a circle", "arguments are not a JSON object"] and "unknown tool" in got[5]["errors"]
     assert got[6]["errors"][0] == "needs an unknown call: lost" and got[7]["errors"] == ["no id"]
+
+
+def test_broken_pages_are_read_in_linear_time():
+    pages = ("<a " * 50_000, "<p x='" * 50_000, "<svg><p>x" * 20_000 + "</svg>", "<!x" * 50_000, "<div>" * 50_000 + "x", "<script" * 50_000)
+    started = time.perf_counter()
+    for html in pages:
+        main_text.blocks(html)
+    assert time.perf_counter() - started < 20  # a quadratic reader needs minutes
+    assert [b.text for b in main_text.blocks("<p title='a > b' class=x>one<p title=it's>two<b three</p><p>four")] == ["one", "two", "four"]
+
+
+def test_urls_that_differ_in_their_query_are_different_pages(spark):
+    listed = spark.createDataFrame([("http://shop.example/item?id=1",)], "url string")
+    urls = ["https://www.shop.example/item?id=1#top", "http://shop.example/item?id=2", "http://shop.example/item", "http://shop.example/item?", None]
+    judged = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls + urls], "url string"), listed, rules=())
+    assert judged.count() == 10
+    assert {r["url"] for r in judged.where("listed").collect()} == {urls[0]} and judged.where("listed").count() == 2
+
+
+def test_bounds_from_cells_are_never_below_the_exact_scores():
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-(2**20), 2**20, (500, 96))
+    low = vectors.min(axis=0)
+    step = 1 << max(0, int((vectors.max(axis=0) - low).max()).bit_length() - 8)
+    asked = rng.integers(-(2**20), 2**20, (40, 96)).astype(np.float64)
+    bounds = vector_search.upper_bounds(asked, ((vectors - low) // step).astype(np.uint8), low, step)
+    exact = asked @ vectors.T
+    assert (bounds >= exact).all() and (bounds - exact).mean() < np.abs(exact).max()
