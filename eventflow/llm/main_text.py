@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from html import unescape
 from typing import NamedTuple
 
@@ -283,6 +283,15 @@ AROUND = {
         '<footer class="site-footer"><p>{}</p><a href="/">{}</a></footer>',
     ),
 }
+#: What menus, notices, link lists and footers commonly say.
+PHRASES = (
+    "Home", "About us", "Contact", "Sign in", "Search", "Menu", "Skip to content", "Privacy policy", "Terms of use", "All rights reserved",
+    "Copyright 2024", "Popular stories", "Related articles", "Read more", "Most read", "Latest news", "Advertisement", "Sponsored",
+    "Share this", "Follow us", "Subscribe to our newsletter", "Your email address", "We use cookies", "Accept all", "Leave a comment",
+    "Powered by", "Categories", "Tags", "Archive", "Next", "Previous", "Back to top",
+)
+#: The share of training pages whose elements have no telling names.
+PLAIN = 0.2
 ARTICLE = ("article", "article", "main", 'div class="content"', 'div class="post entry"', 'div id="article-body"', 'section class="story"')
 PARTS = ("<p>{}</p>",) * 8 + ("<h2>{}</h2>", "<ul><li>{}</li><li>{}</li></ul>", "<blockquote><p>{}</p></blockquote>", "<p><b>{}<br><p>{}</p>")
 
@@ -290,22 +299,29 @@ PARTS = ("<p>{}</p>",) * 8 + ("<h2>{}</h2>", "<ul><li>{}</li><li>{}</li></ul>",
 def training_page(texts: list[str], rng: np.random.Generator) -> str:
     """A page of random layout with sampled texts; its article is marked data-main."""
 
-    def fill(layout: str) -> str:
+    plain = rng.random() < PLAIN
+    paragraph = "div" if plain and rng.random() < 0.5 else "p"
+
+    def fill(layout: str, texts: Sequence[str] = texts) -> str:
+        if plain:
+            layout = re.sub(r' (?:class|id)="[^"]*"', "", layout)
+            layout = re.sub(r"(</?)(?:nav|header|footer|aside|section)\b", r"\1div", layout)
+            layout = re.sub(r"(</?)p\b", rf"\1{paragraph}", layout)
         return re.sub(r"\{\}", lambda _: texts[rng.integers(len(texts))], layout)
 
     def some(kind: str, most: int) -> list[str]:
         layouts = AROUND[kind]
-        return [fill(layouts[i]) for i in rng.permutation(len(layouts))[: rng.integers(most + 1)]]
+        return [fill(layouts[i], PHRASES if plain else texts) for i in rng.permutation(len(layouts))[: rng.integers(most + 1)]]
 
     body = [fill(PARTS[rng.integers(len(PARTS))]) for _ in range(int(np.exp(rng.uniform(0, 4.2))))]
     for extra in some("inside", 1):
         body.insert(rng.integers(len(body) + 1), re.sub(r"^<(\w+)", r'<\1 data-main="0"', extra))
-    wrap = ARTICLE[rng.integers(len(ARTICLE))]
+    wrap = "div" if plain else ARTICLE[rng.integers(len(ARTICLE))]
     main = f'<{wrap} data-main="1">{fill("<h1>{}</h1>") if rng.random() < 0.8 else ""}{"".join(body)}</{wrap.split()[0]}>'
     return f"<html><body>{''.join(some('before', 3))}{main}{''.join(some('after', 4))}</body></html>"
 
 
-def train_reader(pages: DataFrame, html_col: str = "html", sample: int = 200, made: int = 1500, seed: int = 1) -> Reader:
+def train_reader(pages: DataFrame, html_col: str = "html", sample: int = 200, made: int = 2000, seed: int = 1) -> Reader:
     """Train on ``made`` pages of random layout, with texts from at most ``sample`` pages of the table."""
     rows = pages.where(F.length(html_col) > 0).select(html_col).limit(sample).collect()
     texts = [b.text[:600] for r in rows for b in blocks(r[0])] or ["text"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import random
 import time
 import zlib
@@ -308,8 +309,8 @@ def test_tool_calls_are_ordered_checked_and_canonical(spark):
 def test_broken_pages_are_read_in_linear_time():
     pages = ("<a " * 50_000, "<p x='" * 50_000, "<svg><p>x" * 20_000 + "</svg>", "<!x" * 50_000, "<div>" * 50_000 + "x", "<script" * 50_000)
     started = time.perf_counter()
-    for html in pages:
-        main_text.blocks(html)
+    for page in pages:
+        main_text.blocks(page)
     assert time.perf_counter() - started < 20  # a quadratic reader needs minutes
     assert [b.text for b in main_text.blocks("<p title='a > b' class=x>one<p title=it's>two<b three</p><p>four")] == ["one", "two", "four"]
 
@@ -331,3 +332,12 @@ def test_bounds_from_cells_are_never_below_the_exact_scores():
     bounds = vector_search.upper_bounds(asked, ((vectors - low) // step).astype(np.uint8), low, step)
     exact = asked @ vectors.T
     assert (bounds >= exact).all() and (bounds - exact).mean() < np.abs(exact).max()
+
+
+def test_main_text_of_a_page_without_telling_names(spark, tables_dir):
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    texts = [b.text for r in pages.orderBy("page_id").limit(50).collect() for b in main_text.blocks(r["html"] or "") if 150 < len(b.text) < 600][:4]
+    article = "".join(f"<p>{html.escape(t)}</p>" for t in texts)
+    page = f"<div><a href='/'>Home</a> <a href='/'>World</a></div><div>{article}</div><div><div>Popular stories</div><a href='/x'>Ten tips</a></div><div>All rights reserved</div>"
+    own = spark.createDataFrame([(1, page)], "page_id int, html string")
+    assert main_text.extract(own, main_text.train_reader(pages)).first()["text"].split("\n") == texts
