@@ -1,90 +1,52 @@
 """Exact top-k search by inner product with vector-approximation files.
 
-Every block of vectors is stored twice: as cells, one byte per component, and exactly. A query
-scans the cells, which bound each inner product from both sides, and then reads exact vectors in
-the order of their bounds until no unread one can enter its k best. Blocks of queries meet blocks
-of vectors, so neither side is ever held whole by one task.
+Slices of vectors meet slices of queries, so neither side is ever held whole by one task, however
+large the table is. In each meeting the vectors are held twice: as cells, one byte per component, and
+exactly. A query scans the cells, which bound each inner product from both sides, and then reads exact
+vectors in the order of their bounds until no unread one can enter its k best.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventflow.llm.batches import table
 
-VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 16_384, 512
+#: Components in a slice of vectors or queries, and queries whose bounds are held at once.
+COMPONENTS_PER_SLICE, QUERIES_PER_SCAN = 1 << 20, 512
 
 
-def pack_blocks(rows: DataFrame, size: int, most_copies: int | None = None) -> DataFrame:
-    """Rows (``id`` bigint, ``vector`` array of bigint) packed where they lie into blocks of one dimension.
+def vector_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ``id`` column and the ``vector`` column (of one length) as a matrix."""
+    flat = np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in rows.column("vector").chunks])
+    return rows.column("id").to_numpy(), flat.reshape(rows.num_rows, -1)
 
-    With ``most_copies``, only that many of the least ids of equal vectors in a block are packed:
-    equal vectors score alike, so further copies cannot enter a result of that many places.
-    Returns ``dim``, ``ids`` and ``vectors``, both packed as 64-bit integers.
-    """
-
-    def pack(ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
-        if most_copies:
-            order = np.lexsort((ids, *vectors.T))
-            ids, vectors = ids[order], vectors[order]
-            fresh = np.concatenate([[True], (vectors[1:] != vectors[:-1]).any(axis=1)])
-            first = np.maximum.accumulate(np.where(fresh, np.arange(len(ids)), 0))
-            held = np.arange(len(ids)) - first < most_copies
-            ids, vectors = ids[held], vectors[held]
-        data = [pa.array([vectors.shape[1]], pa.int32()), pa.array([ids.tobytes()], pa.binary()), pa.array([vectors.tobytes()], pa.binary())]
-        return pa.RecordBatch.from_arrays(data, names=["dim", "ids", "vectors"])
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-        for batch in batches:
-            lengths = pc.list_value_length(batch.column("vector"))
-            for dim in lengths.unique().to_pylist():
-                some = batch.filter(pc.equal(lengths, dim))
-                vectors = some.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
-                parts = waiting.setdefault(dim, [])
-                parts.append((some.column("id").to_numpy(), vectors.astype(np.int64)))
-                if sum(len(i) for i, _ in parts) >= size:
-                    ids, vectors = (np.concatenate(x) for x in zip(*parts, strict=True))
-                    full = len(ids) // size * size
-                    for at in range(0, full, size):
-                        yield pack(ids[at : at + size], vectors[at : at + size])
-                    waiting[dim] = [(ids[full:], vectors[full:])] if full < len(ids) else []
-        for parts in waiting.values():
-            if parts:
-                yield pack(*(np.concatenate(x) for x in zip(*parts, strict=True)))
-
-    return rows.mapInArrow(run, "dim int, ids binary, vectors binary")
-
-
-def add_cells(blocks: DataFrame) -> DataFrame:
-    """Add the approximation of each block's vectors: ``cells`` (a byte per component), ``low`` and ``step``.
 
-    A component lies between ``low + cell * step`` and ``step - 1`` above that.
-    """
+def drop_copies(ids: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Only the ``most`` least ids of equal vectors: they score alike, so further ones cannot enter a result of that many places."""
+    order = np.lexsort((ids, *vectors.T))
+    ids, vectors = ids[order], vectors[order]
+    fresh = np.concatenate([[True], (vectors[1:] != vectors[:-1]).any(axis=1)])
+    first = np.maximum.accumulate(np.where(fresh, np.arange(len(ids)), 0))
+    held = np.arange(len(ids)) - first < most
+    return ids[held], vectors[held]
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                one = batch.slice(row, 1)
-                vectors = numbers(one.column("vectors")[0]).reshape(-1, one.column("dim")[0].as_py())
-                low = vectors.min(axis=0)
-                step = 1 << max(0, int((vectors.max(axis=0) - low).max()).bit_length() - 8)
-                cells = ((vectors - low) // step).astype(np.uint8)
-                more = [pa.array([cells.tobytes()], pa.binary()), pa.array([low.tobytes()], pa.binary()), pa.array([step], pa.int64())]
-                yield pa.RecordBatch.from_arrays([*one.columns, *more], names=[*one.schema.names, "cells", "low", "step"])
 
-    return blocks.mapInArrow(run, "dim int, ids binary, vectors binary, cells binary, low binary, step bigint")
+def approximate(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The approximation of vectors: ``cells`` (a byte per component), ``low`` and ``step``.
 
-
-def numbers(packed: pa.BinaryScalar, kind: type = np.int64) -> np.ndarray:
-    return np.frombuffer(packed.as_buffer(), dtype=kind)
+    A component lies between ``low + cell * step`` and ``step - 1`` above that.
+    """
+    low = vectors.min(axis=0)
+    step = 1 << max(0, int((vectors.max(axis=0) - low).max()).bit_length() - 8)
+    return ((vectors - low) // step).astype(np.uint8), low, step
 
 
 def upper_bounds(asked: np.ndarray, cells: np.ndarray, low: np.ndarray, step: int) -> np.ndarray:
@@ -131,27 +93,33 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_
     compared. Returns query_id, rank (from 1), ``id_col`` and score; other columns are not read.
     """
     own = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<bigint>").alias("vector"), is_query.alias("asks"))
-    own = own.where((F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull()))
-    groups = max(1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    blocks = add_cells(pack_blocks(own.select("id", "vector"), VECTORS_PER_BLOCK, k + 1))
-    blocks = blocks.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(groups)))
-    asked = pack_blocks(own.where("asks").select("id", "vector").repartition("id"), QUERIES_PER_BLOCK)
-    asked = asked.select("dim", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).withColumn("part", F.col("part").cast("long"))
-    pairs = blocks.join(asked, ["part", "dim"]).select("dim", "ids", "vectors", "cells", "low", "step", "query_ids", "queries")
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                dim, ids, packed, cells, low, step, query_ids, queries = (batch.column(i)[row] for i in range(8))
-                shape = (-1, dim.as_py())
-                asked = numbers(queries).reshape(shape)
-                bounds = upper_bounds(asked.astype(np.float64), numbers(cells, np.uint8).reshape(shape), numbers(low), step.as_py())
-                found = list(search_block(asked, numbers(query_ids), numbers(packed).reshape(shape), numbers(ids), bounds, k))
-                columns = [pa.array([f[i] for f in found], pa.int64()) for i in range(3)]
-                yield pa.RecordBatch.from_arrays(columns, names=["query_id", "id", "score"])
-
-    found = pairs.mapInArrow(run, "query_id bigint, id bigint, score bigint")
+    own = own.where((F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull())).withColumn("dim", F.size("vector"))
+    sizes = own.agg(F.sum("dim"), F.sum(F.when(F.col("asks"), F.col("dim")))).first()
+    vector_slices, query_slices = (max(1, math.ceil((size or 0) / COMPONENTS_PER_SLICE)) for size in sizes)
+
+    def sliced(rows: DataFrame, own_slice: str, slices: int, other_slice: str, others: int) -> DataFrame:
+        """Each row in its own slice, once for every slice of the other side."""
+        meets = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other_slice)
+        return rows.select("dim", F.pmod(F.xxhash64("id"), F.lit(slices)).cast("int").alias(own_slice), "id", "vector", meets)
+
+    keys = ["dim", "vector_slice", "query_slice"]
+    held = sliced(own, "vector_slice", vector_slices, "query_slice", query_slices).groupBy(*keys)
+    asked = sliced(own.where("asks"), "query_slice", query_slices, "vector_slice", vector_slices).groupBy(*keys)
+
+    def run(some: pa.Table, asking: pa.Table) -> pa.Table:
+        found = []
+        if some.num_rows and asking.num_rows:
+            ids, exact = drop_copies(*vector_arrays(some), k + 1)
+            cells, low, step = approximate(exact)
+            query_ids, queries = vector_arrays(asking)
+            for at in range(0, len(queries), QUERIES_PER_SCAN):
+                part = queries[at : at + QUERIES_PER_SCAN]
+                bounds = upper_bounds(part.astype(np.float64), cells, low, step)
+                found.extend(search_block(part, query_ids[at : at + QUERIES_PER_SCAN], exact, ids, bounds, k))
+        columns = [pa.array([f[i] for f in found], pa.int64()) for i in range(3)]
+        return pa.table(columns, names=["query_id", "id", "score"])
+
+    found = held.cogroup(asked).applyInArrow(run, "query_id bigint, id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     best = found.withColumn("rank", rank).where(F.col("rank") <= k)
     return best.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -43,6 +43,21 @@ def test_vector_search_equals_brute_force_with_ties_copies_and_nulls(spark):
     assert vector_search.top_k(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_vector_search_meets_slice_by_slice_and_sends_no_side_whole(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "COMPONENTS_PER_SLICE", 320)
+    matrix = np.random.default_rng(4).integers(-300, 300, (400, 8))
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(matrix.tolist())], "vec_id long, vector array<long>")
+    result = vector_search.top_k(df, F.col("vec_id") % 4 == 0, 5)
+    rows = result.collect()
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in rows}
+    assert len(got) == len(rows) == 500
+    for q in range(0, 400, 4):
+        scores = matrix @ matrix[q]
+        best = sorted((i for i in range(400) if i != q), key=lambda i: (-scores[i], i))[:5]
+        assert [got[q, place] for place in range(1, 6)] == [(i, scores[i]) for i in best]
+    assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_link_copies_and_edits_and_leave_others_alone(spark):
     base = words(1, 120)
     edited = [" ".join(base[:60] + ["changed"] + base[61:]), " ".join(base).upper() + "!"]
