@@ -24,6 +24,11 @@ def _bucket(time_col: str, bucket_ms: int) -> Column:
     return t - F.pmod(t, F.lit(bucket_ms))
 
 
+def deal_out(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Rows of equal ``keys`` together, in ``tasks`` parts or as many as Spark chooses."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def sessions(
     events: DataFrame,
     key: str = "user_id",
@@ -31,11 +36,14 @@ def sessions(
     gap_ms: int = SESSION_GAP_MS,
     bucket_ms: int = HOUR_MS,
     purchase_type: str | None = "purchase",
+    drop_copies: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per session: key, session_start, session_end, events (and purchases).
 
     A session of a key ends where the next event's time exceeds the previous one by more than
-    ``gap_ms``; events with equal times share a session.
+    ``gap_ms``; events with equal times share a session. With ``drop_copies``, rows equal in all
+    columns are one event.
 
     Sessions are first built per (key, time bucket) with Spark's session windows, so the
     shuffle is keyed by time as well as by key. With buckets at least ``gap_ms`` wide, a
@@ -43,14 +51,17 @@ def sessions(
     ends within ``gap_ms`` of its end, into the first session of the next bucket that starts
     within ``gap_ms`` of its start. Only those boundary pieces - at most two per key and
     bucket, however many events the key has - are ordered per key and merged.
+
+    One shuffle serves everything within a bucket, copies included. ``tasks`` sets how many tasks
+    share each shuffle; choose it by the number of events to bound the memory of one task.
     """
     if bucket_ms < gap_ms:
         raise ValueError("time buckets must be at least as wide as the session gap")
-    t = F.col(time_col)
-    bucketed = events.select(
+    bucketed = deal_out(events.withColumn("_b", _bucket(time_col, bucket_ms)), tasks, key, "_b")
+    bucketed = (bucketed.distinct() if drop_copies else bucketed).select(
         key,
-        t.alias("_t"),
-        _bucket(time_col, bucket_ms).alias("_b"),
+        F.col(time_col).alias("_t"),
+        "_b",
         (F.col("type") == purchase_type).alias("_buy") if purchase_type is not None else F.lit(False).alias("_buy"),
     )
     # session windows merge when one starts at or before the previous one's end, so a window of
@@ -63,13 +74,16 @@ def sessions(
         F.count(F.lit(1)).alias("_n"),
         F.count(F.when(F.col("_buy"), 1)).alias("_p"),
     ).drop("session_window")
-    at_boundary = (F.col("_s") - F.col("_b") <= gap_ms) | (F.lit(bucket_ms) - (F.col("_e") - F.col("_b")) <= gap_ms)
-    # Both branches below read the same pieces; a null-safe flag keeps the optimizer from
-    # inferring different filters for them, so the shuffle feeding the pieces is computed once
-    # and reused.
-    pieces = pieces.withColumn("_edge", F.coalesce(at_boundary, F.lit(True)))
-    inner = pieces.where(~F.col("_edge"))
-    edge = pieces.where(F.col("_edge"))
+    inner = None
+    if bucket_ms > 2 * gap_ms:  # in narrower buckets every piece is near a boundary
+        at_boundary = (F.col("_s") - F.col("_b") <= gap_ms) | (F.lit(bucket_ms) - (F.col("_e") - F.col("_b")) <= gap_ms)
+        # Both branches below read the same pieces; a null-safe flag keeps the optimizer from
+        # inferring different filters for them, so the shuffle feeding the pieces is computed once
+        # and reused.
+        pieces = pieces.withColumn("_edge", F.coalesce(at_boundary, F.lit(True)))
+        inner = pieces.where(~F.col("_edge"))
+        pieces = pieces.where(F.col("_edge"))
+    edge = deal_out(pieces, tasks, key)
     order = Window.partitionBy(key).orderBy("_s", "_e")
     reach = F.max("_e").over(order.rowsBetween(Window.unboundedPreceding, -1))
     edge = edge.withColumn("_new", F.when(reach.isNull() | (F.col("_s") - reach > gap_ms), 1).otherwise(0))
@@ -77,7 +91,9 @@ def sessions(
     merged = edge.groupBy(key, "_sid").agg(
         F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_n").alias("_n"), F.sum("_p").alias("_p")
     )
-    both = inner.select(key, "_s", "_e", "_n", "_p").unionByName(merged.select(key, "_s", "_e", "_n", "_p"))
+    both = merged.select(key, "_s", "_e", "_n", "_p")
+    if inner is not None:
+        both = both.unionByName(inner.select(key, "_s", "_e", "_n", "_p"))
     cols = [
         key,
         F.col("_s").alias("session_start"),

@@ -26,7 +26,7 @@ from eventflow.operators.windows import (
     tumbling_counts,
     utc_day,
 )
-from eventflow.session import work_path
+from eventflow.session import tasks_for, work_path
 from eventflow.sources.generator import EVENT_TYPES, URLS
 from eventflow.sources.tables import EVENT_COLUMNS, landed_events
 
@@ -92,7 +92,8 @@ def sliding_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per user split at gaps of more than thirty minutes, with event and purchase counts."""
-    return sessions(_events(spark, tables_dir)).select(
+    events = landed_events(spark, tables_dir).select(*EVENT_COLUMNS)
+    return sessions(events, drop_copies=True, tasks=tasks_for(spark, events.count())).select(
         "user_id", "session_start", "session_end", "events", "purchases"
     )
 

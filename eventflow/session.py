@@ -9,6 +9,7 @@ test session, is a private folder created and registered in its place.
 from __future__ import annotations
 
 import logging
+import math
 import tempfile
 import uuid
 
@@ -16,6 +17,9 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
+#: Rows of a table that one task holds or orders at a time.
+ROWS_PER_TASK = 250_000
+
 
 def build_session(app_name: str = "eventflow", master: str | None = None, **conf: str) -> SparkSession:
     """A session with the settings the jobs assume: UTC time, AQE, Arrow, no web UI."""
@@ -51,6 +55,11 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks share ``rows``, so that the memory of one task does not grow with the table."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path for one run of a job, under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/eventflow/{name}-{uuid.uuid4().hex[:12]}"
