@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.operators.sessions import HOUR_MS, SESSION_GAP_MS
+from eventflow.operators.sessions import HOUR_MS, SESSION_GAP_MS, deal_out
 
 EVENT_ORDER = ("ts", "id", "url", "type")
 
@@ -20,14 +20,17 @@ def _far(later: str, earlier: Column, gap_ms: int) -> Column:
     return F.coalesce(F.try_subtract(F.col(later), earlier) > gap_ms, F.lit(True))
 
 
-def user_paths(events: DataFrame, goal: str = "purchase", gap_ms: int = SESSION_GAP_MS, bucket_ms: int = HOUR_MS) -> DataFrame:
+def user_paths(
+    events: DataFrame, goal: str = "purchase", gap_ms: int = SESSION_GAP_MS, bucket_ms: int = HOUR_MS, tasks: int | None = None
+) -> DataFrame:
     """``user_id`` and ``urls`` of every event of type ``goal``: the session's pages since the goal before it.
 
     A session ends where the next event is more than ``gap_ms`` later. A page directly repeated counts
-    once. Rows equal in all columns are one event.
+    once. Rows equal in all columns are one event. ``tasks`` sets how many tasks share each shuffle;
+    choose it by the number of events to bound the memory of one task.
     """
     bucketed = events.select("user_id", *EVENT_ORDER, F.floor(F.col("ts") / F.lit(float(bucket_ms))).alias("_b"))
-    bucketed = bucketed.repartition("user_id", "_b").distinct()  # one shuffle serves everything within a bucket
+    bucketed = deal_out(bucketed, tasks, "user_id", "_b").distinct()  # one shuffle serves everything within a bucket
     order = Window.partitionBy("user_id", "_b").orderBy(*EVENT_ORDER)
     starts = (F.lag("type").over(order) == goal) | _far("ts", F.lag("ts").over(order), gap_ms)
     marked = bucketed.withColumn("_new", starts).withColumn("_before", F.lag("url").over(order))
@@ -42,7 +45,7 @@ def user_paths(events: DataFrame, goal: str = "purchase", gap_ms: int = SESSION_
     )
     # the first piece of a bucket may go on from the bucket before, an open one may go on into the next
     within = pieces.where((F.col("_piece") > 1) & F.col("reached")).select("user_id", "urls")
-    edges = pieces.where((F.col("_piece") == 1) | ~F.col("reached"))
+    edges = deal_out(pieces.where((F.col("_piece") == 1) | ~F.col("reached")), tasks, "user_id")
     along = Window.partitionBy("user_id").orderBy("_b", "_piece")
     edges = edges.withColumn("_new", F.lag("reached").over(along) | _far("start", F.lag("end").over(along), gap_ms))
     repeats = ~F.col("_new") & (F.get("urls", F.lit(0)) == F.lag("last_url").over(along))

@@ -176,7 +176,8 @@ def purchase_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def purchase_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The page paths on which users reach a purchase within a session, with their purchases and users."""
-    return path_counts(user_paths(landed_events(spark, tables_dir)))
+    events = landed_events(spark, tables_dir)
+    return path_counts(user_paths(events, tasks=tasks_for(spark, events.count())))
 
 
 def weekly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

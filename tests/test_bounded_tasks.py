@@ -22,7 +22,7 @@ def tables(spark):
     return root
 
 
-@pytest.mark.parametrize("job", [landed.user_sessions])
+@pytest.mark.parametrize("job", [landed.user_sessions, landed.purchase_paths])
 def test_more_events_are_ordered_by_more_tasks(spark, tables, job, monkeypatch):
     few = spark_rows(job(spark, tables))
     monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
