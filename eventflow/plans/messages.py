@@ -25,7 +25,7 @@ from eventflow.operators.payloads import (
     key_messages as shape_messages,
 )
 from eventflow.operators.sketches import quantiles_by
-from eventflow.session import work_path
+from eventflow.session import tasks_for, work_path
 from eventflow.sources.generator import EVENT_TYPES, generate_event_stream, generate_events
 from eventflow.sources.registry import schema_text
 from eventflow.sources.tables import EVENT_COLUMNS, landed_events, read_table, schema_registry, table_path
@@ -315,9 +315,9 @@ def avro_export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generate_events_like_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As many seeded click events as the landed table holds, spread over the default parallelism."""
+    """As many seeded click events as the landed table holds, spread over as many tasks as they need."""
     n = landed_events(spark, tables_dir).count()
-    return generate_events(spark, n, partitions=spark.sparkContext.defaultParallelism)
+    return generate_events(spark, n, partitions=tasks_for(spark, n))
 
 
 def generate_event_stream_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,7 +340,7 @@ def generate_event_stream_run(spark: SparkSession, tables_dir: str) -> DataFrame
 def generate_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load generator: as many seeded click events as the landed table holds, published to ``test``."""
     n = landed_events(spark, tables_dir).count()
-    events = generate_events(spark, n, partitions=spark.sparkContext.defaultParallelism)
+    events = generate_events(spark, n, partitions=tasks_for(spark, n))
     messages = shape_messages(events, topic_schema(spark, tables_dir, CLICK_TOPIC), topic=CLICK_TOPIC)
     transport = work_path(spark, "generated")
     publish(messages, transport)

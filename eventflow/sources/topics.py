@@ -10,15 +10,19 @@ its own folders. With a broker, ``read_topics(..., kafka_servers=...)`` and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.session import is_file, path_exists
+from eventflow.session import is_file, path_exists, tasks_for
 from eventflow.sources.tables import MESSAGE_COLUMNS, MESSAGE_KEY, MESSAGE_SCHEMA
 
+#: Messages numbered together: small beside a task's share, so that tasks get about equal ones.
+ROWS_PER_BUCKET = 10_000
+
 
 def _topic_list(topics: Iterable[str]) -> list[str]:
     seen: list[str] = []
@@ -106,6 +110,7 @@ def assign_offsets(
     partitions: int,
     existing: DataFrame | None = None,
     buckets: int = 64,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Give each message a partition and a consecutive offset, as a broker would on append.
 
@@ -119,7 +124,8 @@ def assign_offsets(
     with a count, so a message stored many times is one row however often it repeats. Within a
     bucket the distinct messages are numbered by a window ordered by their content, and a small
     table of bucket sizes (topics x partitions x buckets rows, broadcast) gives each bucket its
-    first offset.
+    first offset. ``tasks`` sets how many tasks share the numbering; more messages need more buckets
+    and tasks for the memory of one task to stay the same.
     """
     has_ts = "msg_ts" in messages.columns
     ts = F.col("msg_ts") if has_ts else F.current_timestamp()
@@ -136,7 +142,8 @@ def assign_offsets(
         bases = bases.join(end_offsets(existing), ["topic", "partition"], "left").withColumn(
             "_base", F.col("_base") + F.coalesce("end_offset", F.lit(0))
         )
-    copies = tagged.repartition(*slot).groupBy(*slot, "key", "value", "msg_ts").agg(F.count(F.lit(1)).alias("_m"))
+    dealt = tagged.repartition(tasks, *slot) if tasks else tagged.repartition(*slot)
+    copies = dealt.groupBy(*slot, "key", "value", "msg_ts").agg(F.count(F.lit(1)).alias("_m"))
     content = F.xxhash64("key", "value", "msg_ts")
     within = Window.partitionBy(*slot).orderBy(content, "key", "value", "msg_ts").rowsBetween(Window.unboundedPreceding, -1)
     numbered = copies.withColumn("_start", F.coalesce(F.sum("_m").over(within), F.lit(0)))
@@ -188,12 +195,14 @@ def publish(
     existing = None
     if path_exists(spark, transport):
         existing = spark.read.schema(MESSAGE_SCHEMA).parquet(transport).select("topic", "partition", "offset")
-    # Offsets take two passes over the messages (bucket sizes, then numbering); keeping the
-    # input on the executors spares computing it twice. The numbering depends only on the
+    # Offsets take three passes over the messages (count, bucket sizes, then numbering); keeping the
+    # input on the executors spares computing it again. The numbering depends only on the
     # data, so a partition recomputed after a lost executor gets the same offsets.
     source = messages.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        assign_offsets(source, partitions, existing).write.mode("append").partitionBy("topic").parquet(transport)
+        rows = source.count()
+        buckets = max(64, math.ceil(rows / partitions / ROWS_PER_BUCKET))
+        assign_offsets(source, partitions, existing, buckets, tasks_for(spark, rows)).write.mode("append").partitionBy("topic").parquet(transport)
     finally:
         source.unpersist()
     return None

@@ -7,8 +7,9 @@ import tempfile
 import pytest
 
 from eventflow import session
-from eventflow.plans import landed
+from eventflow.plans import landed, messages
 from tests.conftest import spark_rows
+from tests.test_avro_codec import EVENT
 
 MINUTE = 60_000
 
@@ -30,3 +31,12 @@ def test_more_events_are_ordered_by_more_tasks(spark, tables, job, monkeypatch):
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert plan.count(", 64), REPARTITION_BY_NUM") >= 2
     assert spark_rows(result) == few
+
+
+def test_more_generated_events_are_published_by_more_tasks(spark, tables, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(messages, "topic_schema", lambda *_: EVENT)
+    assert messages.generate_events_like_landed(spark, tables).rdd.getNumPartitions() == 64
+    published = messages.generate_and_publish(spark, tables)
+    assert published.count() == published.select("partition", "offset").distinct().count() == 320
+    assert len(published.inputFiles()) > 8
