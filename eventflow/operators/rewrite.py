@@ -24,6 +24,8 @@ from eventflow.sources.catalog import point_table_at, table_location
 from eventflow.streaming.ingest import land_rows
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
+#: Ranges whose bounds reach a scan one by one; more are merged for the scan.
+PUSHED_RANGES = 32
 
 
 def append_parquet(rows: DataFrame, target: str) -> bool:
@@ -107,17 +109,59 @@ def erase_user_messages(spark: SparkSession, table: str, versions: str, user: st
     return True
 
 
-def replace_folder(rows: DataFrame, final_dir: str) -> None:
-    """Write ``rows`` to ``final_dir``, moving an earlier folder of that name aside first."""
+def move_aside(spark: SparkSession, folder: str) -> None:
+    """Move ``folder``, if it exists, into ``_replaced`` beside it."""
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    if path_exists(spark, folder) and not rename_path(spark, folder, f"{parent}/_replaced/{name}-{uuid.uuid4().hex[:12]}"):
+        raise OSError(f"could not move {folder} aside")
+
+
+def replace_ranges(rows: DataFrame, ranges: dict[int, tuple[int, int]], target: str) -> None:
+    """Write ``rows`` (with ``partition`` and ``offset``) into one folder per range, in place of earlier output of these ranges.
+
+    One job writes all ranges, however many there are; a large range is shared by several tasks. A
+    range without rows keeps no folder, unless no range has any: then the first one shows the columns.
+    """
     spark = rows.sparkSession
-    parent, name = final_dir.rstrip("/").rsplit("/", 1)
-    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(staging)
-    if path_exists(spark, final_dir):
-        if not rename_path(spark, final_dir, f"{parent}/_replaced/{name}-{uuid.uuid4().hex[:12]}"):
-            raise OSError(f"could not move {final_dir} aside")
-    if not rename_path(spark, staging, final_dir):
-        raise OSError(f"could not move {staging} to {final_dir}")
+    staging = f"{target}/_staging/{uuid.uuid4().hex[:12]}"
+    named = rows.join(F.broadcast(range_table(spark, ranges)), "partition")
+    folder = F.concat_ws("-", "partition", "_from", "_until")
+    named = named.select(*rows.columns, folder.alias("range")).repartitionByRange("partition", "offset")
+    named.write.partitionBy("range").parquet(staging)
+    found = False
+    for partition, (lo, hi) in sorted(ranges.items()):
+        name = range_folder(partition, lo, hi)
+        move_aside(spark, f"{target}/{name}")
+        if path_exists(spark, f"{staging}/{name}"):
+            found = True
+            if not rename_path(spark, f"{staging}/{name}", f"{target}/{name}"):
+                raise OSError(f"could not move {staging}/{name} to {target}")
+    if ranges and not found:
+        partition, (lo, hi) = min(ranges.items())
+        rows.limit(0).write.parquet(f"{target}/{range_folder(partition, lo, hi)}")
+
+
+def range_table(spark: SparkSession, ranges: dict[int, tuple[int, int]]) -> DataFrame:
+    """The ranges as rows: ``partition``, ``_from`` and ``_until``."""
+    return spark.createDataFrame([(p, lo, hi) for p, (lo, hi) in sorted(ranges.items())], "partition int, _from long, _until long")
+
+
+def select_ranges(messages: DataFrame, ranges: dict[int, tuple[int, int]]) -> DataFrame:
+    """The messages at offsets ``[lo, hi)`` of each partition.
+
+    Up to ``PUSHED_RANGES`` ranges reach the Parquet scan as they are. Of more, the scan gets the bounds
+    of groups of nearby ranges, and a join with the ranges leaves out the rest.
+    """
+    if len(ranges) <= PUSHED_RANGES:
+        return messages.where(range_filter(ranges))
+    nearby = sorted(ranges.values())
+    size = math.ceil(len(nearby) / PUSHED_RANGES)
+    near = F.lit(False)
+    for at in range(0, len(nearby), size):
+        group = nearby[at : at + size]
+        near = near | ((F.col("offset") >= group[0][0]) & (F.col("offset") < max(hi for _, hi in group)))
+    joined = messages.where(near).join(F.broadcast(range_table(messages.sparkSession, ranges)), "partition")
+    return joined.where((F.col("offset") >= F.col("_from")) & (F.col("offset") < F.col("_until"))).select(*messages.columns)
 
 
 def range_filter(ranges: dict[int, tuple[int, int]]):

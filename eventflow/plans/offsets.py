@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventflow.operators import offsets as ops
 from eventflow.operators.payloads import decode_distinct
 from eventflow.session import work_path
-from eventflow.operators.rewrite import range_filter, range_folder, replace_folder
+from eventflow.operators.rewrite import replace_ranges, select_ranges
 from eventflow.plans.messages import CLICK_TOPIC, topic_schema
 from eventflow.sources.tables import messages, offset_log, table_path
 from eventflow.sources.topics import read_topics
@@ -117,16 +117,14 @@ def backfill(
 ) -> str:
     """Re-ingest offsets ``[lo, hi)`` of each partition of ``topic`` into ``target``.
 
-    Only the given ranges are read (the range predicate reaches the Parquet scan). Each range
-    lands in its own folder, which replaces any earlier output of the same range, so running a
-    backfill twice leaves every row once. Null or undecodable payloads are left out.
+    Only the given ranges are decoded (their bounds reach the Parquet scan). Each range lands in
+    its own folder, which replaces any earlier output of the same range, so running a backfill
+    twice leaves every row once. One job writes all ranges. Null or undecodable payloads are left out.
     """
-    msgs = read_topics(spark, transport, [topic]).where(range_filter(ranges))
+    msgs = select_ranges(read_topics(spark, transport, [topic]), ranges)
     rows = decode_distinct(msgs, schema_json, keep=("partition", "offset")).persist()
     try:
-        for partition, (lo, hi) in sorted(ranges.items()):
-            part = rows.where((F.col("partition") == partition) & (F.col("offset") >= lo) & (F.col("offset") < hi))
-            replace_folder(part, f"{target}/{range_folder(partition, lo, hi)}")
+        replace_ranges(rows, ranges, target)
     finally:
         rows.unpersist()
     return target

@@ -119,3 +119,23 @@ def test_backfill_twice_leaves_each_row_once(spark):
     expect = sorted((i % 2, i) for i in range(40) if ranges[i % 2][0] <= i < ranges[i % 2][1])
     assert sorted((r[0], r[1]) for r in got) == expect
     assert spark.read.parquet(f"{root}/target").where(F.col("offset") == 5).count() == 1
+
+
+def test_backfill_writes_many_ranges_in_one_job(spark):
+    root = tempfile.mkdtemp(prefix="backfill-test-")
+    transport = f"{root}/topic"
+    os.makedirs(transport)
+    put_file(transport, "f0.parquet", [message(i, partition=i % 60) for i in range(600)])
+    ranges = {p: (p + 60, p + 240) for p in range(50)} | {70: (0, 9)}
+    counted = []
+    for turn in range(2):
+        group = f"backfill-{uuid.uuid4().hex[:8]}"
+        spark.sparkContext.setJobGroup(group, "backfill")
+        backfill(spark, transport, "test", ranges, EVENT, f"{root}/target")
+        counted.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/target").select("partition", "offset").collect())
+    assert got == sorted((i % 60, i) for i in range(600) if i % 60 < 50 and i % 60 + 60 <= i < i % 60 + 240)
+    assert max(counted) < 15
+    backfill(spark, transport, "test", {0: (1, 3)}, EVENT, f"{root}/none")  # a range without messages
+    assert spark.read.parquet(f"{root}/none").count() == 0
