Compute each batch of stream changes once

Symptom: stream_session_windows ran its whole stateful step twice per batch.
Evidence: a test for an empty batch ran the sessions of all users in a stage of its own before the write ran them again; 1976 Python and 159 JVM CPU seconds per input GB, 54 MB shuffle read over 0.05 GB.
Fix: write_changes writes the batch first and looks for rows in what was written; a batch without rows still leaves nothing behind. Running totals and windowed counts write their changes the same way.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1125 -> 441 s, shuffle 0.40 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.35 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 101 -> 110 MB; at 6 GB of input CPU 2438 -> 886 s, shuffle 2.37 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.94 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 503 -> 134 MB; with hot keys, at 1 GB of input CPU 1187 -> 405 s, shuffle 0.40 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.35 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 101 -> 110 MB.

@@ -125,12 +125,14 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     ]
 
 
-def write_once(df, final_dir: str, staging_root: str | None = None, fmt: str = "parquet") -> bool:
+def write_once(df, final_dir: str, staging_root: str | None = None, fmt: str = "parquet", keep_empty: bool = True) -> bool:
     """Write ``df`` to ``final_dir`` so that readers see all of it or nothing.
 
     The rows go to a staging folder first and are moved into place with one rename. If
     ``final_dir`` already exists, the earlier write of the same output stands and nothing is
-    written (this makes per-batch writes idempotent on replay). Returns whether it wrote.
+    written (this makes per-batch writes idempotent on replay). With ``keep_empty=False`` nothing is
+    left of a ``df`` without rows; that is seen in what was written, so ``df`` is computed once.
+    Returns whether it wrote.
     """
     spark = df.sparkSession
     if path_exists(spark, final_dir):
@@ -138,4 +140,7 @@ def write_once(df, final_dir: str, staging_root: str | None = None, fmt: str = "
     parent, name = final_dir.rstrip("/").rsplit("/", 1)
     staging = f"{staging_root or parent + '/_staging'}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.format(fmt).save(staging)
+    if not keep_empty and spark.read.format(fmt).load(staging).isEmpty():
+        delete_own_path(spark, staging)
+        return False
     return move_into_place(spark, staging, final_dir)

@@ -83,9 +83,8 @@ def write_changes(changes: str):
     """``foreachBatch`` step that stores a batch's changed rows once, with the time of writing (``written_at``)."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            rows = batch.withColumn("written_at", F.current_timestamp())
-            write_once(rows, batch_folder(batch.sparkSession, changes, batch_id))
+        rows = batch.withColumn("written_at", F.current_timestamp())
+        write_once(rows, batch_folder(batch.sparkSession, changes, batch_id), keep_empty=False)
 
     return process
 

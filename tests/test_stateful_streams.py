@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter, defaultdict
 
+from eventflow.session import path_exists
 from eventflow.sources.tables import EVENT_SCHEMA
 from eventflow.streaming import stateful
 from eventflow.streaming.ingest import await_completion
@@ -69,6 +70,24 @@ def test_user_totals_match_batch_totals(spark):
     assert got == {(u, *v) for u, v in expect.items()}
 
 
+def test_a_batch_of_changes_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for row in rows:
+            computed.add(1)
+            yield row
+
+    changes = Run(spark).target
+    write = stateful.write_changes(changes)
+    write(spark.createDataFrame([], "user_id string, events long"), 0)
+    assert not path_exists(spark, f"{changes}/query=none/batch_id=0")
+    batch = spark.createDataFrame([(str(n), n) for n in range(20)], "user_id string, events long")
+    write(batch.rdd.mapPartitions(count).toDF(batch.schema).repartition(2), 1)
+    assert computed.value == 20
+    assert spark.read.parquet(f"{changes}/query=none/batch_id=1").count() == 20
+
+
 def test_dedup_by_id_keeps_one_row_per_id(spark):
     run = staged(spark)
     q = stateful.dedup_by_id_stream(run.stream(), EVENT, run.target, run.checkpoint, trigger={"availableNow": True})
