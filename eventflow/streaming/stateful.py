Keep streamed sessions in built-in aggregates

Symptom: stream_session_windows spent nine tenths of its CPU time in Python, building small pandas frames for every user.
Evidence: the stage that merged sessions took 52 of 58 task seconds over 0.05 GB; per input GB 1067 Python, 109 JVM and 19 GC seconds.
Fix: events in one stretch no longer than the gap always share a session, so the stream keeps a count and the first and last time per user and stretch with a plain groupBy. current_sessions joins neighbouring stretches when it reads. A batch now writes only the stretches it changed, not all sessions of its users.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1125 -> 441 s, shuffle 0.40 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.35 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 101 -> 110 MB; at 6 GB of input CPU 2438 -> 886 s, shuffle 2.37 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.94 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 503 -> 134 MB; with hot keys, at 1 GB of input CPU 1187 -> 405 s, shuffle 0.40 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.35 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 101 -> 110 MB.

@@ -13,15 +13,11 @@ source, which never repeats an offset.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventflow.operators.dedup import merge_versions
 from eventflow.operators.payloads import FAIL, decode_distinct, decode_messages
@@ -190,45 +186,9 @@ def user_totals_stream(
 # Sessions
 
 
-def _merge_intervals(starts, ends, counts, gap_ms):
-    order = sorted(range(len(starts)), key=lambda i: (starts[i], ends[i]))
-    out_s, out_e, out_c = [], [], []
-    for i in order:
-        s, e, c = starts[i], ends[i], counts[i]
-        if out_s and s - out_e[-1] <= gap_ms:
-            out_e[-1] = max(out_e[-1], e)
-            out_c[-1] += c
-        else:
-            out_s.append(s)
-            out_e.append(e)
-            out_c.append(c)
-    return out_s, out_e, out_c
-
-
-def _session_updater(gap_ms: int):
-    def update(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            starts, ends, counts = (list(x) for x in state.get)
-        else:
-            starts, ends, counts = [], [], []
-        for chunk in chunks:
-            ts = chunk["ts"].astype("int64").tolist()
-            starts, ends, counts = _merge_intervals(starts + ts, ends + ts, counts + [1] * len(ts), gap_ms)
-        state.update((starts, ends, counts))
-        yield pd.DataFrame(
-            {"user_id": [key[0]] * len(starts), "session_start": starts, "session_end": ends, "events": counts}
-        )
-
-    return update
-
-
-_SESSION_STATE = T.StructType(
-    [
-        T.StructField("starts", T.ArrayType(T.LongType())),
-        T.StructField("ends", T.ArrayType(T.LongType())),
-        T.StructField("counts", T.ArrayType(T.LongType())),
-    ]
-)
+def _stretch(time: str, width_ms: int) -> Column:
+    """Number of the stretch of ``width_ms`` that a time lies in; exact for every long."""
+    return F.expr(f"{time} div {width_ms} - if({time} % {width_ms} < 0, 1, 0)")
 
 
 def session_stream(
@@ -244,25 +204,37 @@ def session_stream(
 ) -> StreamingQuery:
     """Sessions per user (gap of more than ``gap_ms`` splits), merged across batches.
 
-    The state of a user is its list of session intervals, not its events; a late event that
-    bridges two sessions merges them. Each batch writes the full session list of every user it
-    touched, so the latest list per user is the current result.
+    Events at most ``gap_ms`` apart share a session, so all of a user's events within a stretch of
+    that length do. The state is one row per user and stretch with events, and each batch writes the
+    rows it changed; ``current_sessions`` puts them together, so a late event that bridges two
+    sessions merges them. Events without a user have no session; one without a time fails the batch.
+    A checkpoint keeps the ``gap_ms`` that it began with.
     """
     source = without_stored_copies(messages) if drop_stored_copies else messages
-    events = decode_messages(source, schema_json, on_error=on_error).select("user_id", "ts")
-    sessions = events.groupBy("user_id").applyInPandasWithState(
-        _session_updater(gap_ms), SESSION_SCHEMA, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    return _start(sessions.writeStream.foreachBatch(write_changes(changes)), checkpoint, trigger, "update")
+    events = decode_messages(source, schema_json, on_error=on_error).where(F.col("user_id").isNotNull())
+    timed = events.select("user_id", F.coalesce("ts", F.raise_error(F.lit("event without a time")).cast("long")).alias("ts"))
+    parts = timed.groupBy("user_id", _stretch("ts", gap_ms + 1).alias("stretch")).agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("events")
+    ).withColumn("gap_ms", F.lit(gap_ms).cast("long"))
+    return _start(parts.writeStream.foreachBatch(write_changes(changes)), checkpoint, trigger, "update")
 
 
 def current_sessions(spark: SparkSession, changes: str) -> DataFrame:
-    """Sessions of each user as written by the latest batch that touched the user."""
+    """Sessions of each user, put together from its stretches of time.
+
+    A stretch only gains events, so its row with the most events is its current state.
+    """
     if not path_exists(spark, changes):
         return spark.createDataFrame([], SESSION_SCHEMA)
-    rows = spark.read.parquet(changes)
-    latest = rows.groupBy("user_id").agg(F.max("written_at").alias("written_at"))
-    return rows.join(latest, ["user_id", "written_at"]).select(*[f.name for f in SESSION_SCHEMA.fields])
+    along = Window.partitionBy("user_id").orderBy("stretch", "events")  # one shuffle and one sort serve all steps
+    rows = spark.read.parquet(changes).withColumn("_next", F.lead("stretch").over(along))
+    parts = rows.where(F.col("_next").isNull() | (F.col("_next") > F.col("stretch")))
+    pause = F.try_subtract("session_start", F.lag("session_end").over(along))  # null before the first and beyond a long
+    starts = parts.withColumn("_new", F.when(pause <= F.col("gap_ms"), 0).otherwise(1))
+    numbered = starts.withColumn("_session", F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("user_id", "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("events").alias("events")
+    ).drop("_session")
 
 
 # ---------------------------------------------------------------------------

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections import Counter, defaultdict
 
+import pytest
+
+from eventflow.functions.avro_codec import compile_writer
+from eventflow.functions.avro_schema import parse_schema
 from eventflow.session import path_exists
 from eventflow.sources.tables import EVENT_SCHEMA
 from eventflow.streaming import stateful
@@ -123,6 +128,41 @@ def test_sessions_merge_when_a_later_batch_bridges_them(spark):
     assert ("a", T0, T0 + 3 * GAP + 1, 3) not in got and ("a", T0, T0 + 2 * GAP, 3) in got
 
 
+def session_rows(spark, schema_json, events, gap_ms):
+    """Sessions of made-up events, one message each, sent in two files."""
+    run, write = Run(spark), compile_writer(parse_schema(schema_json))
+    sent = [message(n, value=write({"user_id": user, "ts": ts})) for n, (user, ts) in enumerate(events)]
+    put_file(run.transport, "f0.parquet", sent[::2])
+    put_file(run.transport, "f1.parquet", sent[1::2])
+    q = stateful.session_stream(run.stream(), schema_json, run.target, run.checkpoint, gap_ms=gap_ms, trigger={"availableNow": True})
+    await_completion(q, 300)
+    return q, sorted(tuple(r) for r in stateful.current_sessions(spark, run.target).collect())
+
+
+VISIT = json.dumps({
+    "type": "record", "name": "visit",
+    "fields": [{"name": "user_id", "type": ["null", "string"]}, {"name": "ts", "type": ["null", "long"]}],
+})
+
+
+def test_sessions_of_any_time_are_kept_without_python_state(spark):
+    low, high = -(2**63), 2**63 - 1
+    times = [low, low + 10, low + 21, -11, -1, 0, 10, 21, 2**53 + 1, 2**53 + 12, high - 10, high, high]
+    query, found = session_rows(spark, VISIT, [*[("a", t) for t in times], (None, 5), ("b", 5)], 10)
+    assert found == [
+        ("a", low, low + 10, 2), ("a", low + 21, low + 21, 1), ("a", -11, 10, 4), ("a", 21, 21, 1),
+        ("a", 2**53 + 1, 2**53 + 1, 1), ("a", 2**53 + 12, 2**53 + 12, 1), ("a", high - 10, high, 3), ("b", 5, 5, 1),
+    ]
+    plan = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "InPandas" not in plan
+    assert session_rows(spark, VISIT, [("a", 3), ("a", 3), ("a", 4)], 0)[1] == [("a", 3, 3, 2), ("a", 4, 4, 1)]
+
+
+def test_an_event_without_a_time_fails_the_session_stream(spark):
+    with pytest.raises(RuntimeError, match="event without a time"):
+        session_rows(spark, VISIT, [("a", 1), ("a", None)], 10)
+
+
 def test_windowed_counts_drop_events_behind_the_watermark(spark):
     from pyspark.sql import functions as F
 
