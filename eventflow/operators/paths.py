Put purchase paths together in one pass over the events

Symptom: purchase_paths wrote 120 MB and read 180 MB of shuffle data for 0.03 GB of landed events.
Evidence: 1.38 of 1.81 million events went through a second shuffle as open pieces of paths, although few of them can reach a purchase; the first shuffle was read and ordered twice, for paths within a time bucket and for those across.
Fix: only pieces that end in a purchase, or that stop near enough to the end of their bucket to go on, are kept after the first step, and both kinds of path take one shuffle together. Buckets span three hours instead of one, so fewer pieces lie near an end. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 608 -> 452 s, shuffle 1.16 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 160 -> 126 MB; at 6 GB of input CPU 2274 -> 1465 s, shuffle 6.35 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 943 -> 635 s, shuffle 3.56 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 495 -> 478 MB.

@@ -1,8 +1,8 @@
 """The pages on which users reach a purchase.
 
 Events are ordered per (user, time bucket). Paths that lie within a bucket are complete there; only
-the first and last piece of each bucket are ordered per user and put together, so a user who holds a
-large part of all rows is still spread over as many tasks as there are buckets.
+pieces so near a bucket's start or end that they may belong together are ordered per user, so a user
+who holds a large part of all rows is still spread over as many tasks as there are buckets.
 """
 
 from __future__ import annotations
@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.operators.sessions import HOUR_MS, SESSION_GAP_MS, deal_out
+from eventflow.operators.sessions import HOUR_MS, SESSION_GAP_MS, bucket_number, deal_out
 
 EVENT_ORDER = ("ts", "id", "url", "type")
+#: Wide enough that most pieces lie more than the gap between sessions away from a bucket's ends.
+PATH_BUCKET_MS = 3 * HOUR_MS
 
 
 def _far(later: str, earlier: Column, gap_ms: int) -> Column:
@@ -21,7 +23,7 @@ def _far(later: str, earlier: Column, gap_ms: int) -> Column:
 
 
 def user_paths(
-    events: DataFrame, goal: str = "purchase", gap_ms: int = SESSION_GAP_MS, bucket_ms: int = HOUR_MS, tasks: int | None = None
+    events: DataFrame, goal: str = "purchase", gap_ms: int = SESSION_GAP_MS, bucket_ms: int = PATH_BUCKET_MS, tasks: int | None = None
 ) -> DataFrame:
     """``user_id`` and ``urls`` of every event of type ``goal``: the session's pages since the goal before it.
 
@@ -29,8 +31,8 @@ def user_paths(
     once. Rows equal in all columns are one event. ``tasks`` sets how many tasks share each shuffle;
     choose it by the number of events to bound the memory of one task.
     """
-    bucketed = events.select("user_id", *EVENT_ORDER, F.floor(F.col("ts") / F.lit(float(bucket_ms))).alias("_b"))
-    bucketed = deal_out(bucketed, tasks, "user_id", "_b").distinct()  # one shuffle serves everything within a bucket
+    dealt = deal_out(events.select("user_id", *EVENT_ORDER), tasks, "user_id", bucket_number("ts", bucket_ms))
+    bucketed = dealt.withColumn("_b", bucket_number("ts", bucket_ms)).distinct()  # one shuffle serves everything within a bucket
     order = Window.partitionBy("user_id", "_b").orderBy(*EVENT_ORDER)
     starts = (F.lag("type").over(order) == goal) | _far("ts", F.lag("ts").over(order), gap_ms)
     marked = bucketed.withColumn("_new", starts).withColumn("_before", F.lag("url").over(order))
@@ -43,19 +45,20 @@ def user_paths(
         F.max_by("url", F.struct(*EVENT_ORDER)).alias("last_url"),
         (F.count(F.when(F.col("type") == goal, 1)) > 0).alias("reached"),
     )
-    # the first piece of a bucket may go on from the bucket before, an open one may go on into the next
-    within = pieces.where((F.col("_piece") > 1) & F.col("reached")).select("user_id", "urls")
-    edges = deal_out(pieces.where((F.col("_piece") == 1) | ~F.col("reached")), tasks, "user_id")
-    along = Window.partitionBy("user_id").orderBy("_b", "_piece")
-    edges = edges.withColumn("_new", F.lag("reached").over(along) | _far("start", F.lag("end").over(along), gap_ms))
+    # a piece near its bucket's start may go on from the bucket before, an open one near its end into the next
+    goes_on = ~F.col("reached") & (F.pmod("end", F.lit(bucket_ms)) >= bucket_ms - gap_ms)
+    whole = F.col("reached") & ((F.col("_piece") > 1) | (F.pmod("start", F.lit(bucket_ms)) >= gap_ms))
+    pieces = pieces.where(F.col("reached") | goes_on)  # no other piece is part of a path
+    pieces = deal_out(pieces.withColumn("_within", F.when(whole, F.col("_b"))), tasks, "user_id", "_within")
+    along = Window.partitionBy("user_id", "_within").orderBy("_b", "_piece")
+    edges = pieces.withColumn("_new", F.lag("reached").over(along) | _far("start", F.lag("end").over(along), gap_ms))
     repeats = ~F.col("_new") & (F.get("urls", F.lit(0)) == F.lag("last_url").over(along))
     edges = edges.withColumn("_urls", F.when(repeats, F.slice("urls", 2, F.size("urls"))).otherwise(F.col("urls")))
     edges = edges.withColumn("_path", F.sum(F.col("_new").cast("int")).over(along.rowsBetween(Window.unboundedPreceding, 0)))
-    joined = edges.groupBy("user_id", "_path").agg(
+    joined = edges.groupBy("user_id", "_within", "_path").agg(
         F.array_sort(F.collect_list(F.struct("_b", "_piece", "_urls"))).alias("parts"), F.max("reached").alias("reached")
     )
-    across = joined.where("reached").select("user_id", F.flatten(F.transform("parts", lambda p: p["_urls"])).alias("urls"))
-    return within.unionByName(across)
+    return joined.where("reached").select("user_id", F.flatten(F.transform("parts", lambda p: p["_urls"])).alias("urls"))
 
 
 def path_counts(paths: DataFrame) -> DataFrame:

@@ -24,7 +24,12 @@ def _bucket(time_col: str, bucket_ms: int) -> Column:
     return t - F.pmod(t, F.lit(bucket_ms))
 
 
-def deal_out(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+def bucket_number(time_col: str, bucket_ms: int) -> Column:
+    """Which time bucket a time lies in, counted from the epoch; exact for every long."""
+    return F.expr(f"{time_col} div {bucket_ms} - if({time_col} % {bucket_ms} < 0, 1, 0)")
+
+
+def deal_out(rows: DataFrame, tasks: int | None, *keys: str | Column) -> DataFrame:
     """Rows of equal ``keys`` together, in ``tasks`` parts or as many as Spark chooses."""
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 

@@ -14,13 +14,14 @@ source, which never repeats an offset.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.dedup import merge_versions
 from eventflow.operators.payloads import FAIL, decode_distinct, decode_messages
+from eventflow.operators.sessions import bucket_number
 from eventflow.operators.windows import as_timestamp
 from eventflow.session import path_exists, write_once
 from eventflow.sources.catalog import point_table_at, table_location
@@ -186,11 +187,6 @@ def user_totals_stream(
 # Sessions
 
 
-def _stretch(time: str, width_ms: int) -> Column:
-    """Number of the stretch of ``width_ms`` that a time lies in; exact for every long."""
-    return F.expr(f"{time} div {width_ms} - if({time} % {width_ms} < 0, 1, 0)")
-
-
 def session_stream(
     messages: DataFrame,
     schema_json: str,
@@ -213,7 +209,7 @@ def session_stream(
     source = without_stored_copies(messages) if drop_stored_copies else messages
     events = decode_messages(source, schema_json, on_error=on_error).where(F.col("user_id").isNotNull())
     timed = events.select("user_id", F.coalesce("ts", F.raise_error(F.lit("event without a time")).cast("long")).alias("ts"))
-    parts = timed.groupBy("user_id", _stretch("ts", gap_ms + 1).alias("stretch")).agg(
+    parts = timed.groupBy("user_id", bucket_number("ts", gap_ms + 1).alias("stretch")).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("events")
     ).withColumn("gap_ms", F.lit(gap_ms).cast("long"))
     return _start(parts.writeStream.foreachBatch(write_changes(changes)), checkpoint, trigger, "update")

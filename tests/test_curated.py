@@ -97,6 +97,31 @@ def test_paths_of_a_hot_user_equal_brute_force(spark):
     assert path_counts(user_paths(df.limit(0))).isEmpty()
 
 
+def test_paths_do_not_depend_on_bucket_width(spark):
+    rng = random.Random(7)
+    events = [
+        (n % 50, rng.randrange(-20, 200) * 600_000 + rng.choice((-1, 0, 1)), rng.choice("ab"), rng.choice("xyz"), rng.choice(("visit", "visit", "visit", "purchase")))
+        for n in range(400)
+    ]
+    df = spark.createDataFrame(events, EVENT_SCHEMA)
+    per_day, *others = (Counter(tuple(r) for r in path_counts(user_paths(df, bucket_ms=width)).collect()) for width in (24 * HOUR, HOUR // 6, HOUR, 3 * HOUR))
+    assert per_day and all(other == per_day for other in others)
+
+
+def test_paths_of_events_with_nulls(spark):
+    events = [
+        (1, 0, None, "x", "visit"), (2, 1, None, "y", "purchase"), (3, 2, "a", None, "visit"), (4, 3, "a", "z", "purchase"),
+        (5, None, "a", "x", "visit"), (6, None, "a", "y", "purchase"), (7, 4, "a", "x", None), (7, 4, "a", "x", None), (8, 5, "a", "y", "purchase"),
+    ]
+    got = Counter((r["user_id"], *r["urls"]) for r in user_paths(spark.createDataFrame(events, EVENT_SCHEMA)).collect())
+    assert got == Counter([(None, "x", "y"), ("a", "x", "y"), ("a", "y"), ("a", None)])
+
+
+def test_paths_read_and_order_events_once(spark, odd_dir):
+    plan = path_counts(user_paths(landed_events(spark, odd_dir)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
 def test_validity_periods_equal_brute_force(spark):
     rng = random.Random(3)
     start = datetime(1969, 12, 30, tzinfo=timezone.utc)
