@@ -84,7 +84,8 @@ def checkpoint_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     never logged starts at its earliest offset, so all of its messages are appended. Messages
     before the position of every checkpoint are dropped before anything is decoded. The others are
     offered to every click-event checkpoint (the checkpoint list is run metadata, a handful of
-    names) and kept where they lie at or past that checkpoint's position.
+    names) and kept where they lie at or past that checkpoint's position. The positions, one row per
+    checkpoint and partition however long the log is, go to every task, so messages stay where they are.
     """
     log = offset_log(spark, tables_dir)
     only_clicks = log.groupBy("checkpoint").agg(F.bool_and(F.col("topic") == CLICK_TOPIC).alias("_only"))
@@ -96,12 +97,12 @@ def checkpoint_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     passed = passed.where(F.col("_logged") == F.size(names)).select("partition", "_least")
     stored = read_topics(spark, table_path(tables_dir, "messages"), [CLICK_TOPIC])
     decoded = decode_distinct(
-        stored.join(passed, "partition", "left").where(F.col("_least").isNull() | (F.col("offset") >= F.col("_least"))),
+        stored.join(F.broadcast(passed), "partition", "left").where(F.col("_least").isNull() | (F.col("offset") >= F.col("_least"))),
         topic_schema(spark, tables_dir, CLICK_TOPIC),
         keep=("partition", "offset"),
     )
     offered = decoded.withColumn("checkpoint", F.explode(names))
-    appended = offered.join(positions, ["checkpoint", "partition"], "left").where(
+    appended = offered.join(F.broadcast(positions), ["checkpoint", "partition"], "left").where(
         F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))
     )
     return appended.select("checkpoint", "partition", "offset", "id", "ts", "user_id", "url", "type")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from eventflow.operators.rewrite import range_filter
-from eventflow.plans import landed, messages
+from eventflow.plans import landed, messages, offsets
 from eventflow.sources.topics import read_topics
 
 
@@ -40,3 +40,13 @@ def test_payloads_are_decoded_once_per_row(spark, tables_dir):
 def test_landed_scans_read_only_needed_columns(spark, tables_dir):
     text = plan_text(landed.approx_distinct_users(spark, tables_dir))
     assert "ReadSchema: struct<ts:bigint,user_id:string>" in text
+
+
+def test_resumed_messages_are_not_shuffled_to_meet_their_positions(spark, tables_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the offset log were long
+    try:
+        text = plan_text(offsets.checkpoint_resume(spark, tables_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert text.count("BroadcastHashJoin") == 2 and "LeftOuter, BuildRight" in text
+    assert not any("SortMergeJoin" in line and "LeftOuter" in line for line in text.splitlines())
