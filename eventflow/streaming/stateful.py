Decode payloads before the session stream shuffles them

Symptom: stream_session_windows shuffled whole payloads to find stored copies, and decoded them only afterwards.
Evidence: that shuffle took 30 of 56 MB over 0.05 GB, and 287 of 561 MB for 7.7 million messages.
Fix: messages are decoded where they are read, and only the offset, user and time are shuffled. Stored copies are decoded too before they are dropped.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1125 -> 441 s, shuffle 0.40 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.35 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 101 -> 110 MB; at 6 GB of input CPU 2438 -> 886 s, shuffle 2.37 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.94 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 503 -> 134 MB; with hot keys, at 1 GB of input CPU 1187 -> 405 s, shuffle 0.40 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.35 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 101 -> 110 MB.

@@ -206,9 +206,11 @@ def session_stream(
     sessions merges them. Events without a user have no session; one without a time fails the batch.
     A checkpoint keeps the ``gap_ms`` that it began with.
     """
-    source = without_stored_copies(messages) if drop_stored_copies else messages
-    events = decode_messages(source, schema_json, on_error=on_error).where(F.col("user_id").isNotNull())
-    timed = events.select("user_id", F.coalesce("ts", F.raise_error(F.lit("event without a time")).cast("long")).alias("ts"))
+    events = decode_messages(messages, schema_json, on_error=on_error, keep=tuple(MESSAGE_KEY)).select(*MESSAGE_KEY, "user_id", "ts")
+    source = without_stored_copies(events) if drop_stored_copies else events  # payloads are not shuffled
+    timed = source.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.coalesce("ts", F.raise_error(F.lit("event without a time")).cast("long")).alias("ts")
+    )
     parts = timed.groupBy("user_id", bucket_number("ts", gap_ms + 1).alias("stretch")).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("events")
     ).withColumn("gap_ms", F.lit(gap_ms).cast("long"))

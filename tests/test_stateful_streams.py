@@ -155,6 +155,7 @@ def test_sessions_of_any_time_are_kept_without_python_state(spark):
     ]
     plan = query._jsq.explainInternal(False)
     assert "StateStoreSave" in plan and "InPandas" not in plan
+    assert plan.index("StreamingDeduplicate") < plan.index("ArrowEvalPython")  # decoded before the first shuffle
     assert session_rows(spark, VISIT, [("a", 3), ("a", 3), ("a", 4)], 0)[1] == [("a", 3, 3, 2), ("a", 4, 4, 1)]
 
 
